@@ -1,0 +1 @@
+"""Cleaning, audits, customer model, reports and analytics operators."""

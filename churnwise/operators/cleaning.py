@@ -23,28 +23,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.expressions import is_bad_date, parse_iso_date, title_case
+from churnwise.operators.history import DAY_KEYS, with_day_keys
 from churnwise.sources.ledger import CLEAN_COLUMNS, STD_COLUMNS
 
 KNOWN_TYPES = ("INITIAL", "UPGRADE", "REDUCTION", "CHURN")
 KNOWN_TIERS = ("BASIC", "PRO", "MAX")
 
-# Key columns that stand for (cust_id, transaction_date) with NULL as a value
-# of its own; joining and partitioning on them keeps one hash partitioning for
-# the join and the window that follows it.
-_DAY_KEYS = ["_cust_k", "_cust_null", "_day_k", "_day_null"]
-
-
-def _with_day_keys(df: DataFrame) -> DataFrame:
-    return df.withColumns(
-        {
-            "_cust_k": F.coalesce(F.col("cust_id"), F.lit(0).cast("bigint")),
-            "_cust_null": F.col("cust_id").isNull(),
-            "_day_k": F.coalesce(F.col("transaction_date"), F.lit("1970-01-01").cast("date")),
-            "_day_null": F.col("transaction_date").isNull(),
-        }
-    )
-
-
 def _is(col: str, value: str) -> Column:
     """Exact, NULL-safe text test: NULL is never equal to ``value``."""
     return F.col(col).eqNullSafe(F.lit(value))
@@ -136,7 +120,7 @@ def customer_days(std: DataFrame) -> DataFrame:
     would; only the latest earlier churn and latest earlier activity matter,
     which is what makes a running ``max`` over days enough.
     """
-    daily = _with_day_keys(std).groupBy(*_DAY_KEYS).agg(
+    daily = with_day_keys(std).groupBy(*DAY_KEYS).agg(
         F.first("cust_id").alias("cust_id"),
         F.first("transaction_date").alias("transaction_date"),
         F.coalesce(F.bool_or(_is("transaction_type", "CHURN")), F.lit(False)).alias("has_churn"),
@@ -155,7 +139,7 @@ def customer_days(std: DataFrame) -> DataFrame:
     last_activity = F.max(F.when(F.col("has_activity"), F.col("transaction_date"))).over(before)
     dated = ~F.col("_cust_null") & ~F.col("_day_null")
     return daily.select(
-        *_DAY_KEYS,
+        *DAY_KEYS,
         (
             dated
             & F.col("has_churn")
@@ -171,13 +155,13 @@ def _join_days(df: DataFrame, days: DataFrame) -> DataFrame:
     # the NULL-safe keys.  AQE turns it into a broadcast when `days` is small
     # at run time and keeps the shuffle join (split further by skew handling)
     # when it is not.
-    return _with_day_keys(df).join(days, on=_DAY_KEYS, how="inner")
+    return with_day_keys(df).join(days, on=DAY_KEYS, how="inner")
 
 
 def _number_within_days(df: DataFrame) -> DataFrame:
     """Add ``lifecycle_num`` from ``initials_before`` and a same-day count."""
     same_day = (
-        Window.partitionBy(*_DAY_KEYS)
+        Window.partitionBy(*DAY_KEYS)
         .orderBy("event_seq")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -193,9 +177,9 @@ def drop_duplicate_churns(std: DataFrame) -> DataFrame:
     each other; rows with a NULL customer or date are never dropped and never
     cause a drop.  Idempotent.
     """
-    days = customer_days(std).where("drops_churn").select(*_DAY_KEYS)
-    keyed = _with_day_keys(std)
-    cond = [keyed[k] == days[k] for k in _DAY_KEYS] + [_is("transaction_type", "CHURN")]
+    days = customer_days(std).where("drops_churn").select(*DAY_KEYS)
+    keyed = with_day_keys(std)
+    cond = [keyed[k] == days[k] for k in DAY_KEYS] + [_is("transaction_type", "CHURN")]
     return keyed.join(days, on=cond, how="left_anti").select(*STD_COLUMNS)
 
 
@@ -206,7 +190,7 @@ def number_lifecycles(ledger: DataFrame) -> DataFrame:
     Rows before the first INITIAL get 0; every INITIAL raises the count,
     churn or not.  Rows with a NULL customer are numbered as one customer.
     """
-    days = customer_days(ledger).select(*_DAY_KEYS, "initials_before")
+    days = customer_days(ledger).select(*DAY_KEYS, "initials_before")
     return _number_within_days(_join_days(ledger, days)).select(*CLEAN_COLUMNS)
 
 
