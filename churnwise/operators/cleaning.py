@@ -228,7 +228,7 @@ TITLE_CASE_SQL = (
 
 STANDARDIZED_LEDGER_SQL = f"""
 SELECT event_seq, cust_id, upper(transaction_type) AS transaction_type,
-       CAST(transaction_date AS DATE) AS transaction_date, subscription_type, subscription_price,
+       try_cast(transaction_date AS DATE) AS transaction_date, subscription_type, subscription_price,
        customer_gender, age_group, customer_country,
        CASE WHEN referral_type IS NOT NULL THEN {TITLE_CASE_SQL.format(col='referral_type')} END
          AS referral_type

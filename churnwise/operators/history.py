@@ -67,3 +67,24 @@ def with_previous(df: DataFrame, columns: Sequence[str], name: str = "_prev") ->
         F.lag(F.struct(*columns)).over(within)
     )
     return joined.withColumn(name, prev).drop(*DAY_KEYS, "_day_before")
+
+
+def with_last_before(df: DataFrame, when, columns: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``: a struct of ``columns`` from the latest row strictly
+    before this one in the customer's history that satisfies ``when`` (a
+    boolean Column), NULL when there is none.  Same-day rows count by
+    ``event_seq``.  Works at the customer-day grain like :func:`with_previous`.
+    """
+    keyed = with_day_keys(df)
+    marker = F.when(when, F.struct(*columns))
+    last_of_day = keyed.groupBy(*DAY_KEYS).agg(
+        F.max_by(marker, F.when(when, F.col("event_seq"))).alias("_last_of_day")
+    )
+    earlier_days = days_in_order().rowsBetween(Window.unboundedPreceding, -1)
+    day_before = last_of_day.select(
+        *DAY_KEYS, F.last("_last_of_day", ignorenulls=True).over(earlier_days).alias("_day_before")
+    )
+    joined = keyed.join(day_before, on=DAY_KEYS, how="inner")
+    earlier_rows = rows_in_day().rowsBetween(Window.unboundedPreceding, -1)
+    within = F.last(marker, ignorenulls=True).over(earlier_rows)
+    return joined.withColumn(name, F.coalesce(within, F.col("_day_before"))).drop(*DAY_KEYS, "_day_before")

@@ -15,8 +15,20 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.functions.expressions import AS_OF_DEFAULT
-from churnwise.operators import audits, cleaning, customers, dashboard, reports, revenue
-from churnwise.sources.ledger import read_ledger
+from churnwise.operators import (
+    approx,
+    audits,
+    cleaning,
+    customers,
+    dashboard,
+    lifecycle,
+    monthly,
+    quality,
+    reports,
+    revenue,
+    segments,
+)
+from churnwise.sources.ledger import read_fixes, read_ledger, read_plan_catalog
 
 
 # --------------------------------------------------------------------------- #
@@ -191,3 +203,144 @@ def mrr_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.tier_transition_matrix(clean_ledger(spark, data_dir))
+
+
+# --------------------------------------------------------------------------- #
+# Month-end state and revenue
+# --------------------------------------------------------------------------- #
+
+
+def customer_monthly_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly.customer_monthly_state(clean_ledger(spark, data_dir))
+
+
+def lifetime_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly.lifetime_revenue(customer_monthly_state(spark, data_dir))
+
+
+def channel_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = clean_ledger(spark, data_dir)
+    return monthly.channel_lifetime_value(
+        monthly.lifetime_revenue(monthly.customer_monthly_state(clean)), customers.first_attributes(clean)
+    )
+
+
+def cohort_mrr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly.cohort_mrr_matrix(customer_monthly_state(spark, data_dir))
+
+
+def monthly_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly.monthly_churn_rate(customer_monthly_state(spark, data_dir))
+
+
+def active_subscribers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly.active_subscribers_by_month(customer_monthly_state(spark, data_dir))
+
+
+# --------------------------------------------------------------------------- #
+# Customer histories and segments
+# --------------------------------------------------------------------------- #
+
+
+def country_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lifecycle.country_movers(clean_ledger(spark, data_dir))
+
+
+def activity_after_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lifecycle.activity_after_churn(clean_ledger(spark, data_dir))
+
+
+def lifecycle_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lifecycle.lifecycle_spans(clean_ledger(spark, data_dir))
+
+
+def same_day_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lifecycle.same_day_events(clean_ledger(spark, data_dir))
+
+
+def customer_journey_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lifecycle.customer_journey_paths(clean_ledger(spark, data_dir))
+
+
+def reactivation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = clean_ledger(spark, data_dir)
+    return lifecycle.reactivation_rate(clean, customers.first_attributes(clean))
+
+
+def time_to_first_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = clean_ledger(spark, data_dir)
+    return lifecycle.time_to_first_upgrade(customers.customer_summary(clean), clean)
+
+
+def survival_curve_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.survival_curve_by_country(summary(spark, data_dir))
+
+
+def churn_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.churn_by_demographics(summary(spark, data_dir))
+
+
+def churn_by_segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.churn_by_segment_cube(summary(spark, data_dir))
+
+
+# --------------------------------------------------------------------------- #
+# Data quality
+# --------------------------------------------------------------------------- #
+
+
+def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validation_summary(read_ledger(spark, data_dir))
+
+
+def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.exact_duplicate_rows(read_ledger(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_arrivals(read_ledger(spark, data_dir))
+
+
+def source_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.source_file_manifest(read_ledger(spark, data_dir))
+
+
+def channel_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.channel_spelling_audit(read_ledger(spark, data_dir))
+
+
+def price_off_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.price_off_list(standardized_ledger(spark, data_dir), read_plan_catalog(spark, data_dir))
+
+
+def discount_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.discount_leakage(price_off_list(spark, data_dir))
+
+
+def validate_plan_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validate_plan_catalog(read_plan_catalog(spark, data_dir))
+
+
+def fix_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.fix_audit(read_fixes(spark, data_dir), read_ledger(spark, data_dir))
+
+
+def reseller_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.reseller_share(clean_ledger(spark, data_dir))
+
+
+# --------------------------------------------------------------------------- #
+# Approximate answers
+# --------------------------------------------------------------------------- #
+
+
+def approx_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_customers_by_country(standardized_ledger(spark, data_dir))
+
+
+def approx_tenure_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_tenure_percentiles(summary(spark, data_dir))
+
+
+def approx_monthly_price_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_monthly_price_mix(standardized_ledger(spark, data_dir))

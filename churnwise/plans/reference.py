@@ -10,7 +10,18 @@ two on real tables.
 
 from __future__ import annotations
 
-from churnwise.operators import audits, cleaning, customers, dashboard, reports, revenue
+from churnwise.operators import (
+    audits,
+    cleaning,
+    customers,
+    dashboard,
+    lifecycle,
+    monthly,
+    quality,
+    reports,
+    revenue,
+    segments,
+)
 
 
 def with_ctes(ctes: str, sql: str) -> str:
@@ -82,3 +93,42 @@ COUNTRY_CHURN_SQL = over_summary(dashboard.COUNTRY_CHURN_SQL)
 CHANNEL_UPGRADE_RATE_SQL = over_summary(dashboard.CHANNEL_UPGRADE_RATE_SQL)
 UPGRADER_LIFT_SQL = over_summary(dashboard.UPGRADER_LIFT_SQL)
 TIER_TRANSITION_MATRIX_SQL = over_clean(dashboard.TIER_TRANSITION_MATRIX_SQL)
+
+
+def over_state(sql: str) -> str:
+    """Prefix a statement over ``state`` with the month-end customer state."""
+    return over_clean(with_ctes(f"state AS ({monthly.CUSTOMER_MONTHLY_STATE_SQL})", sql))
+
+
+_VALID = cleaning.VALID_DATE_SQL
+_TITLE = cleaning.TITLE_CASE_SQL.format(col="referral_type")
+
+CUSTOMER_MONTHLY_STATE_SQL = over_clean(monthly.CUSTOMER_MONTHLY_STATE_SQL)
+LIFETIME_REVENUE_SQL = over_state(monthly.LIFETIME_REVENUE_SQL)
+COHORT_MRR_MATRIX_SQL = over_state(monthly.COHORT_MRR_MATRIX_SQL)
+ACTIVE_SUBSCRIBERS_BY_MONTH_SQL = over_state(monthly.ACTIVE_SUBSCRIBERS_BY_MONTH_SQL)
+MONTHLY_CHURN_RATE_SQL = over_state(monthly.MONTHLY_CHURN_RATE_SQL)
+CHANNEL_LIFETIME_VALUE_SQL = over_state(monthly.CHANNEL_LIFETIME_VALUE_SQL)
+
+COUNTRY_MOVERS_SQL = over_clean(lifecycle.COUNTRY_MOVERS_SQL)
+ACTIVITY_AFTER_CHURN_SQL = over_clean(lifecycle.ACTIVITY_AFTER_CHURN_SQL)
+LIFECYCLE_SPANS_SQL = over_clean(lifecycle.LIFECYCLE_SPANS_SQL)
+SAME_DAY_EVENTS_SQL = over_clean(lifecycle.SAME_DAY_EVENTS_SQL)
+CUSTOMER_JOURNEY_PATHS_SQL = over_clean(lifecycle.CUSTOMER_JOURNEY_PATHS_SQL)
+REACTIVATION_RATE_SQL = over_clean(lifecycle.REACTIVATION_RATE_SQL)
+TIME_TO_FIRST_UPGRADE_SQL = over_summary(lifecycle.TIME_TO_FIRST_UPGRADE_SQL)
+
+SURVIVAL_CURVE_BY_COUNTRY_SQL = over_summary(segments.SURVIVAL_CURVE_BY_COUNTRY_SQL)
+CHURN_BY_DEMOGRAPHICS_SQL = over_summary(segments.CHURN_BY_DEMOGRAPHICS_SQL)
+CHURN_BY_SEGMENT_CUBE_SQL = over_summary(segments.CHURN_BY_SEGMENT_CUBE_SQL)
+
+VALIDATION_SUMMARY_SQL = with_ctes(f"q AS ({cleaning.QUARANTINE_SQL})", quality.VALIDATION_SUMMARY_SQL)
+EXACT_DUPLICATE_ROWS_SQL = quality.EXACT_DUPLICATE_ROWS_SQL
+LATE_ARRIVALS_SQL = quality.LATE_ARRIVALS_SQL.format(valid=_VALID)
+SOURCE_FILE_MANIFEST_SQL = quality.SOURCE_FILE_MANIFEST_SQL.format(valid=_VALID)
+CHANNEL_SPELLING_AUDIT_SQL = quality.CHANNEL_SPELLING_AUDIT_SQL.format(valid=_VALID, title=_TITLE)
+PRICE_OFF_LIST_SQL = over_std(quality.PRICE_OFF_LIST_SQL)
+DISCOUNT_LEAKAGE_SQL = over_std(with_ctes(f"off AS ({quality.PRICE_OFF_LIST_SQL})", quality.DISCOUNT_LEAKAGE_SQL))
+VALIDATE_PLAN_CATALOG_SQL = quality.VALIDATE_PLAN_CATALOG_SQL
+FIX_AUDIT_SQL = quality.FIX_AUDIT_SQL
+RESELLER_SHARE_SQL = over_clean(quality.RESELLER_SHARE_SQL)
