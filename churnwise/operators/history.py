@@ -88,3 +88,45 @@ def with_last_before(df: DataFrame, when, columns: Sequence[str], name: str) ->
     earlier_rows = rows_in_day().rowsBetween(Window.unboundedPreceding, -1)
     within = F.last(marker, ignorenulls=True).over(earlier_rows)
     return joined.withColumn(name, F.coalesce(within, F.col("_day_before"))).drop(*DAY_KEYS, "_day_before")
+
+
+def subscription_periods(clean: DataFrame) -> DataFrame:
+    """Each customer's plan history as dated periods, one per state.
+
+    State is (tier, price, country, subscribed); a CHURN ends the
+    subscription.  Only dated rows of known customers count and same-day
+    rows collapse to the last one by ``event_seq``.  A period starts on the
+    day the state changes and ends the day before the next change (NULL for
+    the open period); an event that repeats the current state starts no new
+    period.  Works on one row per customer and day.
+    """
+    days = (
+        clean.where(F.col("cust_id").isNotNull() & F.col("transaction_date").isNotNull())
+        .groupBy("cust_id", "transaction_date")
+        .agg(
+            F.max_by(
+                F.struct(
+                    "subscription_type",
+                    "subscription_price",
+                    "customer_country",
+                    (~F.col("transaction_type").eqNullSafe(F.lit("CHURN"))).cast("int").alias("is_active"),
+                ),
+                F.col("event_seq"),
+            ).alias("_s")
+        )
+        .select("cust_id", "transaction_date", "_s.*")
+    )
+    state = ["subscription_type", "subscription_price", "customer_country", "is_active"]
+    w = Window.partitionBy("cust_id").orderBy("transaction_date")
+    same = None
+    for c in state:
+        eq = F.col(c).eqNullSafe(F.lag(c).over(w))
+        same = eq if same is None else same & eq
+    changed = F.lag("transaction_date").over(w).isNull() | ~same
+    starts = days.withColumn("_changed", changed).where("_changed")
+    return starts.select(
+        "cust_id",
+        F.col("transaction_date").alias("valid_from"),
+        F.date_sub(F.lead("transaction_date").over(w), 1).alias("valid_to"),
+        *state,
+    )

@@ -10,6 +10,7 @@ two on real tables.
 
 from __future__ import annotations
 
+from churnwise.streaming import ledger_streams
 from churnwise.operators import (
     audits,
     cleaning,
@@ -132,3 +133,16 @@ DISCOUNT_LEAKAGE_SQL = over_std(with_ctes(f"off AS ({quality.PRICE_OFF_LIST_SQL}
 VALIDATE_PLAN_CATALOG_SQL = quality.VALIDATE_PLAN_CATALOG_SQL
 FIX_AUDIT_SQL = quality.FIX_AUDIT_SQL
 RESELLER_SHARE_SQL = over_clean(quality.RESELLER_SHARE_SQL)
+
+STREAM_LATE_ARRIVAL_MONITOR_SQL = ledger_streams.LATE_ARRIVAL_MONITOR_SQL
+STREAM_DAILY_CHURN_COUNTS_SQL = ledger_streams.DAILY_CHURN_COUNTS_SQL
+STREAM_CLEAN_LEDGER_SQL = cleaning.CLEAN_LEDGER_SQL
+STREAM_NET_REVENUE_SQL = NET_REVENUE_BY_COUNTRY_SQL
+STREAM_CUSTOMER_SUMMARY_SQL = CUSTOMER_SUMMARY_SQL
+BUILD_CLEAN_LEDGER_SQL = cleaning.CLEAN_LEDGER_SQL
+WRITE_CLEAN_LEDGER_PARTITIONED_SQL = (
+    f"SELECT *, CAST(date_trunc('month', transaction_date) AS DATE) AS event_month FROM ({cleaning.CLEAN_LEDGER_SQL}) c"
+)
+PUBLISH_CUSTOMER_SUMMARY_SQL = CUSTOMER_SUMMARY_SQL
+LOAD_TRANSACTIONS_SQL = "SELECT * FROM sub_txn"
+INCREMENTAL_INGEST_SQL = "SELECT * FROM sub_txn"

@@ -1,0 +1,184 @@
+"""A stored clean ledger, customer summary, revenue movement and plan
+history that can be updated in place by new ledger rows and correction
+batches, for incremental and streaming jobs.
+
+Layout, all Parquet under one root folder:
+
+- ``raw/batch=<id>/bucket=<b>``       ledger rows as they arrived, per batch
+- ``fixes/batch=<id>``                correction rows as they arrived
+- ``clean/version=<v>/bucket=<b>``    clean ledger of the buckets rebuilt in ``v``
+- ``summary/...``, ``revenue/...``, ``history/...`` likewise
+- ``manifest/version=<v>``            the buckets rebuilt in ``v``
+
+Customers are hashed into a fixed number of buckets, so a bucket always holds
+whole customer histories and every per-customer rule can be recomputed from
+the bucket alone.  An update rewrites only the buckets whose customers it
+touches; readers take, for each bucket, the newest version the manifest
+lists.  Writes of one batch go to folders named after the batch, so replaying
+a batch after a failure rewrites the same folders and changes nothing.
+Older versions are left in place for readers that are still running.
+
+One writer at a time: the raw stream and the correction stream must not
+update the same store concurrently.
+"""
+
+from __future__ import annotations
+
+import time
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
+
+from churnwise.operators.cleaning import build_clean_ledger
+from churnwise.operators.customers import customer_summary
+from churnwise.operators.fixes import corrected_ledger
+from churnwise.operators.history import subscription_periods
+from churnwise.operators.revenue import MONEY, events_with_prev_price
+from churnwise.sources.ledger import FIXES_SCHEMA, RAW_SCHEMA
+
+DEFAULT_BUCKETS = 64
+OUTPUTS = ("clean", "summary", "revenue", "history")
+_MOVEMENTS = ("new_mrr", "expansion_mrr", "contraction_mrr", "churned_mrr")
+
+
+def customer_bucket(n_buckets: int) -> Column:
+    """Bucket of a customer; all NULL customers share one bucket."""
+    return F.pmod(F.xxhash64(F.col("cust_id")), F.lit(n_buckets)).cast("int")
+
+
+def revenue_parts(clean: DataFrame, n_buckets: int) -> DataFrame:
+    """Movement sums per (bucket, country, month).  Summing the parts over
+    buckets gives the movement of the whole ledger, NULLs included: a part is
+    NULL only when all its terms are, and a sum skips NULL parts."""
+    ev = events_with_prev_price(clean)
+    price, prev = F.col("subscription_price"), F.col("prev_price")
+    t = F.col("transaction_type")
+    zero = F.lit(0).cast("decimal(10,2)")
+    terms = {
+        "new_mrr": F.when(t.eqNullSafe("INITIAL"), price).otherwise(zero),
+        "expansion_mrr": F.when(t.eqNullSafe("UPGRADE"), price - F.coalesce(prev, zero)).otherwise(zero),
+        "contraction_mrr": F.when(t.eqNullSafe("REDUCTION"), prev - price).otherwise(zero),
+        "churned_mrr": F.when(t.eqNullSafe("CHURN"), price).otherwise(zero),
+    }
+    return ev.groupBy(customer_bucket(n_buckets).alias("bucket"), "customer_country", "month").agg(
+        *[F.sum(v).cast(MONEY).alias(k) for k, v in terms.items()]
+    )
+
+
+class LedgerStore:
+    """Incrementally maintained clean ledger and its per-customer outputs."""
+
+    def __init__(self, spark: SparkSession, root: str, n_buckets: int = DEFAULT_BUCKETS):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.n_buckets = n_buckets
+
+    # ------------------------------------------------------------------ io
+    def _path(self, *parts: str) -> str:
+        return "/".join([self.root, *parts])
+
+    def _exists(self, name: str) -> bool:
+        try:
+            self.spark.read.parquet(self._path(name)).schema
+        except AnalysisException:
+            return False
+        return True
+
+    def _raw_rows(self) -> DataFrame:
+        if not self._exists("raw"):
+            return self.spark.createDataFrame([], RAW_SCHEMA).withColumn("bucket", F.lit(0))
+        layout = T.StructType(
+            RAW_SCHEMA.fields + [T.StructField("batch", T.LongType()), T.StructField("bucket", T.IntegerType())]
+        )
+        return self.spark.read.schema(layout).parquet(self._path("raw")).drop("batch")
+
+    def _fix_rows(self) -> DataFrame:
+        if not self._exists("fixes"):
+            return self.spark.createDataFrame([], FIXES_SCHEMA)
+        layout = T.StructType(FIXES_SCHEMA.fields + [T.StructField("batch", T.LongType())])
+        return self.spark.read.schema(layout).parquet(self._path("fixes")).drop("batch")
+
+    def current(self, output: str) -> DataFrame:
+        """The current rows of one output: ``clean``, ``summary``,
+        ``revenue`` (partial sums per bucket) or ``history``."""
+        if not self._exists("manifest"):
+            raise FileNotFoundError(f"nothing stored yet under {self.root}")
+        latest = (
+            self.spark.read.parquet(self._path("manifest"))
+            .groupBy("bucket")
+            .agg(F.max("version").alias("version"))
+        )
+        rows = self.spark.read.parquet(self._path(output))
+        return rows.join(F.broadcast(latest), ["version", "bucket"], "left_semi").drop("version", "bucket")
+
+    def clean_ledger(self) -> DataFrame:
+        return self.current("clean")
+
+    def customer_summary(self) -> DataFrame:
+        return self.current("summary")
+
+    def subscription_history(self) -> DataFrame:
+        return self.current("history")
+
+    def net_revenue_by_country(self) -> DataFrame:
+        """Monthly movement by country, summed over the per-bucket parts."""
+        parts = self.current("revenue")
+        out = parts.groupBy("customer_country", "month").agg(
+            *[F.sum(c).cast(MONEY).alias(c) for c in _MOVEMENTS]
+        )
+        net = F.col("new_mrr") + F.col("expansion_mrr") - F.col("contraction_mrr") - F.col("churned_mrr")
+        return out.withColumn("net_mrr_movement", net.cast(MONEY))
+
+    def has_batch(self, batch_id: int) -> bool:
+        """True when a raw batch is stored and some rebuild has completed."""
+        return self._exists(f"raw/batch={batch_id}") and self._exists("manifest")
+
+    # -------------------------------------------------------------- updates
+    def _buckets_of(self, df: DataFrame) -> list[int]:
+        # At most n_buckets small integers reach the driver.
+        return sorted(r[0] for r in df.select(customer_bucket(self.n_buckets)).distinct().collect())
+
+    def add_rows(self, rows: DataFrame, batch_id: int) -> list[int]:
+        """Store a batch of raw ledger rows and rebuild the buckets it touches."""
+        rows = rows.select(*RAW_SCHEMA.fieldNames()).withColumn("bucket", customer_bucket(self.n_buckets))
+        rows.write.mode("overwrite").partitionBy("bucket").parquet(self._path("raw", f"batch={batch_id}"))
+        stored = self.spark.read.parquet(self._path("raw", f"batch={batch_id}"))
+        buckets = sorted(r[0] for r in stored.select("bucket").distinct().collect())
+        self.rebuild(buckets)
+        return buckets
+
+    def add_fixes(self, fixes: DataFrame, batch_id: int) -> list[int]:
+        """Store a correction batch and rebuild the buckets of every customer
+        an affected event belonged to before or belongs to after."""
+        fixes.select(*FIXES_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
+            self._path("fixes", f"batch={batch_id}")
+        )
+        targets = self.spark.read.parquet(self._path("fixes", f"batch={batch_id}")).select("event_seq").distinct()
+        before = self._raw_rows().join(targets, "event_seq", "left_semi").select("cust_id")
+        corrected = self._fix_rows().join(targets, "event_seq", "left_semi").select("cust_id")
+        buckets = self._buckets_of(before.unionByName(corrected))
+        self.rebuild(buckets)
+        return buckets
+
+    def rebuild(self, buckets: list[int]) -> None:
+        """Recompute every output for the given buckets as a new version."""
+        if not buckets:
+            return
+        version = time.time_ns()
+        bucket = customer_bucket(self.n_buckets)
+        raw = self._raw_rows().where(F.col("bucket").isin(buckets)).drop("bucket")
+        fixes = self._fix_rows()
+        ledger = corrected_ledger(raw, fixes).where(bucket.isin(buckets))
+        clean = build_clean_ledger(ledger).withColumn("bucket", bucket)
+        clean.write.mode("overwrite").partitionBy("bucket").parquet(self._path("clean", f"version={version}"))
+        stored = self.spark.read.parquet(self._path("clean", f"version={version}")).drop("bucket")
+        for name, rows in (
+            ("summary", customer_summary(stored).withColumn("bucket", bucket)),
+            ("history", subscription_periods(stored).withColumn("bucket", bucket)),
+            ("revenue", revenue_parts(stored, self.n_buckets)),
+        ):
+            rows.write.mode("overwrite").partitionBy("bucket").parquet(self._path(name, f"version={version}"))
+        manifest = self.spark.createDataFrame([(b, version) for b in buckets], "bucket int, version long")
+        manifest.coalesce(1).write.mode("overwrite").parquet(self._path("manifest", f"version={version}"))
