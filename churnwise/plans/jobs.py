@@ -22,6 +22,7 @@ from churnwise.operators import (
     customers,
     dashboard,
     lifecycle,
+    models,
     monthly,
     quality,
     reports,
@@ -344,3 +345,34 @@ def approx_tenure_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_monthly_price_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_monthly_price_mix(standardized_ledger(spark, data_dir))
+
+
+# --------------------------------------------------------------------------- #
+# Models
+# --------------------------------------------------------------------------- #
+
+
+def churn_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn scores of customers active on 2022-06-30 with their 90-day label."""
+    return models.churn_propensity(clean_ledger(spark, data_dir)).scores
+
+
+def upgrade_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upgrade scores of active BASIC and PRO customers on 2022-06-30."""
+    return models.upgrade_propensity(clean_ledger(spark, data_dir)).scores
+
+
+def churn_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out ROC AUC of both propensity models."""
+    clean = clean_ledger(spark, data_dir)
+    return models.model_evaluation(
+        {"churn_propensity": models.churn_propensity(clean), "upgrade_propensity": models.upgrade_propensity(clean)}
+    )
+
+
+def mrr_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.mrr_forecast(active_subscribers_by_month(spark, data_dir))
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.customer_segments(summary(spark, data_dir))
