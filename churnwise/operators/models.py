@@ -238,6 +238,7 @@ def customer_segments(summary: DataFrame, k: int = 4, seed: int = 7) -> DataFram
     ranked = order.select(
         "_cluster", (F.row_number().over(Window.orderBy("_t", "_cluster")) - 1).cast("int").alias("segment")
     )
+    # ``ranked`` holds one row per cluster, so exactly k rows.
     return clustered.join(F.broadcast(ranked), "_cluster").select("cust_id", "segment", *SEGMENT_FEATURES)
 
 

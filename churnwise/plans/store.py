@@ -111,6 +111,7 @@ class LedgerStore:
             .agg(F.max("version").alias("version"))
         )
         rows = self.spark.read.parquet(self._path(output))
+        # ``latest`` holds one row per bucket, so at most n_buckets rows.
         return rows.join(F.broadcast(latest), ["version", "bucket"], "left_semi").drop("version", "bucket")
 
     def clean_ledger(self) -> DataFrame:
