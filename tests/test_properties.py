@@ -133,6 +133,7 @@ PLAN_JOBS = [
     "customer_summary",
     "channel_retention",
     "net_revenue_by_country",
+    "mrr_trend",
     "customer_monthly_state",
     "activity_after_churn",
     "customer_journey_paths",
@@ -157,3 +158,14 @@ def test_journey_paths_limit_rows_before_the_shuffle(spark, data_dir):
 def test_price_list_is_broadcast(spark, data_dir):
     plan = plan_text(jobs.price_off_list(spark, data_dir))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def _scans(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("FileScan")
+
+
+def test_mrr_trend_builds_the_ledger_once(spark, data_dir):
+    """The trend reads the monthly movement once: no self-join, no subquery
+    that would build the cleaned ledger again."""
+    movement = jobs.net_revenue_by_country(spark, data_dir)
+    assert _scans(jobs.mrr_trend(spark, data_dir)) == _scans(movement)
