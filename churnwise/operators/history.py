@@ -25,7 +25,15 @@ CUSTOMER_KEYS = ["_cust_k", "_cust_null"]
 
 
 def with_day_keys(df: DataFrame) -> DataFrame:
-    """Add the NULL-safe (customer, day) key columns."""
+    """Add the NULL-safe (customer, day) key columns.
+
+    A frame that carries them already (a cleaned ledger built with
+    ``keep_day_keys``) is returned as it is: it is hash-partitioned on those
+    very columns, so a later step on (customer, day) needs no new shuffle of
+    the ledger.  Recomputed keys would be new columns to the planner.
+    """
+    if all(k in df.columns for k in DAY_KEYS):
+        return df
     return df.withColumns(
         {
             "_cust_k": F.coalesce(F.col("cust_id"), F.lit(0).cast("bigint")),

@@ -45,6 +45,12 @@ def clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.build_clean_ledger(read_ledger(spark, data_dir))
 
 
+def _clean_ledger_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean ledger with its (customer, day) keys, for the steps that walk
+    a customer's history; they reuse its partitioning and drop the keys."""
+    return cleaning.build_clean_ledger(read_ledger(spark, data_dir), keep_day_keys=True)
+
+
 def summary(spark: SparkSession, data_dir: str, as_of: _dt.date | str = AS_OF_DEFAULT) -> DataFrame:
     return customers.customer_summary(clean_ledger(spark, data_dir), as_of)
 
@@ -159,11 +165,11 @@ def churn_timing_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_with_prev_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue.events_with_prev_price(clean_ledger(spark, data_dir))
+    return revenue.events_with_prev_price(_clean_ledger_keyed(spark, data_dir))
 
 
 def net_revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue.net_revenue_by_country(clean_ledger(spark, data_dir))
+    return revenue.net_revenue_by_country(_clean_ledger_keyed(spark, data_dir))
 
 
 def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +209,7 @@ def mrr_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tier_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.tier_transition_matrix(clean_ledger(spark, data_dir))
+    return dashboard.tier_transition_matrix(_clean_ledger_keyed(spark, data_dir))
 
 
 # --------------------------------------------------------------------------- #
@@ -248,7 +254,7 @@ def country_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_after_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lifecycle.activity_after_churn(clean_ledger(spark, data_dir))
+    return lifecycle.activity_after_churn(_clean_ledger_keyed(spark, data_dir))
 
 
 def lifecycle_spans(spark: SparkSession, data_dir: str) -> DataFrame:

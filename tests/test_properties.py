@@ -169,3 +169,19 @@ def test_mrr_trend_builds_the_ledger_once(spark, data_dir):
     that would build the cleaned ledger again."""
     movement = jobs.net_revenue_by_country(spark, data_dir)
     assert _scans(jobs.mrr_trend(spark, data_dir)) == _scans(movement)
+
+
+def test_history_steps_reuse_the_clean_ledger_partitioning(spark, raw):
+    """With the (customer, day) keys kept, the previous-row step joins the
+    cleaned ledger without shuffling it again.  Broadcast joins are switched
+    off so the plan is the one used when both sides are large."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        def exchanges(keep):
+            df = revenue.events_with_prev_price(cleaning.build_clean_ledger(raw, keep_day_keys=keep))
+            return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+        assert exchanges(True) < exchanges(False)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
