@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.llm import words
@@ -131,7 +131,7 @@ def compare_block(group: pa.Table) -> pa.Table:
 
 
 def _similar_texts(documents: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links and hangs-together edges of ``texts`` (key, size, trees, leader, leader_text)."""
+    """Links and hangs-together edges of ``texts`` (key, size, trees, text)."""
     entries = texts.select("key", "size", F.posexplode("trees").alias("tree", "bucket"))
     member = [F.bit_xor(F.xxhash64("key", F.lit(salt))).alias(f"members_{salt}") for salt in (1, 2)]
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES))
@@ -157,9 +157,9 @@ def _similar_texts(documents: DataFrame, texts: DataFrame) -> DataFrame:
         offsets = np.concatenate([[0], *(size for size, _ in parts)]).cumsum().astype(np.int32)
         return pa.ListArray.from_arrays(offsets, np.concatenate([s for _, s in parts]).view(np.int64))
 
-    rows = documents.select(F.col("doc_id").alias("leader"), F.xxhash64("text").alias("leader_text"), "text")
-    wanted = texts.join(places, "key").select("key", "trees", "places", "leader", "leader_text")
-    same = rows["leader"].eqNullSafe(wanted["leader"]) & (rows["leader_text"] == wanted["leader_text"])
+    rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").alias("r")
+    wanted = texts.join(places, "key").select("key", "trees", "places", F.col("text.doc_id"), F.col("text.text_hash")).alias("w")
+    same = F.col("r.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("r.text_hash") == F.col("w.text_hash"))
     return (
         rows.join(wanted, same)
         .select("key", "trees", "places", shingles("text").alias("shingles"))
@@ -171,45 +171,54 @@ def _similar_texts(documents: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """One row per document: ``class_id``, the smallest doc_id among all documents linked to it
-    directly or through others; ``text_id``, the smallest doc_id with the same shingles;
-    ``n_links``, the number of other texts that are similar.
-
-    A document without words is alone in its class.  Null ids are allowed and sort last.
-    """
+def _classes(documents: DataFrame) -> DataFrame:
+    """Per document its ``place`` (doc_id and text hash, nulls last), the first place with the
+    same shingles (``text``), the first place of its class (``class``) and ``n_links``."""
     length = prefix_length()
 
     @F.arrow_udf("struct<key:struct<a:bigint,b:bigint>,size:bigint,trees:array<bigint>>")
     def sketched(column: pa.Array) -> pa.Array:
         return sketch(column, length)
 
-    rows = stored(
-        documents.select("doc_id", F.xxhash64("text").alias("text_hash"), sketched("text").alias("s")).select(
-            "doc_id", "text_hash", "s.*"
-        ),
-        "sketches",
-    )
-    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    rows = stored(documents.select(place.alias("place"), sketched("text").alias("s")).select("place", "s.*"), "sketches")
     texts = (
         rows.filter("key is not null")
         .groupBy("key")
-        .agg(F.min(order).alias("lead"), F.max("size").alias("size"), F.min("trees").alias("trees"))
-        .select("key", "size", "trees", F.col("lead.doc_id").alias("leader"), F.col("lead.text_hash").alias("leader_text"))
+        .agg(F.min("place").alias("text"), F.max("size").alias("size"), F.min("trees").alias("trees"))
     )
     similar = stored(_similar_texts(documents, texts), "links")
     links = similar.groupBy("key").agg(F.sum("links").alias("n_links"))
     roots = connected_components(similar.select(F.col("key").alias("a"), F.col("root").alias("b")))
-    leaders = texts.select("key", "leader")
-    linked = roots.withColumnRenamed("node", "key").join(links, "key").join(leaders, "key")
-    classes = linked.groupBy("root").agg(F.min("leader").alias("class_id"))
-    linked = linked.join(classes, "root").select("key", "n_links", "class_id")
-    named = leaders.join(linked, "key", "left").select(
-        "key", F.col("leader").alias("text_id"), F.coalesce("class_id", "leader").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
-    )
+    linked = roots.withColumnRenamed("node", "key").join(links, "key").join(texts.select("key", "text"), "key")
+    first = linked.groupBy("root").agg(F.min("text").alias("class"))
+    linked = linked.join(first, "root").select("key", "n_links", "class")
+    named = texts.select("key", "text").join(linked, "key", "left")
     return rows.join(named, "key", "left").select(
-        "doc_id",
-        F.coalesce("class_id", "doc_id").alias("class_id"),
-        F.coalesce("text_id", "doc_id").alias("text_id"),
+        "place",
+        F.coalesce("text", "place").alias("text"),
+        F.coalesce("class", "text", "place").alias("class"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+
+
+def near_duplicates(documents: DataFrame) -> DataFrame:
+    """One row per document: ``class_id``, the smallest doc_id among all documents linked to it
+    directly or through others; ``text_id``, the smallest doc_id with the same shingles;
+    ``n_links``, the number of other texts that are similar.
+
+    A document without words is alone in its class.  Null ids are allowed and sort last.
+    """
+    return _classes(documents).select(
+        "place.doc_id", F.col("class.doc_id").alias("class_id"), F.col("text.doc_id").alias("text_id"), "n_links"
+    )
+
+
+def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+    """One document of each class, the one with the smallest id, all columns unchanged; of rows
+    that repeat an id and text one stays."""
+    first = _classes(documents).filter(F.col("place") == F.col("class")).select("place.*").distinct().alias("f")
+    rows = documents.select(F.struct("*").alias("document"), F.xxhash64("text").alias("text_hash")).alias("r")
+    same = F.col("document.doc_id").eqNullSafe(F.col("f.doc_id")) & (F.col("r.text_hash") == F.col("f.text_hash"))
+    copies = Window.partitionBy("f.doc_id", "f.text_hash").orderBy("f.text_hash")
+    return rows.join(first, same).withColumn("copy", F.row_number().over(copies)).filter("copy = 1").select("document.*")

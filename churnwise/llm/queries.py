@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import contamination, line_dedup, near_duplicates, personal_data, quality
+from churnwise.llm import (
+    contamination,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    page_text,
+    personal_data,
+    quality,
+    web_archives,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +73,29 @@ def dedupe_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Text of every document without the lines that repeat an earlier one."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(documents).select("document.doc_id", "text", "n_lines", "n_dropped")
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that the mix takes of every document, with its source's size and target."""
+    plan = mixing.plan_mix(_table(spark, folder, "documents"))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "draws")
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    found = page_text.extract_text(_table(spark, folder, "pages"))
+    return found.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to web archives and list the records read back from them."""
+    records = web_archives.read_archives(spark, web_archives.write_archives(_table(spark, folder, "pages")))
+    page = lambda record: F.regexp_extract(record, "^urn:page:(.*)$", 1).try_cast("long")
+    revisit = F.col("type") == "revisit"
+    return records.select(
+        page(F.col("record_id")).alias("page_id"),
+        F.when(revisit, F.col("http_length")).otherwise(F.length("payload")).cast("long").alias("payload_bytes"),
+        F.when(revisit, F.col("payload_digest")).otherwise(F.sha1("payload")).alias("payload_digest"),
+        F.col("type").alias("record_type"),
+        page(F.col("refers_to")).alias("refers_to"),
+    )
