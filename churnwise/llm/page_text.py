@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import re
 from html import unescape
+from itertools import accumulate, chain
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.llm.storage import stored
+
 #: Pages of one host on which a subtree must occur to be part of its template.
 MIN_PAGES = 3
 
@@ -36,62 +39,71 @@ _INLINE = frozenset(
 #: Elements that end an open one of the same kind.
 _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 
+_HOLDS_P = ("article", "main", "div", "section", "td", "li", "blockquote")
+_RAW_END = {tag: re.compile(rf"</{tag}\b[^>]*>?", re.I) for tag in _RAW}
+
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)(?:>|\Z)", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _NAME_WORD = re.compile(r"[a-z]+")
 
 
 class _Element:
+    """An open element; one inside the article needs no hash, as it is never a template."""
+
     __slots__ = ("tag", "part", "main", "holds_main", "digest", "first_block")
 
     def __init__(self, tag: str, names: str, parent: _Element | None, first_block: int):
         self.tag = tag
-        self.part = tag in _PART_TAGS or not _PART_NAMES.isdisjoint(_NAME_WORD.findall(names)) or bool(parent and parent.part)
-        self.main = tag in _MAIN or bool(parent and parent.main)
+        self.part = bool(parent and parent.part) or tag in _PART_TAGS or bool(names and not _PART_NAMES.isdisjoint(_NAME_WORD.findall(names)))
+        self.main = bool(parent and parent.main) or tag in _MAIN
         self.holds_main = False
-        self.digest = xxhash.xxh64(f"{tag} {names}\n")
+        self.digest = None if self.main else xxhash.xxh64(f"{tag} {names}\n")
         self.first_block = first_block
 
 
-def parse(html: str) -> tuple[list[tuple[str, list[int]]], list[int]]:
-    """Blocks of text in page order, each with the hashes of the subtrees around it that may be
+def parse(html: str) -> tuple[list[str], list[list[int]], list[int]]:
+    """Blocks of text in page order, for each the hashes of the subtrees around it that may be
     templates, and all such hashes of the page.
 
     Menus and the like yield no block, but are hashed, by markup alone as their text varies.
     """
-    blocks: list[tuple[str, list[int]]] = []
-    subtrees: list[int] = []
+    blocks: list[str] = []
+    around: list[list[int]] = []
+    subtrees: set[int] = set()
     stack = [_Element("", "", None, 0)]
     run: list[str] = []
 
     def flush() -> None:
         text = " ".join("".join(run).split())
         run.clear()
-        if text and not stack[-1].part:
-            blocks.append((text, []))
-            for element in stack:
-                element.digest.update(text)
+        top = stack[-1]
+        if text and not top.part:
+            blocks.append(text)
+            around.append([])
+            if not top.main:
+                for element in stack:
+                    element.digest.update(text)
 
     def close() -> None:
-        element = stack.pop()
-        parent = stack[-1]
-        parent.holds_main |= element.holds_main or element.tag in _MAIN
-        if element.main or element.holds_main or element.tag in ("html", "body") or element.tag in _INLINE:
-            return
-        digest = element.digest.intdigest() - (1 << 63)
-        if element.part:
-            parent.digest.update(element.tag)
-        subtrees.append(digest)
-        for _, around in blocks[element.first_block :]:
-            around.append(digest)
+        element, parent = stack.pop(), stack[-1]
+        if element.main or element.holds_main:
+            parent.holds_main = True
+        elif element.tag not in ("html", "body"):
+            digest = element.digest.intdigest() - (1 << 63)
+            if element.part:
+                parent.digest.update(element.tag)
+            subtrees.add(digest)
+            for hashes in around[element.first_block :]:
+                hashes.append(digest)
 
     def close_to(tags: tuple[str, ...], within: tuple[str, ...] = ()) -> None:
         for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth].tag in tags:
+            tag = stack[depth].tag
+            if tag in tags:
                 while len(stack) > depth:
                     close()
                 return
-            if stack[depth].tag in within:
+            if tag in within:
                 return
 
     at = 0
@@ -99,55 +111,74 @@ def parse(html: str) -> tuple[list[tuple[str, list[int]]], list[int]]:
         if m.start() > at:
             run.append(unescape(html[at : m.start()]))
         at = m.end()
-        tag = (m[2] or "").lower()
+        closing, tag, attributes = m.groups()
         if not tag:
             continue
-        if tag not in _INLINE:
-            flush()
-        elif tag == "br":
-            run.append(" ")
-        if m[1]:
-            if tag not in _INLINE:
-                close_to((tag,))
-            continue
-        if tag in _VOID or tag in _INLINE and not _NAMES.search(m[3]):
+        tag = tag.lower()
+        if tag in _INLINE:
+            if tag == "br":
+                run.append(" ")
             continue
-        if tag not in _INLINE:
-            close_to(("p",), within=("article", "main", "div", "section", "td", "li", "blockquote"))
-            close_to(_CLOSES.get(tag, ()), within=("ul", "ol", "dl", "table", "select"))
-            names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[3])).lower()
+        if run:
+            flush()
+        if closing:
+            close_to((tag,))
+        elif tag not in _VOID:
+            close_to(("p",), within=_HOLDS_P)
+            if tag in _CLOSES:
+                close_to(_CLOSES[tag], within=("ul", "ol", "dl", "table", "select"))
+            names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower() if attributes else ""
             stack.append(_Element(tag, names, stack[-1], len(blocks)))
-        if tag in _RAW:
-            end = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(html, at)
-            at = end.end() if end else len(html)
-            close()
+            if tag in _RAW:
+                end = _RAW_END[tag].search(html, at)
+                at = end.end() if end else len(html)
+                close()
     run.append(unescape(html[at:]))
     flush()
     while len(stack) > 1:
         close()
-    return blocks, sorted(set(subtrees))
+    return blocks, around, sorted(subtrees)
+
+
+def _lists(values: list[list], kind: pa.DataType) -> pa.Array:
+    offsets = [0, *accumulate(map(len, values))]
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(list(chain.from_iterable(values)), kind))
+
+
+def _parse_column(column: pa.Array) -> pa.Array:
+    found = [parse(html.as_py() or "") for html in column]
+    blocks, around, subtrees = map(list, zip(*found, strict=True)) if found else ([], [], [])
+    texts = _lists(blocks, pa.string())
+    hashes = _lists([h for page in around for h in page], pa.int64())
+    arrays = [texts, pa.ListArray.from_arrays(texts.offsets, hashes), _lists(subtrees, pa.int64())]
+    return pa.StructArray.from_arrays(arrays, ["blocks", "around", "subtrees"])
 
 
 def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
-    """All pages (struct ``page``) with ``text``, their main text: blocks in page order, two line
-    feeds apart.  Null or empty html gives an empty text.  Rows equal in all columns count as
-    one page; pages whose URL names no host share one.
+    """(page_id, url, text) of all pages: the blocks of main text in page order, two line feeds
+    apart.  Null or empty html gives an empty text.  Rows equal in all columns count as one
+    page; pages whose URL names no host share one.
     """
 
-    @F.arrow_udf("struct<blocks:array<struct<text:string,around:array<bigint>>>,subtrees:array<bigint>>")
+    @F.arrow_udf("struct<blocks:array<string>,around:array<array<bigint>>,subtrees:array<bigint>>")
     def parsed(column: pa.Array) -> pa.Array:
-        out = []
-        for html in column:
-            blocks, subtrees = parse(html.as_py() or "")
-            out.append({"blocks": [{"text": text, "around": around} for text, around in blocks], "subtrees": subtrees})
-        around = pa.list_(pa.int64())
-        return pa.array(out, pa.struct([("blocks", pa.list_(pa.struct([("text", pa.string()), ("around", around)]))), ("subtrees", around)]))
+        return _parse_column(column)
 
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    rows = pages.select(F.struct("*").alias("page"), host.alias("host"), F.xxhash64("page_id", "url", "html").alias("row"), parsed("html").alias("p"))
-    seen = rows.select("host", "row", F.explode("p.subtrees").alias("subtree"))
+    row = F.xxhash64("page_id", "url", "html").alias("row")
+    rows = stored(pages.select("page_id", "url", host.alias("host"), row, parsed("html").alias("p")).select("page_id", "url", "host", "row", "p.*"), "pages")
+    seen = rows.select("host", "row", F.explode("subtrees").alias("subtree")).distinct()
     templates = seen.groupBy("host", "subtree").agg(F.count("*").alias("n")).filter(F.col("n") >= min_pages)
-    found = seen.join(templates, ["host", "subtree"]).groupBy("row").agg(F.collect_set("subtree").alias("templates"))
-    rows = rows.select("page", "row", F.col("p.blocks").alias("blocks")).join(found, "row", "left")
-    stays = lambda b: ~F.coalesce(F.arrays_overlap(b["around"], F.col("templates")), F.lit(False))
-    return rows.select("page", F.array_join(F.transform(F.filter("blocks", stays), lambda b: b["text"]), "\n\n").alias("text"))
+
+    # Only text outside an article can be a template's; other pages need no lookup.
+    outside = F.exists("around", lambda hashes: F.size(hashes) > 0)
+    doubtful = rows.filter(outside)
+    found = (
+        seen.join(doubtful.select("row").distinct(), "row", "left_semi")
+        .join(templates, ["host", "subtree"])
+        .groupBy("row")
+        .agg(F.collect_set("subtree").alias("templates"))
+    )
+    free = F.zip_with("blocks", "around", lambda text, hashes: F.when(~F.coalesce(F.arrays_overlap(hashes, "templates"), F.lit(False)), text))
+    cleaned = doubtful.join(found, "row", "left").select("page_id", "url", F.array_join(free, "\n\n").alias("text"))
+    return rows.filter(~outside).select("page_id", "url", F.array_join("blocks", "\n\n").alias("text")).union(cleaned)

@@ -83,8 +83,7 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
-    found = page_text.extract_text(_table(spark, folder, "pages"))
-    return found.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+    return page_text.extract_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
