@@ -5,7 +5,7 @@ Of lines that are equal, or of at least :data:`MIN_WORDS` words and at most one
 deletion neighbourhood: each line emits a hashed key for every way to leave out one word,
 and equal keys are joined.  Words are what single blanks separate.
 
-Lines one word apart agree in their first or their last few words, so only lines that share
+Lines one word apart agree in their first or in their last half, so only lines that share
 such an end with another line emit their variants; that loses no pair.
 """
 
@@ -17,28 +17,34 @@ from pyspark.sql import functions as F
 from churnwise.llm.storage import stored
 
 MIN_WORDS = 5
-#: Number of words compared at either end, with the line lengths that use it.  Neighbouring
-#: ranges overlap by one word, as lines of a pair may differ in length by one.
-ENDS = ((2, 5, 9), (4, 9, 17), (8, 17, 1 << 31))
 _MASK = (1 << 62) - 1
 
 
 def _end_keys(line: Column, n_words: Column) -> list[Column]:
-    """Hashes of the line's first and last words, two columns for each range of lengths."""
+    """Hashes of the line's first and last w words, with w the power of two that fits twice
+    beside one more word.  A line of just 2w + 1 words has its ends of w / 2 words as well, to
+    meet lines that are one word shorter."""
+    half = F.floor((n_words - 1) / 2)
+    words = F.expr("1L") * F.pow(F.lit(2), F.length(F.bin(half)) - 1).cast("int")
+    edge = (n_words == 2 * words + 1) & (n_words > MIN_WORDS)
     keys = []
-    for words, low, high in ENDS:
-        for side in (words, -words):
-            end = F.xxhash64(F.lit(side), F.substring_index(line, " ", side))
-            keys.append(F.when(n_words.between(low, high), end))
+    for size, usable in ((words, n_words >= MIN_WORDS), (words / 2, edge)):
+        for side in (1, -1):
+            count = (side * size).cast("int")
+            keys.append(F.when(usable, F.xxhash64(count, F.call_function("substring_index", line, F.lit(" "), count))))
     return keys
 
 
+def _place() -> Column:
+    """Where a line stands, in the order that tells the earliest."""
+    return F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash", "line_no")
+
+
 def _occurrences(documents: DataFrame) -> DataFrame:
-    """One row per non-blank line: 128-bit line key, place (by doc_id, nulls last) and text."""
+    """One row per non-blank line: 96-bit line key, place (by doc_id, nulls last) and text."""
     lines = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash", "line_no")
     return lines.filter(F.btrim("line", F.lit(" \t\r\v\f")) != "").select(
-        F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"), place.alias("place"), "line"
+        F.xxhash64("line").alias("a"), F.hash("line").alias("b"), _place().alias("place"), "line"
     )
 
 
@@ -80,22 +86,16 @@ def one_word_apart(left: Column, right: Column) -> Column:
 
 def _near_lines(documents: DataFrame, distinct: DataFrame) -> DataFrame:
     """Keys (a) of the distinct lines that have an earlier line one word apart."""
-    ends = distinct.select("a", "place", F.explode("ends").alias("end")).filter("end is not null")
+    ends = distinct.select("doc_id", "text_hash", "line_no", F.explode("ends").alias("end"))
     shared = ends.groupBy("end").count().filter("count > 1").select("end")
-    wanted = (
-        ends.join(shared, "end", "left_semi")
-        .select("a", "place")
-        .distinct()
-        .groupBy("place.doc_id", "place.text_hash")
-        .agg(F.collect_list(F.struct("a", "place")).alias("wanted"))
-    )
+    wanted = ends.join(shared, "end", "left_semi").groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("wanted"))
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").alias("t")
     same = F.col("t.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("t.text_hash") == F.col("w.text_hash"))
+    line = F.get("lines", F.col("line_no"))
     lines = stored(
         texts.join(wanted.alias("w"), same)
-        .select("wanted", F.split("text", "\n").alias("lines"))
-        .select(F.inline(F.transform("wanted", lambda w: F.struct(w["a"].alias("a"), w["place"].alias("place"), F.get("lines", w["place"]["line_no"]).alias("line")))))
-        .distinct(),
+        .select("t.doc_id", "t.text_hash", F.split("text", "\n").alias("lines"), F.explode("wanted").alias("line_no"))
+        .select(F.xxhash64(line).alias("a"), _place().alias("place"), line.alias("line")),
         "lines",
     )
     changed, shorter = _variants(lines)
@@ -106,7 +106,7 @@ def _near_lines(documents: DataFrame, distinct: DataFrame) -> DataFrame:
         F.when(F.col("f.place") < F.col("p.place"), F.col("p.a")).otherwise(F.col("f.a")).alias("a"),
         F.least("f.place", "p.place").alias("early"),
     )
-    words = lines.select("a", "place", F.split("line", " ").alias("words"))
+    words = lines.dropDuplicates(["a"]).select("a", "place", F.split("line", " ").alias("words"))
     return (
         pairs.union(added)
         .distinct()
@@ -126,15 +126,15 @@ def dropped_lines(documents: DataFrame) -> DataFrame:
     occurrences = _occurrences(documents)
     n_words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     keyed = occurrences.select("a", "b", "place", *[k.alias(f"end_{i}") for i, k in enumerate(_end_keys(F.col("line"), n_words))])
-    ends = [F.max(f"end_{i}").alias(f"end_{i}") for i in range(2 * len(ENDS))]
+    names = [f"end_{i}" for i in range(4)]
     distinct = stored(
         keyed.groupBy("a", "b")
-        .agg(F.min("place").alias("place"), F.count("*").alias("n"), *ends)
-        .select("a", "b", "place", "n", F.array_compact(F.array(*[f"end_{i}" for i in range(2 * len(ENDS))])).alias("ends")),
+        .agg(F.min("place").alias("place"), F.count("*").alias("n"), *[F.max(name).alias(name) for name in names])
+        .select("a", "b", "place.doc_id", "place.text_hash", "place.line_no", "n", F.array_compact(F.array(*names)).alias("ends")),
         "distinct-lines",
     )
     near = _near_lines(documents, distinct).withColumn("near", F.lit(True))
-    repeated = distinct.join(near, "a", "left").filter("near or n > 1").select("a", "b", "near", F.col("place").alias("first"))
+    repeated = distinct.join(near, "a", "left").filter("near or n > 1").select("a", "b", "near", _place().alias("first"))
     return (
         occurrences.select("a", "b", "place")
         .join(repeated, ["a", "b"])
