@@ -49,7 +49,10 @@ def _occurrences(documents: DataFrame) -> DataFrame:
 
 
 def _variants(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Keys of ``lines`` (a, place, line): for a changed word, and for a word left out.
+    """Keys of ``lines`` (place, line, sides): for a changed word, and for a word left out.
+
+    A line that shares only its start with others differs from them after its first quarter,
+    one that shares only its end before its last quarter; other words are not left out.
 
     ``changed`` keys tell the word's position and all other words, so lines with equal keys
     are all one word apart.  ``shorter`` keys are free of order; they join a line without one
@@ -59,16 +62,20 @@ def _variants(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     mask = F.lit(_MASK)
     total = lambda hashes: F.aggregate(hashes, F.lit(0).cast("long"), lambda sum_, h: (sum_ + h).bitwiseAND(mask))
     half = F.lit(_MASK >> 1)
-    placed = lines.select("a", "place", F.transform(words, lambda w, i: F.xxhash64(w, i).bitwiseAND(half)).alias("h"))
-    changed = placed.select("a", "place", "h", total(F.col("h")).alias("sum")).select(
-        "a", "place", F.size("h").alias("n"), "sum", F.posexplode("h").alias("i", "x")
-    ).select("a", "place", F.xxhash64("n", "i", (F.col("sum") - F.col("x")).bitwiseAND(mask)).alias("variant"))
-    loose = lines.select("a", "place", F.transform(words, lambda w: F.xxhash64(w).bitwiseAND(half)).alias("h"))
-    loose = loose.select("a", "place", F.size("h").alias("n"), "h", total(F.col("h")).alias("sum"))
+    quarter = F.greatest(F.floor((F.size("h") - 2) / 4), F.lit(0)).cast("int")
+    first = F.when(F.array_contains("sides", 1), 0).otherwise(quarter)
+    last = F.size("h") - F.when(F.array_contains("sides", 0), 0).otherwise(quarter)
+    left_out = F.slice("h", first + 1, last - first)
+    placed = lines.select("place", "sides", F.transform(words, lambda w, i: F.xxhash64(w, i).bitwiseAND(half)).alias("h"))
+    changed = placed.select("place", F.size("h").alias("n"), total(F.col("h")).alias("sum"), first.alias("first"), left_out.alias("h")).select(
+        "place", "n", "sum", "first", F.posexplode("h").alias("i", "x")
+    ).select("place", F.xxhash64("n", F.col("i") + F.col("first"), (F.col("sum") - F.col("x")).bitwiseAND(mask)).alias("variant"))
+    loose = lines.select("place", "sides", F.transform(words, lambda w: F.xxhash64(w).bitwiseAND(half)).alias("h"))
+    loose = loose.select("place", F.size("h").alias("n"), left_out.alias("h"), total(F.col("h")).alias("sum"))
     whole = F.array(F.struct(F.lit(True).alias("full"), F.xxhash64("n", "sum").alias("variant")))
     less = lambda x: F.xxhash64(F.col("n") - 1, (F.col("sum") - x).bitwiseAND(mask))
     without = F.transform(F.array_distinct("h"), lambda x: F.struct(F.lit(False).alias("full"), less(x).alias("variant")))
-    return changed, loose.select("a", "place", F.inline(F.concat(whole, without)))
+    return changed, loose.select("place", F.inline(F.concat(whole, without)))
 
 
 def one_word_apart(left: Column, right: Column) -> Column:
@@ -86,31 +93,33 @@ def one_word_apart(left: Column, right: Column) -> Column:
 
 def _near_lines(documents: DataFrame, distinct: DataFrame) -> DataFrame:
     """Keys (a) of the distinct lines that have an earlier line one word apart."""
-    ends = distinct.select("doc_id", "text_hash", "line_no", F.explode("ends").alias("end"))
+    ends = distinct.select("doc_id", "text_hash", "line_no", F.inline("ends"))
     shared = ends.groupBy("end").count().filter("count > 1").select("end")
-    wanted = ends.join(shared, "end", "left_semi").groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("wanted"))
+    wanted = ends.join(shared, "end", "left_semi").groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("line_no", "side")).alias("wanted"))
+    # Line numbers, each with the ends (0: start, 1: end) it shares.
+    sides = lambda i: F.transform(F.filter("wanted", lambda w: w["line_no"] == i), lambda w: w["side"])
+    numbers = F.array_distinct(F.transform("wanted", lambda w: w["line_no"]))
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").alias("t")
     same = F.col("t.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("t.text_hash") == F.col("w.text_hash"))
     line = F.get("lines", F.col("line_no"))
     lines = stored(
         texts.join(wanted.alias("w"), same)
-        .select("t.doc_id", "t.text_hash", F.split("text", "\n").alias("lines"), F.explode("wanted").alias("line_no"))
-        .select(F.xxhash64(line).alias("a"), _place().alias("place"), line.alias("line")),
+        .select("t.doc_id", "t.text_hash", F.split("text", "\n").alias("lines"), F.explode(numbers).alias("line_no"), "wanted")
+        .select(sides(F.col("line_no")).alias("sides"), F.xxhash64(line).alias("a"), _place().alias("place"), line.alias("line")),
         "lines",
     )
     changed, shorter = _variants(lines)
     first = changed.groupBy("variant").agg(F.min("place").alias("early"), F.count("*").alias("n")).filter("n > 1")
-    pairs = changed.join(first, "variant").filter("early < place").select("a", "early")
+    pairs = changed.join(first, "variant").filter("early < place").select("place", "early")
     full, part = shorter.filter("full").alias("f"), shorter.filter("not full").alias("p")
     added = full.join(part, "variant").select(
-        F.when(F.col("f.place") < F.col("p.place"), F.col("p.a")).otherwise(F.col("f.a")).alias("a"),
-        F.least("f.place", "p.place").alias("early"),
+        F.greatest("f.place", "p.place").alias("place"), F.least("f.place", "p.place").alias("early")
     )
     words = lines.dropDuplicates(["a"]).select("a", "place", F.split("line", " ").alias("words"))
     return (
         pairs.union(added)
         .distinct()
-        .join(words.select("a", F.col("words").alias("own")), "a")
+        .join(words.select("a", "place", F.col("words").alias("own")), "place")
         .join(words.select(F.col("place").alias("early"), F.col("words").alias("others")), "early")
         .filter(one_word_apart(F.col("own"), F.col("others")))
         .select("a")
@@ -127,10 +136,12 @@ def dropped_lines(documents: DataFrame) -> DataFrame:
     n_words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     keyed = occurrences.select("a", "b", "place", *[k.alias(f"end_{i}") for i, k in enumerate(_end_keys(F.col("line"), n_words))])
     names = [f"end_{i}" for i in range(4)]
+    ends = F.array(*[F.struct(F.col(name).alias("end"), F.lit(i % 2).alias("side")) for i, name in enumerate(names)])
+    ends = F.filter(ends, lambda e: e["end"].isNotNull())
     distinct = stored(
         keyed.groupBy("a", "b")
         .agg(F.min("place").alias("place"), F.count("*").alias("n"), *[F.max(name).alias(name) for name in names])
-        .select("a", "b", "place.doc_id", "place.text_hash", "place.line_no", "n", F.array_compact(F.array(*names)).alias("ends")),
+        .select("a", "b", "place.doc_id", "place.text_hash", "place.line_no", "n", ends.alias("ends")),
         "distinct-lines",
     )
     near = _near_lines(documents, distinct).withColumn("near", F.lit(True))

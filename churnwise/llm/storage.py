@@ -11,5 +11,5 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to a new folder and read it back, so that later steps neither repeat
     its work nor depend on the executors that did it."""
     path = new_run_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -38,7 +38,8 @@ def write_archives(pages: DataFrame, written_at: str = "1970-01-01T00:00:00Z") -
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", payload.alias("payload"), F.octet_length(payload).alias("size"), F.sha1(payload.cast("binary")).alias("digest"))
     copies = rows.filter(F.col("size") >= MIN_REVISIT_BYTES).groupBy("digest").agg(F.max("page_id").alias("response"), F.count("*").alias("n"))
-    rows = rows.join(copies.filter("n > 1").drop("n"), "digest", "left")
+    # Stored first, so that Spark knows how few repeated payloads there are before it moves pages.
+    rows = rows.join(stored(copies.filter("n > 1").drop("n"), "repeated-payloads"), "digest", "left")
     revisit = F.coalesce(F.col("response") != F.col("page_id"), F.lit(False))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\n"), _fields(("Content-Type", F.lit("text/html; charset=utf-8")), ("Content-Length", F.col("size"))), F.lit("\r\n"))
     block = F.concat(http, F.when(revisit, "").otherwise(F.col("payload")))
@@ -114,7 +115,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         ),
         "archive-pieces",
     )
-    odd = pieces.select("file_path", "block", "piece", "size", "reach").groupBy("file_path").applyInArrow(follow_boundaries, "piece bigint, owner bigint")
+    links = pieces.select("file_path", "block", "piece", "size", "reach").groupBy("file_path")
+    odd = stored(links.applyInArrow(follow_boundaries, "piece bigint, owner bigint"), "archive-parts")
     marked = pieces.filter("size > 0").select("piece", "value").join(odd.withColumn("part", F.lit(True)), "piece", "left")
     whole = marked.filter("part is null").select("value")
     joined = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("piece", "value"))), lambda p: p["value"]), MAGIC)
