@@ -152,7 +152,7 @@ def cut_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         out = []
         for text, positions in zip(column.to_pylist(), hits.to_pylist(), strict=True):
             if positions:
-                spans, gone = [m.span() for m in WORD.finditer(text)], set(positions)
+                spans, gone = [m.span() for m in WORD.finditer(text.translate(_ASCII_LOWER))], set(positions)
                 kept, at = [], 0
                 for i in positions:
                     if i - 1 not in gone:

@@ -95,7 +95,9 @@ def compare_block(group: pa.Table) -> pa.Table:
 
     A pair counts only in the first tree whose bucket holds both, so links add up over buckets.
     """
-    group = group.combine_chunks()
+    keys = np.column_stack([group["key"].combine_chunks().field(name).to_numpy() for name in ("a", "b")])
+    # Rows that repeat an id and text bring the same text more than once.
+    group = group.take(np.sort(np.unique(keys, axis=0, return_index=True)[1])).combine_chunks()
     first, second, tree = (group[name][0].as_py() for name in ("first", "second", "tree"))
     block = group["block"].to_numpy()
     shingles = group["shingles"].combine_chunks()
