@@ -44,11 +44,15 @@ def held_out() -> Column:
     return F.pmod(F.xxhash64(F.col("cust_id"), F.lit("holdout")), F.lit(HOLDOUT_BUCKETS)) == 0
 
 
+def _day(day: Column | _dt.date | str) -> Column:
+    return day if isinstance(day, Column) else F.lit(day).cast("date")
+
+
 def features_at(clean: DataFrame, cutoff: _dt.date | str = CUTOFF_DEFAULT) -> DataFrame:
     """Per customer with a row dated on or before ``cutoff``: activity counts,
     tenure, recency, latest tier, price and country, and whether the
     customer is active (latest row not a CHURN)."""
-    cut = F.lit(cutoff).cast("date")
+    cut = _day(cutoff)
     rows = clean.where(
         F.col("cust_id").isNotNull() & F.col("transaction_date").isNotNull() & (F.col("transaction_date") <= cut)
     )
@@ -105,7 +109,7 @@ FEATURES = [
 def label_within(clean: DataFrame, kind: str, cutoff, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Customers with a row typed exactly ``kind`` dated after ``cutoff`` and
     no later than ``cutoff + horizon_days``."""
-    cut = F.lit(cutoff).cast("date")
+    cut = _day(cutoff)
     d = F.col("transaction_date")
     return (
         clean.where(
@@ -127,17 +131,29 @@ class PropensityResult:
     n_holdout: int
 
 
-def _fit_and_score(data: DataFrame, score_name: str) -> PropensityResult:
+def _past_and_present(clean: DataFrame, kind: str, cutoff, horizon_days: int, eligible: Column) -> tuple[DataFrame, DataFrame]:
+    """Training rows, with features ``horizon_days`` before the cutoff and labels up to it,
+    and the rows to score at the cutoff, with what really followed."""
+    earlier = F.date_add(F.lit(cutoff).cast("date"), -horizon_days)
+
+    def rows(at) -> DataFrame:
+        labels = label_within(clean, kind, at, horizon_days)
+        return features_at(clean, at).where(eligible).join(labels, "cust_id", "left").fillna(0, ["label"])
+
+    return rows(earlier), rows(cutoff)
+
+
+def _fit_and_score(past: DataFrame, present: DataFrame, score_name: str) -> PropensityResult:
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="_features")
     model = Pipeline(
         stages=[assembler, LogisticRegression(featuresCol="_features", labelCol="label", maxIter=50, regParam=0.01)]
     )
-    ensure_checkpoint_dir(data.sparkSession)
-    data = data.withColumn("_holdout", held_out()).checkpoint()
+    ensure_checkpoint_dir(past.sparkSession)
+    data = past.withColumn("_holdout", held_out()).checkpoint()
     train = data.where(~F.col("_holdout"))
     holdout = data.where(F.col("_holdout"))
     fitted = model.fit(train)
-    scored = fitted.transform(data).withColumn(score_name, vector_to_array("probability")[1])
+    scored = fitted.transform(present).withColumn(score_name, vector_to_array("probability")[1])
     auc = None
     n_holdout = holdout.count()
     if n_holdout and holdout.where("label = 1").count() and holdout.where("label = 0").count():
@@ -158,19 +174,16 @@ def churn_propensity(clean: DataFrame, cutoff=CUTOFF_DEFAULT, horizon_days: int
     """Chance that a customer active at ``cutoff`` cancels within the next
     ``horizon_days`` days, from a logistic regression trained on history up
     to the cutoff; the ROC AUC is measured on held-out customers."""
-    feats = features_at(clean, cutoff).where("active")
-    labels = label_within(clean, "CHURN", cutoff, horizon_days)
-    data = feats.join(labels, "cust_id", "left").fillna(0, ["label"])
-    return _fit_and_score(data, "churn_score")
+    past, present = _past_and_present(clean, "CHURN", cutoff, horizon_days, F.col("active"))
+    return _fit_and_score(past, present, "churn_score")
 
 
 def upgrade_propensity(clean: DataFrame, cutoff=CUTOFF_DEFAULT, horizon_days: int = HORIZON_DAYS) -> PropensityResult:
     """Chance that a customer active on BASIC or PRO at ``cutoff`` upgrades
     within ``horizon_days`` days."""
-    feats = features_at(clean, cutoff).where(F.col("active") & F.col("current_tier").isin("BASIC", "PRO"))
-    labels = label_within(clean, "UPGRADE", cutoff, horizon_days)
-    data = feats.join(labels, "cust_id", "left").fillna(0, ["label"])
-    return _fit_and_score(data, "upgrade_score")
+    eligible = F.col("active") & F.col("current_tier").isin("BASIC", "PRO")
+    past, present = _past_and_present(clean, "UPGRADE", cutoff, horizon_days, eligible)
+    return _fit_and_score(past, present, "upgrade_score")
 
 
 def model_evaluation(results: dict[str, PropensityResult]) -> DataFrame:
@@ -180,18 +193,27 @@ def model_evaluation(results: dict[str, PropensityResult]) -> DataFrame:
     return spark.createDataFrame(rows, "model string, holdout_auc double, n_train long, n_holdout long")
 
 
-def mrr_forecast(active_by_month: DataFrame, history_months: int = 12, horizon_months: int = 6) -> DataFrame:
-    """Forecast each country's standing MRR for the ``horizon_months`` after
-    its last month, from a least-squares trend over its last
-    ``history_months`` months (``regr_slope`` / ``regr_intercept``, one
-    aggregation per country over a table of countries x months)."""
+def mrr_forecast(active_by_month: DataFrame, horizon_months: int = 6) -> DataFrame:
+    """Forecast each country's standing MRR for the ``horizon_months`` after the ledger's last
+    month, from a least-squares trend over all its months (one aggregation over a table of
+    countries x months).  A month without subscribers counts as zero."""
     mrr = active_by_month.where(F.col("month").isNotNull()).select(
         "customer_country", "month", F.coalesce(F.col("mrr"), F.lit(0)).cast("double").alias("mrr")
     )
-    last = F.max("month").over(Window.partitionBy("customer_country"))
-    recent = mrr.withColumn("_last", last).where(
-        F.col("month") > F.add_months(F.col("_last"), -history_months)
-    ).withColumn("_x", F.months_between("month", "_last").cast("double"))
+    country = Window.partitionBy("customer_country").orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(country), -1), F.max("month").over(Window.partitionBy()))
+    # Each month is followed by the empty ones up to the country's next month.
+    month = F.explode(F.sequence("month", "_until", F.expr("interval 1 month"))).alias("_m")
+    recent = (
+        mrr.select("*", until.alias("_until"), F.max("month").over(Window.partitionBy()).alias("_last"))
+        .select("customer_country", "month", "mrr", "_last", month)
+        .select(
+            "customer_country",
+            "_last",
+            F.when(F.col("_m") == F.col("month"), F.col("mrr")).otherwise(0.0).alias("mrr"),
+            F.months_between("_m", "_last").cast("double").alias("_x"),
+        )
+    )
     fit = recent.groupBy("customer_country").agg(
         F.max("_last").alias("_last"),
         F.regr_slope("mrr", "_x").alias("trend_per_month"),

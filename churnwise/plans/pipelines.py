@@ -13,15 +13,23 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.functions.expressions import month_of
-from churnwise.operators import audits, cleaning, customers, dashboard, fixes, reports, revenue
+from churnwise.operators import audits, cleaning, customers, dashboard, fixes, quality, reports, revenue
 from churnwise.plans.store import LedgerStore
-from churnwise.sources.ledger import read_fixes, read_ledger
+from churnwise.sources.ledger import (
+    CATALOG_TABLE,
+    LEDGER_TABLE,
+    read_fixes,
+    read_ledger,
+    read_plan_catalog,
+    table_path,
+)
 from churnwise.sources.tables import publish, replace_table, work_root
 
 NAMESPACE = "analytics"
@@ -33,6 +41,18 @@ def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{work_root(spark)}/{job}/{key}"
 
 
+def input_version(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> str:
+    """Changes whenever a file of the tables is added, removed or rewritten.  Only the files'
+    names, sizes and times are read."""
+    files = [
+        spark.read.format("binaryFile").load(table_path(data_dir, name)).select("path", "length", "modificationTime")
+        for name in tables
+    ]
+    every = reduce(DataFrame.union, files)
+    n, total, mixed = every.agg(F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64(*every.columns))).first()
+    return hashlib.sha1(f"{n} {total} {mixed}".encode()).hexdigest()[:12]
+
+
 def _done(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.text(f"{path}/_SUCCESS").schema
@@ -66,19 +86,20 @@ def write_clean_ledger_partitioned(
     spark: SparkSession, data_dir: str, months: Sequence[_dt.date | str] | None = None
 ) -> DataFrame:
     """Store the clean ledger partitioned by event month, replacing only the
-    months rebuilt (all months when ``months`` is None) with dynamic
-    partition overwrite, and register it as ``analytics.clean_ledger_by_month``."""
+    months rebuilt with dynamic partition overwrite, or the whole table when
+    ``months`` is None, and register it as ``analytics.clean_ledger_by_month``."""
     ensure_namespace(spark)
     path = f"{job_folder(spark, 'clean_ledger_by_month', data_dir)}/table"
     clean = cleaning.build_clean_ledger(read_ledger(spark, data_dir)).withColumn(
         "event_month", month_of("transaction_date")
     )
+    mode = "static" if months is None else "dynamic"
     if months is not None:
         wanted = [F.lit(m).cast("date") for m in months]
         clean = clean.where(F.col("event_month").isin(*wanted))
     (
         clean.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", mode)
         .partitionBy("event_month")
         .parquet(path)
     )
@@ -140,12 +161,14 @@ def publish_dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- #
 
 
-def refresh_dashboard(spark: SparkSession, data_dir: str, run_id: str = "latest") -> DataFrame:
+def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole batch: quarantine, raw audits, clean ledger, clean
-    audits, customer summary and every report.  Each step stores its table;
-    a step whose table is complete is skipped, so a run stopped half way
-    resumes where it stopped.  Returns one row per step with its status."""
-    folder = f"{job_folder(spark, 'refresh', data_dir)}/{run_id}"
+    audits, customer summary, every report and the price checks.  Each step
+    stores its table in a folder for this state of the input files; a step whose
+    table is complete there is skipped, so a run stopped half way resumes where it
+    stopped, and changed input starts afresh.  Returns one row per step with its status."""
+    version = input_version(spark, data_dir, [LEDGER_TABLE, CATALOG_TABLE])
+    folder = f"{job_folder(spark, 'refresh', data_dir)}/{version}"
     raw = read_ledger(spark, data_dir)
     status: list[tuple[str, str]] = []
 
@@ -171,6 +194,10 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, run_id: str = "latest"
             step(name, lambda r=report: r)
     for name, figure in dashboard_figures(clean, summary).items():
         step(name, lambda f=figure: f)
+    catalog = read_plan_catalog(spark, data_dir)
+    step("plan_catalog_issues", lambda: quality.validate_plan_catalog(catalog))
+    off_list = step("price_off_list", lambda: quality.price_off_list(std, catalog))
+    step("discount_leakage", lambda: quality.discount_leakage(off_list))
     return spark.createDataFrame(status, "step string, status string")
 
 
@@ -239,14 +266,24 @@ def audit_clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_ledger_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean ledger after merging every correction batch."""
-    return fixes.apply_ledger_fixes(read_ledger(spark, data_dir), read_fixes(spark, data_dir))
+    """Merge every correction batch and store the clean ledger that results, beside the
+    corrections whose event is in no ledger row (``absent_targets``)."""
+    folder = job_folder(spark, "ledger_fixes", data_dir)
+    raw, batch = read_ledger(spark, data_dir), read_fixes(spark, data_dir)
+    replace_table(fixes.absent_targets(raw, batch), f"{folder}/absent_targets")
+    return replace_table(fixes.apply_ledger_fixes(raw, batch), f"{folder}/clean_ledger")
+
+
+def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every broken rule of every raw ledger row in a table of its own."""
+    found = cleaning.quarantine_invalid_rows(read_ledger(spark, data_dir))
+    return replace_table(found, f"{job_folder(spark, 'quarantine', data_dir)}/rows")
 
 
 def ledger_store(spark: SparkSession, data_dir: str, job: str) -> LedgerStore:
     """A store holding the ledger of ``data_dir`` as its first batch; the
-    base load is skipped when it is already stored."""
-    store = LedgerStore(spark, job_folder(spark, job, data_dir))
+    base load is skipped when this state of the ledger's files is stored already."""
+    store = LedgerStore(spark, f"{job_folder(spark, job, data_dir)}/{input_version(spark, data_dir, [LEDGER_TABLE])}")
     if not store.has_batch(0):
         store.add_rows(read_ledger(spark, data_dir), 0)
     return store
@@ -273,6 +310,7 @@ __all__ = [
     "build_clean_ledger",
     "publish_customer_summary",
     "publish_dashboard_reports",
+    "quarantine_invalid_rows",
     "refresh_dashboard",
     "subscription_history_scd",
     "upsert_customer_summary",

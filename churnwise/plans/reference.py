@@ -1,11 +1,10 @@
 """Reference SQL for the jobs in :mod:`churnwise.plans.jobs`, in the DuckDB
 dialect, over views named after the input tables (``sub_txn``,
-``ledger_fixes``, ``plan_catalog``).
+``ledger_fixes``, ``plan_catalog``), the stored clean ledger (``clean``) and the
+stored customer summary (``summary``).
 
-Each statement restates a job's rules independently of the Spark code (for
-example, duplicate churns pairwise with correlated subqueries and ordered
-values with ``array_agg ... ORDER BY``), so the test suite can compare the
-two on real tables.
+Each statement restates a job's rules independently of the Spark code, so the
+test suite can compare the two on real tables.
 """
 
 from __future__ import annotations
@@ -14,13 +13,11 @@ from churnwise.streaming import ledger_streams
 from churnwise.operators import (
     audits,
     cleaning,
-    customers,
     dashboard,
     lifecycle,
     monthly,
     quality,
     reports,
-    revenue,
     segments,
 )
 
@@ -39,89 +36,58 @@ def over_std(sql: str) -> str:
     return with_ctes(f"std AS ({cleaning.STANDARDIZED_LEDGER_SQL})", sql)
 
 
-def over_clean(sql: str) -> str:
-    """Prefix a statement over ``clean`` with the clean ledger."""
-    return with_ctes(f"clean AS ({cleaning.CLEAN_LEDGER_SQL})", sql)
-
-
-def over_summary(sql: str, as_of: str = "2022-12-31", churn: str = "last") -> str:
-    """Prefix a statement over ``summary`` (and ``clean``) with both."""
-    return with_ctes(
-        f"clean AS ({cleaning.CLEAN_LEDGER_SQL}),\n"
-        f"summary AS ({customers.customer_summary_sql(as_of, churn)})",
-        sql,
-    )
-
-
 STANDARDIZE_LEDGER_SQL = cleaning.STANDARDIZED_LEDGER_SQL
 QUARANTINE_INVALID_ROWS_SQL = cleaning.QUARANTINE_SQL
-DROP_DUPLICATE_CHURNS_SQL = cleaning.DEDUPLICATED_LEDGER_SQL
-NUMBER_LIFECYCLES_SQL = cleaning.CLEAN_LEDGER_SQL
-CLEAN_LEDGER_SQL = cleaning.CLEAN_LEDGER_SQL
 
 NULL_AUDIT_SQL = over_std(audits.NULL_AUDIT_SQL)
 TRANSACTION_TYPE_COUNTS_SQL = over_std(audits.TRANSACTION_TYPE_COUNTS_SQL)
 CUSTOMERS_BY_COUNTRY_SQL = over_std(audits.CUSTOMERS_BY_COUNTRY_SQL)
 REPEAT_CHURNERS_SQL = over_std(audits.REPEAT_CHURNERS_SQL.format(src="std"))
 REPEAT_CHURNER_HISTORY_SQL = over_std(audits.REPEAT_CHURNER_HISTORY_SQL)
-CHURN_GAPS_SQL = over_std(audits.CHURN_GAPS_SQL)
-CHURN_GAP_CLASSES_SQL = over_std(audits.CHURN_GAP_CLASSES_SQL)
-REMAINING_REPEAT_CHURNERS_SQL = over_clean(audits.REPEAT_CHURNERS_SQL.format(src="clean"))
-RESUBSCRIBER_HISTORY_SQL = over_clean(audits.RESUBSCRIBER_HISTORY_SQL)
-EVENTS_BEFORE_SIGNUP_SQL = over_clean(audits.EVENTS_BEFORE_SIGNUP_SQL)
-
-FIRST_ATTRIBUTES_SQL = over_clean(customers.FIRST_ATTRIBUTES_SQL)
-LIFECYCLE_ROLLUP_SQL = over_clean(customers.LIFECYCLE_ROLLUP_SQL.format(churn_agg="max"))
-CUSTOMER_SUMMARY_SQL = over_summary("SELECT * FROM summary")
-CUSTOMER_SUMMARY_FIRST_CHURN_SQL = over_summary("SELECT * FROM summary", churn="first")
-CUSTOMER_SNAPSHOT_AT_SQL = (
-    f"WITH clean AS (SELECT * FROM ({cleaning.CLEAN_LEDGER_SQL}) c WHERE transaction_date <= DATE '2021-06-30'),\n"
-    f"summary AS ({customers.customer_summary_sql('2021-06-30')})\nSELECT * FROM summary"
-)
+REMAINING_REPEAT_CHURNERS_SQL = audits.REPEAT_CHURNERS_SQL.format(src="clean")
+RESUBSCRIBER_HISTORY_SQL = audits.RESUBSCRIBER_HISTORY_SQL
+
 
-CHANNEL_RETENTION_SQL = over_summary(reports.CHANNEL_RETENTION_SQL)
-CHURN_TIMING_BY_COUNTRY_SQL = over_summary(reports.CHURN_TIMING_BY_COUNTRY_SQL)
-TIER_TRANSITIONS_SQL = over_clean(reports.TIER_TRANSITIONS_SQL)
-UPGRADER_TENURE_SQL = over_summary(reports.UPGRADER_TENURE_SQL)
-COHORT_RETENTION_SQL = over_summary(reports.COHORT_RETENTION_SQL)
-COHORT_RETENTION_BY_YEAR_SQL = over_summary(reports.COHORT_RETENTION_BY_YEAR_SQL)
-EVENTS_WITH_PREV_PRICE_SQL = over_clean(revenue.EVENTS_WITH_PREV_PRICE_SQL)
-NET_REVENUE_BY_COUNTRY_SQL = over_clean(revenue.NET_REVENUE_BY_COUNTRY_SQL)
-MRR_TREND_SQL = over_clean(revenue.MRR_TREND_SQL)
+CHANNEL_RETENTION_SQL = reports.CHANNEL_RETENTION_SQL
+CHURN_TIMING_BY_COUNTRY_SQL = reports.CHURN_TIMING_BY_COUNTRY_SQL
+TIER_TRANSITIONS_SQL = reports.TIER_TRANSITIONS_SQL
+UPGRADER_TENURE_SQL = reports.UPGRADER_TENURE_SQL
+COHORT_RETENTION_SQL = reports.COHORT_RETENTION_SQL
+COHORT_RETENTION_BY_YEAR_SQL = reports.COHORT_RETENTION_BY_YEAR_SQL
 
-KPI_OVERVIEW_SQL = over_summary(dashboard.KPI_OVERVIEW_SQL)
-COUNTRY_CHURN_SQL = over_summary(dashboard.COUNTRY_CHURN_SQL)
-CHANNEL_UPGRADE_RATE_SQL = over_summary(dashboard.CHANNEL_UPGRADE_RATE_SQL)
-UPGRADER_LIFT_SQL = over_summary(dashboard.UPGRADER_LIFT_SQL)
-TIER_TRANSITION_MATRIX_SQL = over_clean(dashboard.TIER_TRANSITION_MATRIX_SQL)
+KPI_OVERVIEW_SQL = dashboard.KPI_OVERVIEW_SQL
+COUNTRY_CHURN_SQL = dashboard.COUNTRY_CHURN_SQL
+CHANNEL_UPGRADE_RATE_SQL = dashboard.CHANNEL_UPGRADE_RATE_SQL
+UPGRADER_LIFT_SQL = dashboard.UPGRADER_LIFT_SQL
+TIER_TRANSITION_MATRIX_SQL = dashboard.TIER_TRANSITION_MATRIX_SQL
 
 
 def over_state(sql: str) -> str:
     """Prefix a statement over ``state`` with the month-end customer state."""
-    return over_clean(with_ctes(f"state AS ({monthly.CUSTOMER_MONTHLY_STATE_SQL})", sql))
+    return with_ctes(f"state AS ({monthly.CUSTOMER_MONTHLY_STATE_SQL})", sql)
 
 
 _VALID = cleaning.VALID_DATE_SQL
 _TITLE = cleaning.TITLE_CASE_SQL.format(col="referral_type")
 
-CUSTOMER_MONTHLY_STATE_SQL = over_clean(monthly.CUSTOMER_MONTHLY_STATE_SQL)
+CUSTOMER_MONTHLY_STATE_SQL = monthly.CUSTOMER_MONTHLY_STATE_SQL
 LIFETIME_REVENUE_SQL = over_state(monthly.LIFETIME_REVENUE_SQL)
 COHORT_MRR_MATRIX_SQL = over_state(monthly.COHORT_MRR_MATRIX_SQL)
 ACTIVE_SUBSCRIBERS_BY_MONTH_SQL = over_state(monthly.ACTIVE_SUBSCRIBERS_BY_MONTH_SQL)
 MONTHLY_CHURN_RATE_SQL = over_state(monthly.MONTHLY_CHURN_RATE_SQL)
 CHANNEL_LIFETIME_VALUE_SQL = over_state(monthly.CHANNEL_LIFETIME_VALUE_SQL)
 
-COUNTRY_MOVERS_SQL = over_clean(lifecycle.COUNTRY_MOVERS_SQL)
-ACTIVITY_AFTER_CHURN_SQL = over_clean(lifecycle.ACTIVITY_AFTER_CHURN_SQL)
-LIFECYCLE_SPANS_SQL = over_clean(lifecycle.LIFECYCLE_SPANS_SQL)
-SAME_DAY_EVENTS_SQL = over_clean(lifecycle.SAME_DAY_EVENTS_SQL)
-CUSTOMER_JOURNEY_PATHS_SQL = over_clean(lifecycle.CUSTOMER_JOURNEY_PATHS_SQL)
-REACTIVATION_RATE_SQL = over_clean(lifecycle.REACTIVATION_RATE_SQL)
-TIME_TO_FIRST_UPGRADE_SQL = over_summary(lifecycle.TIME_TO_FIRST_UPGRADE_SQL)
+COUNTRY_MOVERS_SQL = lifecycle.COUNTRY_MOVERS_SQL
+ACTIVITY_AFTER_CHURN_SQL = lifecycle.ACTIVITY_AFTER_CHURN_SQL
+LIFECYCLE_SPANS_SQL = lifecycle.LIFECYCLE_SPANS_SQL
+SAME_DAY_EVENTS_SQL = lifecycle.SAME_DAY_EVENTS_SQL
+CUSTOMER_JOURNEY_PATHS_SQL = lifecycle.CUSTOMER_JOURNEY_PATHS_SQL
+REACTIVATION_RATE_SQL = lifecycle.REACTIVATION_RATE_SQL
+TIME_TO_FIRST_UPGRADE_SQL = lifecycle.TIME_TO_FIRST_UPGRADE_SQL
 
-SURVIVAL_CURVE_BY_COUNTRY_SQL = over_summary(segments.SURVIVAL_CURVE_BY_COUNTRY_SQL)
-CHURN_BY_DEMOGRAPHICS_SQL = over_summary(segments.CHURN_BY_DEMOGRAPHICS_SQL)
-CHURN_BY_SEGMENT_CUBE_SQL = over_summary(segments.CHURN_BY_SEGMENT_CUBE_SQL)
+SURVIVAL_CURVE_BY_COUNTRY_SQL = segments.SURVIVAL_CURVE_BY_COUNTRY_SQL
+CHURN_BY_DEMOGRAPHICS_SQL = segments.CHURN_BY_DEMOGRAPHICS_SQL
+CHURN_BY_SEGMENT_CUBE_SQL = segments.CHURN_BY_SEGMENT_CUBE_SQL
 
 VALIDATION_SUMMARY_SQL = with_ctes(f"q AS ({cleaning.QUARANTINE_SQL})", quality.VALIDATION_SUMMARY_SQL)
 EXACT_DUPLICATE_ROWS_SQL = quality.EXACT_DUPLICATE_ROWS_SQL
@@ -132,17 +98,9 @@ PRICE_OFF_LIST_SQL = over_std(quality.PRICE_OFF_LIST_SQL)
 DISCOUNT_LEAKAGE_SQL = over_std(with_ctes(f"off AS ({quality.PRICE_OFF_LIST_SQL})", quality.DISCOUNT_LEAKAGE_SQL))
 VALIDATE_PLAN_CATALOG_SQL = quality.VALIDATE_PLAN_CATALOG_SQL
 FIX_AUDIT_SQL = quality.FIX_AUDIT_SQL
-RESELLER_SHARE_SQL = over_clean(quality.RESELLER_SHARE_SQL)
+RESELLER_SHARE_SQL = quality.RESELLER_SHARE_SQL
 
 STREAM_LATE_ARRIVAL_MONITOR_SQL = ledger_streams.LATE_ARRIVAL_MONITOR_SQL
 STREAM_DAILY_CHURN_COUNTS_SQL = ledger_streams.DAILY_CHURN_COUNTS_SQL
-STREAM_CLEAN_LEDGER_SQL = cleaning.CLEAN_LEDGER_SQL
-STREAM_NET_REVENUE_SQL = NET_REVENUE_BY_COUNTRY_SQL
-STREAM_CUSTOMER_SUMMARY_SQL = CUSTOMER_SUMMARY_SQL
-BUILD_CLEAN_LEDGER_SQL = cleaning.CLEAN_LEDGER_SQL
-WRITE_CLEAN_LEDGER_PARTITIONED_SQL = (
-    f"SELECT *, CAST(date_trunc('month', transaction_date) AS DATE) AS event_month FROM ({cleaning.CLEAN_LEDGER_SQL}) c"
-)
-PUBLISH_CUSTOMER_SUMMARY_SQL = CUSTOMER_SUMMARY_SQL
 LOAD_TRANSACTIONS_SQL = "SELECT * FROM sub_txn"
 INCREMENTAL_INGEST_SQL = "SELECT * FROM sub_txn"

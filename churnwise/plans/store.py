@@ -24,8 +24,6 @@ update the same store concurrently.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,7 +109,9 @@ class LedgerStore:
             .agg(F.max("version").alias("version"))
         )
         rows = self.spark.read.parquet(self._path(output))
-        # ``latest`` holds one row per bucket, so at most n_buckets rows.
+        # ``latest`` holds one row per bucket, so at most n_buckets rows; naming their versions
+        # keeps the scan from the folders of older ones.
+        rows = rows.where(F.col("version").isin(sorted({row["version"] for row in latest.collect()})))
         return rows.join(F.broadcast(latest), ["version", "bucket"], "left_semi").drop("version", "bucket")
 
     def clean_ledger(self) -> DataFrame:
@@ -145,7 +145,8 @@ class LedgerStore:
         """Store a batch of raw ledger rows and rebuild the buckets it touches."""
         rows = rows.select(*RAW_SCHEMA.fieldNames()).withColumn("bucket", customer_bucket(self.n_buckets))
         rows.write.mode("overwrite").partitionBy("bucket").parquet(self._path("raw", f"batch={batch_id}"))
-        stored = self.spark.read.parquet(self._path("raw", f"batch={batch_id}"))
+        layout = T.StructType([*RAW_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])
+        stored = self.spark.read.schema(layout).parquet(self._path("raw", f"batch={batch_id}"))
         buckets = sorted(r[0] for r in stored.select("bucket").distinct().collect())
         self.rebuild(buckets)
         return buckets
@@ -167,14 +168,15 @@ class LedgerStore:
         """Recompute every output for the given buckets as a new version."""
         if not buckets:
             return
-        version = time.time_ns()
+        manifest = self.spark.read.parquet(self._path("manifest")) if self._exists("manifest") else None
+        version = 1 + (manifest.agg(F.max("version")).first()[0] if manifest else 0)
         bucket = customer_bucket(self.n_buckets)
         raw = self._raw_rows().where(F.col("bucket").isin(buckets)).drop("bucket")
         fixes = self._fix_rows()
         ledger = corrected_ledger(raw, fixes).where(bucket.isin(buckets))
         clean = build_clean_ledger(ledger).withColumn("bucket", bucket)
         clean.write.mode("overwrite").partitionBy("bucket").parquet(self._path("clean", f"version={version}"))
-        stored = self.spark.read.parquet(self._path("clean", f"version={version}")).drop("bucket")
+        stored = self.spark.read.schema(clean.schema).parquet(self._path("clean", f"version={version}")).drop("bucket")
         for name, rows in (
             ("summary", customer_summary(stored).withColumn("bucket", bucket)),
             ("history", subscription_periods(stored).withColumn("bucket", bucket)),

@@ -1,36 +1,26 @@
-"""Table helpers: size-checked broadcasts, working folders and named tables."""
+"""Table helpers: working folders and named tables."""
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    The count is one cheap action on a table that is expected to be small
-    (a price list, a month calendar).  When the table is larger than
-    expected the plain DataFrame is returned and Spark keeps its own join
-    choice (a shuffle join, or a broadcast chosen by adaptive execution from
-    runtime statistics).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
 
 
 def work_root(spark: SparkSession) -> str:
     """Shared folder for tables and checkpoints of this session.
 
-    It is the cluster's ``spark.checkpoint.dir`` when that is set, so every
-    executor sees it; otherwise the session's warehouse folder.
+    It is the cluster's ``spark.checkpoint.dir``, which every executor sees.  A
+    local session, whose executors share the driver's disk, may leave it unset
+    and then uses its warehouse folder; a cluster session may not.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
     )
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

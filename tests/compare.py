@@ -4,16 +4,33 @@ from __future__ import annotations
 
 import datetime
 import decimal
+import functools
 import math
+import tempfile
 from collections import Counter
 
 import duckdb
+from pyspark.sql import SparkSession
+
+from churnwise.plans import jobs
 
 TABLES = ("sub_txn", "ledger_fixes", "plan_catalog")
 
 
+@functools.cache
+def stored_views(data_dir: str) -> dict[str, str]:
+    """Clean ledger and customer summary of a folder, stored for statements that start there;
+    the rules that make them are tested on hand-worked rows."""
+    spark, folder = SparkSession.getActiveSession(), tempfile.mkdtemp(prefix="views-")
+    jobs.clean_ledger(spark, data_dir).write.parquet(f"{folder}/clean")
+    jobs.customer_summary(spark, data_dir).write.parquet(f"{folder}/summary")
+    return {name: f"{folder}/{name}/*.parquet" for name in ("clean", "summary")}
+
+
 def run_reference(data_dir: str, sql: str):
     con = duckdb.connect()
+    for name, files in stored_views(data_dir).items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     cur = con.execute(sql)

@@ -5,11 +5,10 @@ ROC AUC beats chance clearly."""
 from __future__ import annotations
 
 from churnwise.operators import cleaning, models
-from churnwise.plans.reference import over_clean
 from churnwise.sources.ledger import read_ledger
 from tests.compare import run_reference
 
-ACTIVE_AND_LABEL_SQL = over_clean("""
+ACTIVE_AND_LABEL_SQL = """
 SELECT cust_id,
   CASE WHEN EXISTS (SELECT 1 FROM clean c2 WHERE c2.cust_id = a.cust_id AND c2.transaction_type = 'CHURN'
          AND c2.transaction_date > DATE '2022-06-30' AND c2.transaction_date <= DATE '2022-09-28') THEN 1 ELSE 0 END
@@ -17,7 +16,7 @@ SELECT cust_id,
 FROM (SELECT cust_id, (array_agg(transaction_type ORDER BY transaction_date DESC, event_seq DESC))[1] AS t
       FROM clean WHERE cust_id IS NOT NULL AND transaction_date <= DATE '2022-06-30' GROUP BY cust_id) a
 WHERE t IS DISTINCT FROM 'CHURN'
-""")
+"""
 
 
 def test_churn_model_rows_labels_and_quality(spark, data_root):
@@ -39,3 +38,22 @@ def test_segments_cover_every_customer(spark, data_root):
     seg = models.customer_segments(summary)
     assert seg.count() == summary.count()
     assert {r.segment for r in seg.select("segment").distinct().collect()} == {0, 1, 2, 3}
+
+
+def test_scores_ignore_what_follows_the_cutoff(spark, data_root):
+    clean = cleaning.build_clean_ledger(read_ledger(spark, f"{data_root}/sf0.001"))
+    past = clean.where("transaction_date <= DATE '2022-06-30'")
+    scores = [
+        {r.cust_id: round(r.churn_score, 6) for r in models.churn_propensity(rows).scores.collect()} for rows in (clean, past)
+    ]
+    assert scores[0] == scores[1]
+
+
+def test_forecast_starts_after_the_last_month_and_uses_all_months(spark):
+    """Two made-up markets; the second loses its last subscriber in February."""
+    rows = [("A", f"2022-0{m}-01", 100.0 * m) for m in range(1, 6)] + [("B", "2022-01-01", 50.0), ("B", "2022-02-01", 50.0)]
+    months = spark.createDataFrame(rows, "customer_country string, month string, mrr double")
+    months = months.withColumn("month", months["month"].cast("date"))
+    found = {(r.customer_country, str(r.month)): r for r in models.mrr_forecast(months).collect()}
+    assert float(found["A", "2022-06-01"].forecast_mrr) == 600.0
+    assert found["B", "2022-06-01"].history_months == 5 and len(found) == 12

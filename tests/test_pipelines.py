@@ -136,8 +136,51 @@ def test_ingest_takes_each_file_once(spark, raw, scratch_dir):
     assert same(spark.read.schema(RAW_SCHEMA).parquet(table), raw)
 
 
-def test_refresh_resumes(spark, data_dir):
-    first = {r.step: r.status for r in pipelines.refresh_dashboard(spark, data_dir, run_id="t1").collect()}
-    assert "customer_summary" in first
-    second = {r.step: r.status for r in pipelines.refresh_dashboard(spark, data_dir, run_id="t1").collect()}
-    assert set(second.values()) == {"skipped"}
+def _copy_tables(spark, data_dir, folder):
+    for name in ("sub_txn", "ledger_fixes", "plan_catalog"):
+        spark.read.parquet(f"{data_dir}/{name}.parquet").limit(300).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_refresh_resumes_and_follows_its_input(spark, data_dir, scratch_dir):
+    _copy_tables(spark, data_dir, scratch_dir)
+    first = {r.step: r.status for r in pipelines.refresh_dashboard(spark, scratch_dir).collect()}
+    assert set(first.values()) == {"done"}
+    assert {r.status for r in pipelines.refresh_dashboard(spark, scratch_dir).collect()} == {"skipped"}
+    spark.read.parquet(f"{data_dir}/sub_txn.parquet").limit(5).write.mode("append").parquet(f"{scratch_dir}/sub_txn.parquet")
+    assert {r.status for r in pipelines.refresh_dashboard(spark, scratch_dir).collect()} == {"done"}
+
+
+def test_plan_history_follows_its_input(spark, data_dir, scratch_dir):
+    _copy_tables(spark, data_dir, scratch_dir)
+    before = pipelines.subscription_history_scd(spark, scratch_dir).count()
+    spark.read.parquet(f"{data_dir}/sub_txn.parquet").write.mode("append").parquet(f"{scratch_dir}/sub_txn.parquet")
+    assert pipelines.subscription_history_scd(spark, scratch_dir).count() > before
+
+
+def test_store_takes_empty_batches_and_batches_of_bad_dates(spark, raw, scratch_dir):
+    store = LedgerStore(spark, f"{scratch_dir}/store")
+    assert store.add_rows(raw.limit(0), 0) == []
+    store.add_rows(raw.limit(5).withColumn("transaction_date", F.lit("2021-02-30")), 1)
+    store.add_rows(raw, 2)
+    assert store.clean_ledger().count() > 0
+
+
+def test_future_dated_churn_closes_no_day(spark, scratch_dir, raw):
+    """Made-up cancellations, each landing two days after its day, one dated far ahead."""
+    days = [f"2022-03-{day:02}" for day in range(1, 29)]
+    for i, day in enumerate(days):
+        rows = raw.limit(1).withColumns(
+            {
+                "event_seq": F.lit(i).cast("long"),
+                "transaction_type": F.lit("CHURN"),
+                "transaction_date": F.lit("2023-12-01" if i == 3 else day),
+                "loaded_at": F.lit(f"{day} 12:00:00").cast("timestamp") + F.expr("interval 2 days"),
+            }
+        )
+        rows.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/landing")
+    rows = ledger_streams.read_stream(spark, f"{scratch_dir}/landing", RAW_SCHEMA, "part-*.parquet", max_files_per_trigger=4)
+    changes = ledger_streams.change_log_writer(f"{scratch_dir}/changes")
+    query = ledger_streams.daily_churn_counts(rows).writeStream.outputMode("update").foreachBatch(changes)
+    query.option("checkpointLocation", f"{scratch_dir}/state").trigger(availableNow=True).start().awaitTermination()
+    counted = ledger_streams.latest_rows(spark, f"{scratch_dir}/changes", ["customer_country", "event_date", "counted_day"])
+    assert counted.agg(F.sum("churns")).first()[0] == len(days)
