@@ -1,9 +1,10 @@
 """Main text of web pages, without the templates of their sites.
 
-Every element outside a page's article is hashed as a subtree, and Spark counts on how many
-pages of the host each hash occurs.  Subtrees that recur across pages are deleted.  Elements
-whose tag or class names a page part that is never article text (menus, footers, adverts,
-forms, comments) go even on a host with a single page, and also inside the article.
+The elements of a page, those inside its article too, are hashed as subtrees, and Spark counts
+on how many pages of the host each hash occurs.  Subtrees that recur across pages are deleted;
+the article itself never is, nor what only copies of one article share.  Elements whose tag or
+class names a page part that is never article text (menus, footers, adverts, forms, comments)
+go even on a host with a single page, and also inside the article.
 """
 
 from __future__ import annotations
@@ -31,6 +32,13 @@ _PART_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent footer header masthead menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsored subscribe widget".split()
 )
 _MAIN = frozenset(["article", "main"])
+#: Kinds of blocks: outside the article, inside it, and text that no template can hold.
+_OUTSIDE, _INSIDE, _KEPT = range(3)
+#: Elements that are never a template as a whole.
+_WHOLE = _MAIN | {"", "html", "body"}
+#: Headings and parts of lists and tables recur among articles that have nothing else in common,
+#: so inside an article they go only with the element around them.
+_FRAGMENTS = frozenset("h1 h2 h3 h4 h5 h6 li dt dd caption thead tbody tfoot tr td th".split())
 _RAW = frozenset(["script", "style", "textarea", "title"])
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
@@ -48,53 +56,55 @@ _NAME_WORD = re.compile(r"[a-z]+")
 
 
 class _Element:
-    """An open element; one inside the article needs no hash, as it is never a template."""
+    """An element, with the texts that stand between its tags as ``texts[first:last]``."""
 
-    __slots__ = ("tag", "part", "main", "holds_main", "digest", "first_block")
+    __slots__ = ("tag", "names", "parent", "first", "last", "main", "holds_main", "part")
 
-    def __init__(self, tag: str, names: str, parent: _Element | None, first_block: int):
+    def __init__(self, tag: str, names: str, parent: _Element | None, first: int):
         self.tag = tag
-        self.part = bool(parent and parent.part) or tag in _PART_TAGS or bool(names and not _PART_NAMES.isdisjoint(_NAME_WORD.findall(names)))
-        self.main = bool(parent and parent.main) or tag in _MAIN
-        self.holds_main = False
-        self.digest = None if self.main else xxhash.xxh64(f"{tag} {names}\n")
-        self.first_block = first_block
+        self.names = names
+        self.parent = parent
+        self.first = self.last = first
+        self.main = tag in _MAIN or bool(parent and parent.main)
+        self.holds_main = self.part = False
 
+    def is_part(self) -> bool:
+        return self.tag in _PART_TAGS or bool(self.names and not _PART_NAMES.isdisjoint(_NAME_WORD.findall(self.names)))
 
-def parse(html: str) -> tuple[list[str], list[list[int]], list[int]]:
-    """Blocks of text in page order, for each the hashes of the subtrees around it that may be
-    templates, and all such hashes of the page.
+    def judged(self) -> _Element | None:
+        """The smallest element around this one's own text that can be a template."""
+        element = self
+        while element.main and element.tag in _FRAGMENTS:
+            element = element.parent
+        return None if element.holds_main or element.tag in _WHOLE else element
 
-    Menus and the like yield no block, but are hashed, by markup alone as their text varies.
+
+def _digest(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) - (1 << 63)
+
+
+def parse(html: str) -> tuple[list[str], list[int], list[int]]:
+    """Blocks of text in page order; for each the hash of the smallest subtree around it that
+    can be a template, or of the text itself if there is none, and its kind.
+
+    A larger subtree that recurs takes its smaller ones along, so these alone decide.
     """
-    blocks: list[str] = []
-    around: list[list[int]] = []
-    subtrees: set[int] = set()
-    stack = [_Element("", "", None, 0)]
+    elements = [_Element("", "", None, 0)]
+    stack = elements[:]
+    texts: list[tuple[str, _Element]] = []
     run: list[str] = []
 
     def flush() -> None:
         text = " ".join("".join(run).split())
         run.clear()
-        top = stack[-1]
-        if text and not top.part:
-            blocks.append(text)
-            around.append([])
-            if not top.main:
-                for element in stack:
-                    element.digest.update(text)
+        if text:
+            texts.append((text, stack[-1]))
 
     def close() -> None:
-        element, parent = stack.pop(), stack[-1]
-        if element.main or element.holds_main:
-            parent.holds_main = True
-        elif element.tag not in ("html", "body"):
-            digest = element.digest.intdigest() - (1 << 63)
-            if element.part:
-                parent.digest.update(element.tag)
-            subtrees.add(digest)
-            for hashes in around[element.first_block :]:
-                hashes.append(digest)
+        element = stack.pop()
+        element.last = len(texts)
+        if element.tag in _MAIN or element.holds_main:
+            stack[-1].holds_main = True
 
     def close_to(tags: tuple[str, ...], within: tuple[str, ...] = ()) -> None:
         for depth in range(len(stack) - 1, 0, -1):
@@ -128,7 +138,8 @@ def parse(html: str) -> tuple[list[str], list[list[int]], list[int]]:
             if tag in _CLOSES:
                 close_to(_CLOSES[tag], within=("ul", "ol", "dl", "table", "select"))
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower() if attributes else ""
-            stack.append(_Element(tag, names, stack[-1], len(blocks)))
+            stack.append(_Element(tag, names, stack[-1], len(texts)))
+            elements.append(stack[-1])
             if tag in _RAW:
                 end = _RAW_END[tag].search(html, at)
                 at = end.end() if end else len(html)
@@ -137,7 +148,24 @@ def parse(html: str) -> tuple[list[str], list[list[int]], list[int]]:
     flush()
     while len(stack) > 1:
         close()
-    return blocks, around, sorted(subtrees)
+    for element in elements[1:]:
+        element.part = element.parent.part or element.is_part()
+
+    blocks, hashes, kinds = [], [], []
+    known: dict[_Element, int] = {}
+    for text, element in texts:
+        if element.part:
+            continue
+        around = element.judged()
+        if around is None:
+            digest = _digest(text)
+        elif (digest := known.get(around)) is None:
+            inside = [t for t, owner in texts[around.first : around.last] if not owner.part]
+            digest = known[around] = _digest("\n".join([f"{around.tag} {around.names}", *inside]))
+        blocks.append(text)
+        hashes.append(digest)
+        kinds.append(_KEPT if around is None else _INSIDE if element.main else _OUTSIDE)
+    return blocks, hashes, kinds
 
 
 def _lists(values: list[list], kind: pa.DataType) -> pa.Array:
@@ -147,11 +175,34 @@ def _lists(values: list[list], kind: pa.DataType) -> pa.Array:
 
 def _parse_column(column: pa.Array) -> pa.Array:
     found = [parse(html.as_py() or "") for html in column]
-    blocks, around, subtrees = map(list, zip(*found, strict=True)) if found else ([], [], [])
-    texts = _lists(blocks, pa.string())
-    hashes = _lists([h for page in around for h in page], pa.int64())
-    arrays = [texts, pa.ListArray.from_arrays(texts.offsets, hashes), _lists(subtrees, pa.int64())]
-    return pa.StructArray.from_arrays(arrays, ["blocks", "around", "subtrees"])
+    blocks, hashes, kinds = map(list, zip(*found, strict=True)) if found else ([], [], [])
+    arrays = [_lists(blocks, pa.string()), _lists(hashes, pa.int64()), _lists(kinds, pa.int8())]
+    return pa.StructArray.from_arrays(arrays, ["blocks", "hashes", "kinds"])
+
+
+def _templates(rows: DataFrame, min_pages: int) -> DataFrame:
+    """(row, templates): the hashes of the site's templates on each page that has any.
+
+    For subtrees inside articles only those pages count of whose article at least half is their
+    own: copies and edited versions of an article share most of it, which makes it no template.
+    """
+    units = F.array_distinct(F.arrays_zip(F.col("hashes").alias("hash"), F.col("kinds").alias("kind")))
+    n_inside = F.size(F.filter(units, lambda u: u["kind"] != _OUTSIDE))
+    seen = rows.select("host", "row", n_inside.alias("n_inside"), F.inline(units)).select(
+        "row", "n_inside", "hash", "kind", F.xxhash64("host", "hash", "kind").alias("key")
+    ).distinct()
+    often = lambda found: found.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") >= min_pages).select("key")
+    recurring = stored(seen.join(often(seen), "key"), "recurring")
+    copies = (
+        recurring.filter(F.col("kind") != _OUTSIDE)
+        .groupBy("row", "n_inside")
+        .count()
+        .filter("2 * count > n_inside")
+        .select("row", F.lit(_INSIDE).alias("kind"))
+    )
+    found = recurring.filter(F.col("kind") != _KEPT)
+    templates = often(found.join(copies, ["row", "kind"], "left_anti"))
+    return found.join(templates, "key").groupBy("row").agg(F.collect_set("hash").alias("templates"))
 
 
 def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
@@ -160,25 +211,12 @@ def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     page; pages whose URL names no host share one.
     """
 
-    @F.arrow_udf("struct<blocks:array<string>,around:array<array<bigint>>,subtrees:array<bigint>>")
+    @F.arrow_udf("struct<blocks:array<string>,hashes:array<bigint>,kinds:array<tinyint>>")
     def parsed(column: pa.Array) -> pa.Array:
         return _parse_column(column)
 
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     row = F.xxhash64("page_id", "url", "html").alias("row")
     rows = stored(pages.select("page_id", "url", host.alias("host"), row, parsed("html").alias("p")).select("page_id", "url", "host", "row", "p.*"), "pages")
-    seen = rows.select("host", "row", F.explode("subtrees").alias("subtree")).distinct()
-    templates = seen.groupBy("host", "subtree").agg(F.count("*").alias("n")).filter(F.col("n") >= min_pages)
-
-    # Only text outside an article can be a template's; other pages need no lookup.
-    outside = F.exists("around", lambda hashes: F.size(hashes) > 0)
-    doubtful = rows.filter(outside)
-    found = (
-        seen.join(doubtful.select("row").distinct(), "row", "left_semi")
-        .join(templates, ["host", "subtree"])
-        .groupBy("row")
-        .agg(F.collect_set("subtree").alias("templates"))
-    )
-    free = F.zip_with("blocks", "around", lambda text, hashes: F.when(~F.coalesce(F.arrays_overlap(hashes, "templates"), F.lit(False)), text))
-    cleaned = doubtful.join(found, "row", "left").select("page_id", "url", F.array_join(free, "\n\n").alias("text"))
-    return rows.filter(~outside).select("page_id", "url", F.array_join("blocks", "\n\n").alias("text")).union(cleaned)
+    free = F.zip_with("blocks", "hashes", lambda text, hash_: F.when(~F.coalesce(F.array_contains("templates", hash_), F.lit(False)), text))
+    return rows.join(_templates(rows, min_pages), "row", "left").select("page_id", "url", F.array_join(free, "\n\n").alias("text"))

@@ -33,6 +33,18 @@ def test_site_templates_go_and_articles_stay(spark):
     assert (found[9], found[10], found[11]) == ("Read us daily", "", "cut off")
 
 
+def test_recurring_parts_of_articles_go_but_copies_of_an_article_stay(spark):
+    """Made-up pages: six articles with the same notice and link list, and edited copies of one."""
+    box = "<div class=x1><h3>The author</h3><p>Writes daily</div><ul class=x2><li>One<li>Two</ul>"
+    own = lambda i: f"<h1>Title {i}</h1><h2>Summary</h2><p>First {i}<p>Second {i}<p>Third {i}<ol><li>2 eggs<li>{i} cups</ol>"
+    rows = [(i, f"http://h.example/{i}", f"<body><main><article>{own(i)}{box}</article></main>") for i in range(6)]
+    edited = lambda i: own(9).replace("Second 9", f"Second, edited {i}")
+    rows += [(10 + i, f"http://h.example/{10 + i}", f"<body><main>{edited(i)}{box}</main>") for i in range(6)]
+    found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[2].split("\n\n") == ["Title 2", "Summary", "First 2", "Second 2", "Third 2", "2 eggs", "2 cups"]
+    assert found[12].split("\n\n") == ["Title 9", "Summary", "First 9", "Second, edited 2", "Third 9", "2 eggs", "9 cups"]
+
+
 def test_urls_match_entries_in_force_when_fetched(spark):
     entries = [("l", "bad.example", True, "2024-01-10"), ("l", "bad.example", False, "2024-03-01"), ("l", "ok.example/x", True, "2024-02-01"), ("l", None, True, "2024-02-01")]
     entries = spark.createDataFrame(entries, "list_name string, pattern string, listed boolean, day string")
