@@ -27,9 +27,10 @@ MIN_PAGES = 3
 _PART_TAGS = frozenset(
     "nav header footer aside form script style noscript template iframe button select textarea svg head title dialog menu object".split()
 )
-#: Words in a class, id or role that name such a part.
+#: Classes, ids and roles that name such a part.  Only whole names count: "no-sidebar" is none.
 _PART_NAMES = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent footer header masthead menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsored subscribe widget".split()
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent footer header masthead menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsored subscribe widget"
+    " comment-list comments-area cookie-banner cookie-notice main-navigation related-posts share-buttons site-footer site-header site-navigation social-links".split()
 )
 _MAIN = frozenset(["article", "main"])
 #: Kinds of blocks: outside the article, inside it, and text that no template can hold.
@@ -52,13 +53,12 @@ _RAW_END = {tag: re.compile(rf"</{tag}\b[^>]*>?", re.I) for tag in _RAW}
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)(?:>|\Z)", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_NAME_WORD = re.compile(r"[a-z]+")
 
 
 class _Element:
     """An element, with the texts that stand between its tags as ``texts[first:last]``."""
 
-    __slots__ = ("tag", "names", "parent", "first", "last", "main", "holds_main", "part")
+    __slots__ = ("tag", "names", "parent", "first", "last", "main", "whole", "holds_main", "part")
 
     def __init__(self, tag: str, names: str, parent: _Element | None, first: int):
         self.tag = tag
@@ -66,17 +66,29 @@ class _Element:
         self.parent = parent
         self.first = self.last = first
         self.main = tag in _MAIN or bool(parent and parent.main)
+        # An article inside another one is a comment on it.
+        self.whole = tag in _WHOLE and not (tag == "article" and self.inside("article"))
         self.holds_main = self.part = False
 
+    def inside(self, tag: str) -> bool:
+        element = self.parent
+        while element and element.tag != tag:
+            element = element.parent
+        return element is not None
+
     def is_part(self) -> bool:
-        return self.tag in _PART_TAGS or bool(self.names and not _PART_NAMES.isdisjoint(_NAME_WORD.findall(self.names)))
+        """Whether tag or names tell a page part; what holds the article is none, whatever its
+        names, nor is a form around the whole page."""
+        if self.tag in _PART_TAGS:
+            return self.tag != "form" or not self.holds_main
+        return not self.whole and not self.holds_main and not _PART_NAMES.isdisjoint(self.names.split())
 
     def judged(self) -> _Element | None:
         """The smallest element around this one's own text that can be a template."""
         element = self
         while element.main and element.tag in _FRAGMENTS:
             element = element.parent
-        return None if element.holds_main or element.tag in _WHOLE else element
+        return None if element.holds_main or element.whole else element
 
 
 def _digest(text: str) -> int:
@@ -103,7 +115,7 @@ def parse(html: str) -> tuple[list[str], list[int], list[int]]:
     def close() -> None:
         element = stack.pop()
         element.last = len(texts)
-        if element.tag in _MAIN or element.holds_main:
+        if element.holds_main or element.whole and element.tag in _MAIN:
             stack[-1].holds_main = True
 
     def close_to(tags: tuple[str, ...], within: tuple[str, ...] = ()) -> None:

@@ -45,6 +45,18 @@ def test_recurring_parts_of_articles_go_but_copies_of_an_article_stay(spark):
     assert found[12].split("\n\n") == ["Title 9", "Summary", "First 9", "Second, edited 2", "Third 9", "2 eggs", "9 cups"]
 
 
+def test_names_of_page_wrappers_lose_no_article():
+    """Made-up pages whose wrappers carry names of page parts."""
+    article = "<article class='post comment-open related'><p>Text<div class=related>x</div><div class=comments><article>y</article></div></article>"
+    for page in (
+        f"<body class='no-sidebar widget'>{article}",
+        f"<div class='content has-header'>{article}</div>",
+        f"<form id=page><div class='widget'><main role=banner>{article}</main></div></form>",
+    ):
+        assert page_text.parse(page)[0] == ["Text"]
+    assert page_text.parse("<div class='content has-header'>Text</div><div class='box sidebar'>x</div>")[0] == ["Text"]
+
+
 def test_urls_match_entries_in_force_when_fetched(spark):
     entries = [("l", "bad.example", True, "2024-01-10"), ("l", "bad.example", False, "2024-03-01"), ("l", "ok.example/x", True, "2024-02-01"), ("l", None, True, "2024-02-01")]
     entries = spark.createDataFrame(entries, "list_name string, pattern string, listed boolean, day string")
