@@ -114,7 +114,8 @@ def find_benchmark_words(
     documents: DataFrame, benchmark: DataFrame, length: int = WINDOW_WORDS, block_windows: int = 200_000
 ) -> DataFrame:
     """Each document (struct ``document``, all its columns) with ``found``: its number of words,
-    the positions of words inside benchmark windows and the ids of the items they come from.
+    the positions of words inside benchmark windows and the ids of the items they come from,
+    both in ascending order.
 
     At most ``block_windows`` windows, some 100 bytes each, are broadcast at once; a larger
     benchmark takes as many passes over the documents as it has blocks.
@@ -132,8 +133,8 @@ def find_benchmark_words(
         ensure_checkpoint_dir(spark)
         merged = [
             F.col("found.n_words").alias("n_words"),
-            F.array_union("found.hits", "now.hits").alias("hits"),
-            F.array_union("found.items", "now.items").alias("items"),
+            F.array_sort(F.array_union("found.hits", "now.hits")).alias("hits"),
+            F.array_sort(F.array_union("found.items", "now.items")).alias("items"),
         ]
         out = out.checkpoint().withColumn("now", now).select("document", F.struct(*merged).alias("found"))
     return out
@@ -144,7 +145,9 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     return find_benchmark_words(documents, benchmark).filter(F.size("found.hits") == 0).select("document.*")
 
 
-def cut_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+def cut_passages(
+    documents: DataFrame, benchmark: DataFrame, length: int = WINDOW_WORDS, block_windows: int = 200_000
+) -> DataFrame:
     """All documents, their benchmark words and what stands between these cut from ``text``."""
 
     @F.arrow_udf("string")
@@ -162,5 +165,5 @@ def cut_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             out.append(text)
         return pa.array(out, pa.string())
 
-    found = find_benchmark_words(documents, benchmark).withColumn("clean", cut("document.text", "found.hits"))
+    found = find_benchmark_words(documents, benchmark, length, block_windows).withColumn("clean", cut("document.text", "found.hits"))
     return found.select(*[F.col("clean").alias(c) if c == "text" else F.col("document")[c].alias(c) for c in documents.columns])

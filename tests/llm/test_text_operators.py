@@ -97,8 +97,9 @@ def test_benchmark_words_are_found_in_one_or_more_blocks(spark, documents):
         hits = {r.document.doc_id: (sorted(r.found.hits), r.found["items"]) for r in found if r.found.hits}
         assert hits == {100: (list(range(1, 15)), ["7"])}
     assert contamination.drop_contaminated(texts, benchmark).count() == texts.count() - 1
-    cut = {r.doc_id: r.text for r in contamination.cut_passages(texts, benchmark).collect()}
-    assert cut[100] == "Start, ! end" and cut[102] is None
+    for block in (200_000, 2):
+        cut = {r.doc_id: r.text for r in contamination.cut_passages(texts, benchmark, block_windows=block).collect()}
+        assert cut[100] == "Start, ! end" and cut[102] is None
 
 
 def test_mix_meets_targets_and_repeats_at_most_twice(documents):
