@@ -1,7 +1,8 @@
-"""Line deduplication across documents, tolerating one changed word.
+"""Line deduplication across documents, tolerating one changed word in ten or more.
 
-Of lines that are equal, or of at least :data:`MIN_WORDS` words and at most one word apart
-(changed, added or left out), the earliest stays.  Near-equal lines are found by their
+A line is dropped if an earlier line that stays is equal to it, or if both have at least
+:data:`MIN_WORDS` words and are at most one word apart (changed, added or left out).  In
+shorter lines one word, such as a number, can be all that a line tells.  Near-equal lines are found by their
 deletion neighbourhood: each line emits a hashed key for every way to leave out one word,
 and equal keys are joined.  Words are what single blanks separate.
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from churnwise.llm.storage import stored
 
-MIN_WORDS = 5
+MIN_WORDS = 10
 _MASK = (1 << 62) - 1
 
 
@@ -91,8 +92,28 @@ def one_word_apart(left: Column, right: Column) -> Column:
     return (gap <= 1) & (rest(longer, F.lit(1)) == rest(shorter, F.lit(1) - gap))
 
 
+def _later_than_kept(members: DataFrame) -> DataFrame:
+    """Places of the lines to drop, given groups (group, place) of lines that are all near each
+    other: those that share a group with an earlier line that stays.
+
+    In each round the lines that come first in all their groups stay, and the rest of these
+    groups goes; what is left is judged again without them.
+    """
+    dropped = members.select("place").limit(0)
+    while not members.isEmpty():
+        first = members.groupBy("group").agg(F.min("place").alias("first"))
+        leads = F.col("place") == F.col("first")
+        judged = stored(members.join(first, "group").withColumn("leads", leads), "judged-lines")
+        kept = judged.groupBy("place").agg(F.bool_and("leads").alias("stays")).filter("stays").select(F.col("place").alias("first"))
+        gone = stored(judged.filter("not leads").join(kept, "first", "left_semi").select("place").distinct(), "dropped-lines")
+        dropped = dropped.union(gone)
+        settled = kept.select(F.col("first").alias("place")).union(gone)
+        members = stored(members.join(settled, "place", "left_anti"), "open-lines")
+    return dropped
+
+
 def _near_lines(documents: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Keys (a) of the distinct lines that have an earlier line one word apart."""
+    """Keys (a) of the distinct lines that have an earlier line one word apart that stays."""
     ends = distinct.select("doc_id", "text_hash", "line_no", F.inline("ends"))
     shared = ends.groupBy("end").count().filter("count > 1").select("end")
     wanted = ends.join(shared, "end", "left_semi").groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("line_no", "side")).alias("wanted"))
@@ -110,21 +131,25 @@ def _near_lines(documents: DataFrame, distinct: DataFrame) -> DataFrame:
     )
     changed, shorter = _variants(lines)
     first = changed.groupBy("variant").agg(F.min("place").alias("early"), F.count("*").alias("n")).filter("n > 1")
-    pairs = changed.join(first, "variant").filter("early < place").select("place", "early")
+    pairs = changed.join(first, "variant").filter("early < place").select("place", "early", "variant")
     full, part = shorter.filter("full").alias("f"), shorter.filter("not full").alias("p")
     added = full.join(part, "variant").select(
         F.greatest("f.place", "p.place").alias("place"), F.least("f.place", "p.place").alias("early")
-    )
+    ).distinct()
+    # Lines that differ in the same word are one group; a word left out makes a group of two.
+    added = added.withColumn("variant", F.xxhash64("place", "early"))
     words = lines.dropDuplicates(["a"]).select("a", "place", F.split("line", " ").alias("words"))
-    return (
+    near = stored(
         pairs.union(added)
         .distinct()
-        .join(words.select("a", "place", F.col("words").alias("own")), "place")
+        .join(words.select("place", F.col("words").alias("own")), "place")
         .join(words.select(F.col("place").alias("early"), F.col("words").alias("others")), "early")
         .filter(one_word_apart(F.col("own"), F.col("others")))
-        .select("a")
-        .distinct()
+        .select("place", "early", F.struct("early", "variant").alias("group")),
+        "near-lines",
     )
+    members = near.select("group", "place").union(near.select("group", "early").distinct())
+    return words.join(_later_than_kept(members), "place", "left_semi").select("a")
 
 
 def dropped_lines(documents: DataFrame) -> DataFrame:

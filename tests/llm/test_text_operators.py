@@ -66,7 +66,7 @@ def test_line_dedup_equals_comparing_all_lines(spark):
     rng = random.Random(2)
     lines = []
     for _ in range(150):
-        line = [rng.choice("abc") for _ in range(rng.choice([1, 3, 5, 6, 8, 9, 10, 17, 18]))]
+        line = [rng.choice("abc") for _ in range(rng.choice([1, 3, 5, 9, 10, 11, 12, 17, 18]))]
         if lines and rng.random() < 0.6:
             line = list(rng.choice(lines))
             at = rng.randrange(len(line))
@@ -80,12 +80,20 @@ def test_line_dedup_equals_comparing_all_lines(spark):
             short = lambda other, line=line: min(len(line), len(other)) < line_dedup.MIN_WORDS
             if not any(line == other or not short(other) and _near(line, other) for other in seen):
                 kept.append(" ".join(line))
-            seen.append(line)
+                seen.append(line)
         expected[i] = "\n".join(kept)
     found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, SCHEMA).repartition(5))
     assert {r.document.doc_id: r.text for r in found.collect()} == expected
 
 
+def test_lines_stay_unless_a_line_that_stays_is_near(spark):
+    words = "a b c d e f g h i j".split()
+    chain = [" ".join(words), " ".join([*words[:9], "x"]), " ".join([*words[:8], "y", "x"])]
+    lines = ["The meeting begins at 9", "The meeting begins at 10", *chain]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame([(i, line, None, None) for i, line in enumerate(lines)], SCHEMA))
+    assert {r.document.doc_id for r in found.collect() if r.n_dropped} == {3}
+
+
 def test_benchmark_words_are_found_in_one_or_more_blocks(spark, documents):
     rng = random.Random(3)
     passage = _text(rng, 14)
