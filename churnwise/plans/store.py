@@ -5,6 +5,7 @@ batches, for incremental and streaming jobs.
 Layout, all Parquet under one root folder:
 
 - ``raw/batch=<id>/bucket=<b>``       ledger rows as they arrived, per batch
+- ``quarantine/batch=<id>``           the batch's rows with unparseable dates
 - ``fixes/batch=<id>``                correction rows as they arrived
 - ``clean/version=<v>/bucket=<b>``    clean ledger of the buckets rebuilt in ``v``
 - ``summary/...``, ``revenue/...``, ``history/...`` likewise
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from churnwise.operators.cleaning import build_clean_ledger
+from churnwise.operators.cleaning import build_clean_ledger, quarantine_invalid_rows
 from churnwise.operators.customers import customer_summary
 from churnwise.operators.fixes import corrected_ledger
 from churnwise.operators.history import subscription_periods
@@ -117,6 +118,10 @@ class LedgerStore:
     def clean_ledger(self) -> DataFrame:
         return self.current("clean")
 
+    def quarantine(self) -> DataFrame:
+        """Rows of all batches that the clean ledger leaves out for their unparseable dates."""
+        return self.spark.read.parquet(self._path("quarantine")).drop("batch")
+
     def customer_summary(self) -> DataFrame:
         return self.current("summary")
 
@@ -142,11 +147,14 @@ class LedgerStore:
         return sorted(r[0] for r in df.select(customer_bucket(self.n_buckets)).distinct().collect())
 
     def add_rows(self, rows: DataFrame, batch_id: int) -> list[int]:
-        """Store a batch of raw ledger rows and rebuild the buckets it touches."""
+        """Store a batch of raw ledger rows, quarantine those with unparseable dates and rebuild
+        the buckets it touches."""
         rows = rows.select(*RAW_SCHEMA.fieldNames()).withColumn("bucket", customer_bucket(self.n_buckets))
         rows.write.mode("overwrite").partitionBy("bucket").parquet(self._path("raw", f"batch={batch_id}"))
         layout = T.StructType([*RAW_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])
         stored = self.spark.read.schema(layout).parquet(self._path("raw", f"batch={batch_id}"))
+        bad = quarantine_invalid_rows(stored).where(F.col("rule") == "bad_date")
+        bad.write.mode("overwrite").parquet(self._path("quarantine", f"batch={batch_id}"))
         buckets = sorted(r[0] for r in stored.select("bucket").distinct().collect())
         self.rebuild(buckets)
         return buckets

@@ -117,6 +117,8 @@ def test_stream_restart_loses_and_repeats_nothing(spark, raw, batch_clean, scrat
     run()
     run()
     assert same(store.clean_ledger(), batch_clean)
+    bad = cleaning.quarantine_invalid_rows(raw).where("rule = 'bad_date'")
+    assert bad.count() > 0 and same(store.quarantine(), bad)
 
 
 def test_ingest_takes_each_file_once(spark, raw, scratch_dir):
