@@ -217,6 +217,8 @@ def fit_forest(
         documents.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")  # at most max_rows pairs of numbers
         .select("doc_id", "quality", statistics("text").alias("s"))
+        .groupBy("doc_id", "quality")
+        .agg(F.min("s").alias("s"))  # an id can stand on any number of rows
         .select("doc_id", "quality", "s.*")
         .toPandas()
         .sort_values(["doc_id", "quality", *COUNTS])

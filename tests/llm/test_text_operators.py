@@ -139,6 +139,14 @@ def test_quality_counts_equal_plain_rules():
         assert counts.tolist()[:5] == [len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)]
 
 
+def test_quality_sample_takes_a_repeated_id_once(spark):
+    rng = random.Random(5)
+    rows = [(i, _text(rng, 150 + 5 * i), "a", None) for i in range(40)]
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(40)], "doc_id long, quality int")
+    once, often = (quality.fit_forest(spark.createDataFrame(r, SCHEMA), labels) for r in (rows, rows + rows[1:2] * 200))
+    assert all(np.array_equal(x, y) for x, y in zip(once, often, strict=True))
+
+
 def test_quality_forest_separates_held_out_rows(spark, data_root):
     folder = f"{data_root}/sf0.1"
     documents, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
