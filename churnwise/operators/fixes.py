@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.operators.cleaning import build_clean_ledger
+from churnwise.operators.history import rows_of_customers
 from churnwise.sources.ledger import LEDGER_VALUE_FIELDS, RAW_SCHEMA
 
 VALUE_COLUMNS = [f.name for f in LEDGER_VALUE_FIELDS]
@@ -43,6 +44,19 @@ def corrected_ledger(raw: DataFrame, fixes: DataFrame) -> DataFrame:
     return untouched.unionByName(upserts).select(*RAW_SCHEMA.fieldNames())
 
 
+def touched_customers(raw: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Customers (``cust_id``, NULL included) who have an event that ``fixes`` correct, in the
+    ledger or in any of the corrections."""
+    before = raw.join(fixes.select("event_seq"), "event_seq", "left_semi").select("cust_id")
+    return before.unionByName(fixes.where("op <> 'DELETE'").select("cust_id")).distinct()
+
+
+def corrected_rows_of(raw: DataFrame, fixes: DataFrame, customers: DataFrame) -> DataFrame:
+    """The rows that ``customers`` have in the corrected ledger."""
+    # Corrections can move an event to another customer, hence the second choice of rows.
+    return rows_of_customers(corrected_ledger(rows_of_customers(raw, customers), fixes), customers)
+
+
 def apply_ledger_fixes(raw: DataFrame, fixes: DataFrame) -> DataFrame:
     """The clean ledger rebuilt from the corrected raw ledger."""
     return build_clean_ledger(corrected_ledger(raw, fixes))

@@ -38,12 +38,24 @@ def with_day_keys(df: DataFrame) -> DataFrame:
         {
             "_cust_k": F.coalesce(F.col("cust_id"), F.lit(0).cast("bigint")),
             "_cust_null": F.col("cust_id").isNull(),
-            "_day_k": F.coalesce(F.col("transaction_date"), F.lit("1970-01-01").cast("date")),
+            "_day_k": F.coalesce(F.col("transaction_date"), F.lit("1970-01-01").cast(df.schema["transaction_date"].dataType)),
             "_day_null": F.col("transaction_date").isNull(),
         }
     )
 
 
+def rows_of_customers(ledger: DataFrame, customers: DataFrame) -> DataFrame:
+    """Rows of ``ledger`` whose ``cust_id`` is in ``customers``; NULL counts as a customer.
+
+    The customers are first matched with the ledger's customer-days, and the rows then with the
+    days found, so the rows of a huge account are spread by day.
+    """
+    keyed = with_day_keys(ledger)
+    ids = customers.select(F.coalesce("cust_id", F.lit(0).cast("bigint")).alias("_cust_k"), F.col("cust_id").isNull().alias("_cust_null"))
+    days = keyed.select(*DAY_KEYS).distinct().join(ids, CUSTOMER_KEYS, "left_semi")
+    return keyed.join(days, DAY_KEYS, "left_semi").select(*ledger.columns)
+
+
 def days_in_order() -> Window:
     """Window over a customer-day table, days in history order."""
     return Window.partitionBy(*CUSTOMER_KEYS).orderBy(F.col("_day_null"), F.col("_day_k"))

@@ -10,25 +10,25 @@ from churnwise.functions.expressions import mean_round, pct
 from churnwise.functions.reference_sql import sql_mean, sql_pct
 
 
-def survival_curve_by_country(summary: DataFrame) -> DataFrame:
-    """Kaplan-Meier survival per country, one row per tenure day with at
+def survival_curve(summary: DataFrame, group: str) -> DataFrame:
+    """Kaplan-Meier survival per value of the column ``group``, one row per tenure day with at
     least one churn.  Active customers are censored at their tenure.
 
-    Customers are first counted per (country, tenure day); the at-risk
+    Customers are first counted per (group, tenure day); the at-risk
     count is a reverse running sum and the survival a running product over
-    that small table, bounded per country by the number of distinct
+    that small table, bounded per group by the number of distinct
     tenures.
     """
     counted = (
         summary.where(F.col("tenure_days").isNotNull() & (F.col("tenure_days") >= 0))
-        .groupBy("customer_country", F.col("tenure_days").alias("tenure_day"))
+        .groupBy(group, F.col("tenure_days").alias("tenure_day"))
         .agg(
             F.count(F.lit(1)).alias("_n"),
             F.sum("is_churned").cast("bigint").alias("churned"),
         )
     )
     from_here_on = (
-        Window.partitionBy("customer_country")
+        Window.partitionBy(group)
         .orderBy(F.col("tenure_day").desc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -36,18 +36,23 @@ def survival_curve_by_country(summary: DataFrame) -> DataFrame:
         F.col("churned") > 0
     )
     so_far = (
-        Window.partitionBy("customer_country")
+        Window.partitionBy(group)
         .orderBy("tenure_day")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     factor = F.lit(1.0) - F.col("churned").cast("double") / F.col("at_risk").cast("double")
     return events.select(
-        "customer_country",
+        group,
         F.col("tenure_day").cast("int").alias("tenure_day"),
         "at_risk",
         "churned",
         F.product(factor).over(so_far).alias("survival"),
-    ).orderBy(F.col("customer_country").asc_nulls_last(), "tenure_day")
+    ).orderBy(F.col(group).asc_nulls_last(), "tenure_day")
+
+
+def survival_curve_by_country(summary: DataFrame) -> DataFrame:
+    """Kaplan-Meier survival per market."""
+    return survival_curve(summary, "customer_country")
 
 
 def churn_by_demographics(summary: DataFrame) -> DataFrame:

@@ -18,14 +18,18 @@ from churnwise.functions.expressions import AS_OF_DEFAULT
 from churnwise.operators import (
     approx,
     audits,
+    campaigns,
+    channels,
     cleaning,
     customers,
     dashboard,
+    hazards,
     lifecycle,
     models,
     monthly,
     quality,
     reports,
+    restatement,
     revenue,
     segments,
 )
@@ -382,3 +386,34 @@ def mrr_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.customer_segments(summary(spark, data_dir))
+
+
+# --------------------------------------------------------------------------- #
+# Campaigns, restated revenue, channel names and churn risk
+# --------------------------------------------------------------------------- #
+
+
+def campaign_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers due an upgrade prompt or a re-engagement campaign."""
+    return campaigns.campaign_calendar(clean_ledger(spark, data_dir))
+
+
+def mrr_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of the reported revenue movement by the correction batches."""
+    return restatement.mrr_restatement(read_ledger(spark, data_dir), read_fixes(spark, data_dir))
+
+
+def channel_name_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One name for every spelling of an acquisition channel."""
+    return channels.channel_name_map(clean_ledger(spark, data_dir))
+
+
+def churn_hazard_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How market, channel, first tier, sign-up year and upgrading change the risk of churn."""
+    clean = clean_ledger(spark, data_dir)
+    return hazards.churn_hazard_ratios(customers.customer_summary(clean), clean)
+
+
+def survival_curve_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kaplan-Meier survival per acquisition channel."""
+    return segments.survival_curve(summary(spark, data_dir), "referral_type")

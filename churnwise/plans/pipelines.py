@@ -16,12 +16,12 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.functions.expressions import month_of
 from churnwise.operators import audits, cleaning, customers, dashboard, fixes, quality, reports, revenue
-from churnwise.plans.store import LedgerStore
+from churnwise.plans import upkeep
 from churnwise.sources.ledger import (
     CATALOG_TABLE,
     LEDGER_TABLE,
@@ -83,32 +83,39 @@ def build_clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_clean_ledger_partitioned(
-    spark: SparkSession, data_dir: str, months: Sequence[_dt.date | str] | None = None
+    spark: SparkSession, data_dir: str, months: Sequence[_dt.date | str | None] | None = None
 ) -> DataFrame:
-    """Store the clean ledger partitioned by event month, replacing only the
-    months rebuilt with dynamic partition overwrite, or the whole table when
-    ``months`` is None, and register it as ``analytics.clean_ledger_by_month``."""
+    """Store the clean ledger partitioned by event month as ``analytics.clean_ledger_by_month``.
+
+    ``months`` are the first days of the months to rebuild, None standing for undated rows; all
+    others stay as they are, and a rebuilt month without rows disappears.  Without ``months`` the
+    whole table is replaced.  A month with many rows is dealt to several tasks and files.
+    """
     ensure_namespace(spark)
-    path = f"{job_folder(spark, 'clean_ledger_by_month', data_dir)}/table"
-    clean = cleaning.build_clean_ledger(read_ledger(spark, data_dir)).withColumn(
-        "event_month", month_of("transaction_date")
-    )
-    mode = "static" if months is None else "dynamic"
+    path, table = f"{job_folder(spark, 'clean_ledger_by_month', data_dir)}/table", f"{NAMESPACE}.clean_ledger_by_month"
+    clean = cleaning.build_clean_ledger(read_ledger(spark, data_dir)).withColumn("event_month", month_of("transaction_date"))
     if months is not None:
-        wanted = [F.lit(m).cast("date") for m in months]
-        clean = clean.where(F.col("event_month").isin(*wanted))
-    (
-        clean.write.mode("overwrite")
-        .option("partitionOverwriteMode", mode)
-        .partitionBy("event_month")
-        .parquet(path)
-    )
-    spark.sql(f"DROP TABLE IF EXISTS {NAMESPACE}.clean_ledger_by_month")
-    spark.catalog.createTable(f"{NAMESPACE}.clean_ledger_by_month", path=path, source="parquet")
-    spark.sql(f"MSCK REPAIR TABLE {NAMESPACE}.clean_ledger_by_month")
+        wanted = [F.col("event_month").eqNullSafe(F.lit(m).cast("date")) for m in months]
+        clean = clean.where(reduce(Column.__or__, wanted, F.lit(False)))
+    writer = clean.hint("rebalance", "event_month").write.mode("overwrite").partitionBy("event_month")
+    writer.option("partitionOverwriteMode", "static" if months is None else "dynamic").parquet(path)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=path, source="parquet")
+    spark.sql(f"MSCK REPAIR TABLE {table}")
+    if months:
+        clear_empty_months(clean, table, months)
     return spark.read.parquet(path)
 
 
+def clear_empty_months(rows: DataFrame, table: str, months: Sequence[_dt.date | str | None]) -> None:
+    """Empty the partitions of those ``months`` that have no ``rows``; a dynamic overwrite leaves them."""
+    found = {row.event_month for row in rows.select("event_month").distinct().collect()}  # len(months) at most
+    none = rows.drop("event_month").where("false")
+    for month in {m if m is None else _dt.date.fromisoformat(str(m)) for m in months} - found:
+        value = "NULL" if month is None else f"DATE'{month}'"
+        rows.sparkSession.sql(f"INSERT OVERWRITE {table} PARTITION (event_month = {value}) SELECT * FROM {{none}}", none=none)
+
+
 # --------------------------------------------------------------------------- #
 # Publishing
 # --------------------------------------------------------------------------- #
@@ -280,27 +287,21 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(found, f"{job_folder(spark, 'quarantine', data_dir)}/rows")
 
 
-def ledger_store(spark: SparkSession, data_dir: str, job: str) -> LedgerStore:
-    """A store holding the ledger of ``data_dir`` as its first batch; the
-    base load is skipped when this state of the ledger's files is stored already."""
-    store = LedgerStore(spark, f"{job_folder(spark, job, data_dir)}/{input_version(spark, data_dir, [LEDGER_TABLE])}")
-    if not store.has_batch(0):
-        store.add_rows(read_ledger(spark, data_dir), 0)
-    return store
+def ledger_folder(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Folder of a job for the present state of the ledger's files."""
+    return f"{job_folder(spark, job, data_dir)}/{input_version(spark, data_dir, [LEDGER_TABLE])}"
 
 
 def upsert_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the correction batch to a stored summary, rewriting only the
-    customers (buckets) it touches; re-running the batch changes nothing."""
-    store = ledger_store(spark, data_dir, "summary_upserts")
-    store.add_fixes(read_fixes(spark, data_dir), 1)
-    return store.customer_summary()
+    """Apply the corrections to a stored summary, writing only the customers they touch;
+    re-running changes nothing, and other corrections replace the earlier ones."""
+    folder = ledger_folder(spark, data_dir, "summary_upserts")
+    return upkeep.correct_summary(folder, read_ledger(spark, data_dir), read_fixes(spark, data_dir))
 
 
 def subscription_history_scd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan history periods kept in a store that rewrites only the customers
-    whose ledger changed."""
-    return ledger_store(spark, data_dir, "plan_history").subscription_history()
+    """Stored plan history; a run rewrites only the customers whose ledger changed."""
+    return upkeep.update_history(job_folder(spark, "plan_history", data_dir), build_clean_ledger(spark, data_dir))
 
 
 __all__ = [

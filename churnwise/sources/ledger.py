@@ -8,7 +8,10 @@ with silently NULL columns.  Schema inference is never used.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LEDGER_TABLE = "sub_txn"
@@ -100,14 +103,50 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
         )
 
 
+def file_examples(spark: SparkSession, files: Sequence[str]) -> list[str]:
+    """One of the Parquet ``files`` for each different set of columns among them.
+
+    Tasks read the footers, so the time stays short for any number of files.  A file in a store
+    that only Spark can open stands for itself.
+    """
+
+    def shapes(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+        from pyarrow.fs import FileSystem
+
+        for batch in batches:
+            found = []
+            for path in batch.column("path").to_pylist():
+                try:
+                    store, name = FileSystem.from_uri(path)
+                    with store.open_input_file(name) as file:
+                        found.append(str(pq.read_schema(file).remove_metadata()))
+                except (pa.ArrowException, OSError):
+                    found.append(path)
+            yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(found, pa.string())], ["path", "shape"])
+
+    tasks = min(len(files), spark.sparkContext.defaultParallelism)
+    paths = spark.createDataFrame([(f,) for f in files], "path string").repartition(tasks)
+    found = paths.mapInArrow(shapes, "path string, shape string").groupBy("shape").agg(F.min("path").alias("path"))
+    return [row.path for row in found.collect()]
+
+
+def check_files(spark: SparkSession, files: Sequence[str], declared: T.StructType, what: str) -> None:
+    """Raise :class:`SchemaMismatchError` unless every file has exactly the declared columns."""
+    for path in file_examples(spark, files) if len(files) > 1 else files:
+        check_schema(spark.read.parquet(path).schema, declared, f"{what} file {path}")
+
+
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, what: str) -> DataFrame:
-    """Read Parquet with a declared schema after checking the files' own schema.
+    """Read Parquet with a declared schema after checking the schema of every file.
 
     The check reads only file footers; the scan itself uses the declared
     schema, so column pruning and filter pushdown work as usual.
     """
-    check_schema(spark.read.parquet(path).schema, schema, what)
-    return spark.read.schema(schema).parquet(path)
+    table = spark.read.schema(schema).parquet(path)
+    check_files(spark, table.inputFiles(), schema, what)
+    return table
 
 
 def load_transactions(spark: SparkSession, path: str) -> DataFrame:

@@ -1,17 +1,20 @@
-"""Stored pipelines, the incremental store and streaming jobs give the same
+"""Stored pipelines, tables kept up to date and streaming jobs give the same
 rows as the batch operators, survive restarts and are idempotent."""
 
 from __future__ import annotations
 
+import datetime
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from churnwise.operators import cleaning, customers, fixes, revenue
-from churnwise.plans import pipelines
-from churnwise.plans.store import LedgerStore
-from churnwise.sources.ledger import RAW_SCHEMA, read_fixes, read_ledger
+from churnwise.operators.history import subscription_periods
+from churnwise.operators.restatement import mrr_restatement
+from churnwise.plans import pipelines, upkeep
+from churnwise.sources.ledger import FIXES_SCHEMA, RAW_SCHEMA, SchemaMismatchError, load_transactions, read_fixes, read_ledger
 from churnwise.streaming import ledger_streams
 
 
@@ -59,56 +62,119 @@ def test_stored_clean_ledger_is_replaced_on_rerun(spark, data_dir, batch_clean):
     assert same(again, batch_clean)
 
 
-def test_partitioned_ledger_rebuilds_only_chosen_months(spark, data_dir, batch_clean):
-    whole = pipelines.write_clean_ledger_partitioned(spark, data_dir)
-    assert same(whole.drop("event_month"), batch_clean)
-    partial = pipelines.write_clean_ledger_partitioned(spark, data_dir, months=["2021-03-01"])
-    assert same(partial.drop("event_month"), batch_clean)
+def test_partitioned_ledger_rebuilds_only_chosen_months(spark, data_dir, scratch_dir):
+    raw = read_ledger(spark, data_dir)
+    raw.write.parquet(f"{scratch_dir}/sub_txn.parquet")
+    whole = pipelines.write_clean_ledger_partitioned(spark, scratch_dir)
+    assert same(whole.drop("event_month"), cleaning.build_clean_ledger(raw))
+    # March 2021 and the undated rows leave the ledger, and so does all of April but for one row.
+    gone = F.coalesce(F.col("transaction_date").startswith("2021-03"), F.lit(True))
+    april = F.coalesce(F.col("transaction_date").startswith("2021-04"), F.lit(False))
+    kept = raw.where(~gone & ~april).unionByName(raw.where(april).limit(1)).checkpoint()
+    kept.write.mode("overwrite").parquet(f"{scratch_dir}/sub_txn.parquet")
+    partial = pipelines.write_clean_ledger_partitioned(spark, scratch_dir, months=["2021-03-01", None])
+    months = {r.event_month: r.n for r in partial.groupBy("event_month").agg(F.count("*").alias("n")).collect()}
+    assert None not in months and datetime.date(2021, 3, 1) not in months
+    assert months[datetime.date(2021, 4, 1)] > 1
 
 
-def test_store_in_arrival_slices_equals_batch(spark, raw, batch_clean, scratch_dir):
-    store = LedgerStore(spark, f"{scratch_dir}/store", n_buckets=8)
-    for i, chunk in enumerate(_chunks(raw, 3)):
-        store.add_rows(chunk, i)
-    assert same(store.clean_ledger(), batch_clean)
-    assert same(store.customer_summary(), customers.customer_summary(batch_clean))
-    assert same(store.net_revenue_by_country(), revenue.net_revenue_by_country(batch_clean))
-    store.add_rows(_chunks(raw, 3)[1], 1)
-    assert same(store.clean_ledger(), batch_clean)
+def _current(spark, folder, table="clean_ledger"):
+    return upkeep.current(spark, folder, table)
 
 
-def test_correction_batches_are_idempotent(spark, data_dir, raw, scratch_dir):
-    fixes_df = read_fixes(spark, data_dir)
-    expected = fixes.apply_ledger_fixes(raw, fixes_df)
-    store = LedgerStore(spark, f"{scratch_dir}/store", n_buckets=8)
-    store.add_rows(raw, 0)
-    store.add_fixes(fixes_df, 1)
-    assert same(store.clean_ledger(), expected)
-    store.add_fixes(fixes_df, 1)
-    assert same(store.clean_ledger(), expected)
-    assert same(store.customer_summary(), customers.customer_summary(expected))
-
-
-def test_fixes_in_any_batch_order_give_the_same_ledger(spark, data_dir, raw, scratch_dir):
-    fixes_df = read_fixes(spark, data_dir)
-    expected = fixes.apply_ledger_fixes(raw, fixes_df)
-    store = LedgerStore(spark, f"{scratch_dir}/store", n_buckets=8)
-    store.add_rows(raw, 0)
-    late_first = fixes_df.where(F.col("fix_id") % 2 == 0)
-    store.add_fixes(late_first, 1)
-    store.add_fixes(fixes_df.where(F.col("fix_id") % 2 == 1), 2)
-    assert same(store.clean_ledger(), expected)
+def test_ledger_in_arrival_slices_equals_batch(spark, raw, batch_clean, scratch_dir):
+    parts = _chunks(raw, 3)
+    for i, chunk in enumerate([*parts, parts[1]]):
+        upkeep.add_rows(scratch_dir, chunk, i if i < 3 else 1)
+    assert same(_current(spark, scratch_dir), batch_clean)
+    assert same(_current(spark, scratch_dir, "customer_summary"), customers.customer_summary(batch_clean))
+    assert same(upkeep.net_revenue_by_country(spark, scratch_dir), revenue.net_revenue_by_country(batch_clean))
+
+
+def test_a_batch_writes_no_other_customer(spark, raw, scratch_dir):
+    upkeep.add_rows(scratch_dir, raw, 0)
+    one = raw.where("cust_id is not null").limit(1)
+    upkeep.add_rows(scratch_dir, one, 1)
+    written = spark.read.parquet(f"{scratch_dir}/clean_ledger/batch=1").select("cust_id").distinct().collect()
+    assert written == one.select("cust_id").collect()
+
+
+def test_empty_batches_and_batches_of_bad_dates(spark, raw, batch_clean, scratch_dir):
+    upkeep.add_rows(scratch_dir, raw.limit(0), 0)
+    upkeep.add_rows(scratch_dir, raw.limit(5).withColumn("transaction_date", F.lit("2021-02-30")), 1)
+    upkeep.add_rows(scratch_dir, raw, 2)
+    assert same(_current(spark, scratch_dir), batch_clean)
+
+
+def test_corrections_in_any_order_and_again_give_the_same_ledger(spark, data_dir, raw, scratch_dir):
+    every = read_fixes(spark, data_dir)
+    for i, odd in enumerate([0, 1]):
+        every.where(F.col("fix_id") % 2 == odd).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/landing")
+        rows = ledger_streams.read_stream(spark, f"{scratch_dir}/landing", FIXES_SCHEMA, "part-*.parquet")
+        for _ in range(2):
+            ledger_streams.maintain_corrections(raw, rows, f"{scratch_dir}/tables", f"{scratch_dir}/checkpoint")
+    assert same(_current(spark, f"{scratch_dir}/tables"), fixes.apply_ledger_fixes(raw, every))
+    upkeep.add_fixes(f"{scratch_dir}/tables", raw, every.where("fix_id % 2 = 1"), 1)
+    assert same(_current(spark, f"{scratch_dir}/tables"), fixes.apply_ledger_fixes(raw, every))
+
+
+def test_other_corrections_replace_earlier_ones(spark, data_dir, raw, scratch_dir):
+    every = read_fixes(spark, data_dir)
+    for batch in (every, every.where("fix_id % 3 = 0"), every.limit(0)):
+        stored = upkeep.correct_summary(scratch_dir, raw, batch)
+        assert same(stored, customers.customer_summary(fixes.apply_ledger_fixes(raw, batch)))
+
+
+def test_corrections_on_hand_worked_rows(spark):
+    """Made-up events: the later correction wins, one event moves to another customer, one goes."""
+    row = lambda seq, cust, kind, day, price: (seq, cust, kind, day, "BASIC", Decimal(price), None, None, "Norway", None, None, "f")
+    raw = spark.createDataFrame(
+        [row(1, 1, "INITIAL", "2021-01-01", 10), row(2, 1, "CHURN", "2021-02-01", 10), row(3, 2, "INITIAL", "2021-01-05", 20), row(4, 2, "CHURN", "2021-03-01", 20)],
+        RAW_SCHEMA,
+    )
+    at = lambda day: datetime.datetime(2023, 1, day)
+    fix = lambda n, seq, op, cust, kind, day, price, when: (n, seq, op, cust, kind, day, None, None if price is None else Decimal(price), None, None, "Norway", None, at(when))
+    batch = spark.createDataFrame(
+        [
+            fix(9, 1, "UPDATE", 1, "INITIAL", "2021-01-01", 11, 1),
+            fix(8, 1, "UPDATE", 1, "INITIAL", "2021-01-01", 12, 2),
+            fix(7, 2, "DELETE", None, None, None, None, 1),
+            fix(6, 4, "UPDATE", 1, "churn", "2021-03-01", 20, 1),
+            fix(5, 50, "INSERT", 3, "INITIAL", "2021-04-01", 30, 1),
+            fix(4, 60, "DELETE", None, None, None, None, 1),
+        ],
+        FIXES_SCHEMA,
+    )
+    found = {(r.event_seq, r.cust_id, r.transaction_type, int(r.subscription_price)) for r in fixes.apply_ledger_fixes(raw, batch).collect()}
+    assert found == {(1, 1, "INITIAL", 12), (3, 2, "INITIAL", 20), (4, 1, "CHURN", 20), (50, 3, "INITIAL", 30)}
+    changes = {(r.month.month): r for r in mrr_restatement(raw, batch).collect()}
+    assert {m: (int(r.net_before), int(r.net_after), int(r.churned_change)) for m, r in changes.items()} == {
+        1: (30, 32, 0), 2: (-10, 0, -10), 3: (-20, -20, 0), 4: (0, 30, 0)
+    }
+
+
+def test_restatement_equals_two_whole_reports(spark, data_dir, raw, batch_clean):
+    every = read_fixes(spark, data_dir)
+    parts = ["new", "expansion", "contraction", "churned"]
+    named = lambda clean, tag: revenue.net_revenue_by_country(clean).toDF("c", "m", *[f"{p}_{tag}" for p in [*parts, "net"]])
+    a, b = named(batch_clean, "a").alias("a"), named(fixes.apply_ledger_fixes(raw, every), "b").alias("b")
+    value = lambda c: F.coalesce(F.col(c), F.lit(0)).cast(revenue.MONEY)
+    both = a.join(b, F.col("a.c").eqNullSafe(F.col("b.c")) & F.col("a.m").eqNullSafe(F.col("b.m")), "full").select(
+        F.coalesce("a.c", "b.c").alias("customer_country"), F.coalesce("a.m", "b.m").alias("month"), value("net_a").alias("net_before"),
+        value("net_b").alias("net_after"), *[(value(f"{p}_b") - value(f"{p}_a")).cast(revenue.MONEY).alias(f"{p}_change") for p in [*parts, "net"]],
+    )
+    assert same(mrr_restatement(raw, every), both)
+    unchanged = mrr_restatement(raw, every.limit(0))
+    assert unchanged.where("net_change <> 0 or new_change <> 0 or net_before <> net_after").isEmpty() and not unchanged.isEmpty()
 
 
 def test_stream_restart_loses_and_repeats_nothing(spark, raw, batch_clean, scratch_dir):
     landing = f"{scratch_dir}/landing"
     parts = _chunks(raw, 3)
-    store = LedgerStore(spark, f"{scratch_dir}/store", n_buckets=8)
-    checkpoint = f"{scratch_dir}/checkpoint"
 
     def run():
         rows = ledger_streams.read_stream(spark, landing, RAW_SCHEMA, "part-*.parquet", max_files_per_trigger=1)
-        ledger_streams.maintain_store(rows, store, checkpoint)
+        ledger_streams.maintain_ledger(rows, f"{scratch_dir}/tables", f"{scratch_dir}/checkpoint")
 
     for part in parts[:2]:
         part.coalesce(1).write.mode("append").parquet(landing)
@@ -116,9 +182,26 @@ def test_stream_restart_loses_and_repeats_nothing(spark, raw, batch_clean, scrat
     parts[2].coalesce(1).write.mode("append").parquet(landing)
     run()
     run()
-    assert same(store.clean_ledger(), batch_clean)
+    assert same(_current(spark, f"{scratch_dir}/tables"), batch_clean)
     bad = cleaning.quarantine_invalid_rows(raw).where("rule = 'bad_date'")
-    assert bad.count() > 0 and same(store.quarantine(), bad)
+    assert bad.count() > 0 and same(spark.read.parquet(f"{scratch_dir}/tables/quarantine").drop("batch"), bad)
+
+
+def test_one_file_without_a_column_fails_reading_and_ingest(spark, raw, scratch_dir):
+    landing, table = f"{scratch_dir}/landing", f"{scratch_dir}/table"
+
+    def ingest():
+        rows = ledger_streams.read_stream(spark, landing, RAW_SCHEMA, "part-*.parquet")
+        ledger_streams.ingest_files(rows, table, f"{scratch_dir}/checkpoint")
+
+    raw.limit(50).repartition(3).write.parquet(landing)
+    ingest()
+    raw.limit(100).drop("customer_country").coalesce(1).write.mode("append").parquet(landing)
+    with pytest.raises(SchemaMismatchError):
+        load_transactions(spark, landing)
+    with pytest.raises(Exception, match="SchemaMismatchError"):
+        ingest()
+    assert spark.read.parquet(table).count() == 50
 
 
 def test_ingest_takes_each_file_once(spark, raw, scratch_dir):
@@ -135,7 +218,7 @@ def test_ingest_takes_each_file_once(spark, raw, scratch_dir):
     parts[1].coalesce(1).write.mode("append").parquet(landing)
     run()
     run()
-    assert same(spark.read.schema(RAW_SCHEMA).parquet(table), raw)
+    assert same(spark.read.schema(RAW_SCHEMA).parquet(table).drop("batch"), raw)
 
 
 def _copy_tables(spark, data_dir, folder):
@@ -152,19 +235,13 @@ def test_refresh_resumes_and_follows_its_input(spark, data_dir, scratch_dir):
     assert {r.status for r in pipelines.refresh_dashboard(spark, scratch_dir).collect()} == {"done"}
 
 
-def test_plan_history_follows_its_input(spark, data_dir, scratch_dir):
-    _copy_tables(spark, data_dir, scratch_dir)
-    before = pipelines.subscription_history_scd(spark, scratch_dir).count()
-    spark.read.parquet(f"{data_dir}/sub_txn.parquet").write.mode("append").parquet(f"{scratch_dir}/sub_txn.parquet")
-    assert pipelines.subscription_history_scd(spark, scratch_dir).count() > before
-
-
-def test_store_takes_empty_batches_and_batches_of_bad_dates(spark, raw, scratch_dir):
-    store = LedgerStore(spark, f"{scratch_dir}/store")
-    assert store.add_rows(raw.limit(0), 0) == []
-    store.add_rows(raw.limit(5).withColumn("transaction_date", F.lit("2021-02-30")), 1)
-    store.add_rows(raw, 2)
-    assert store.clean_ledger().count() > 0
+def test_plan_history_rewrites_only_changed_customers(spark, raw, scratch_dir):
+    parts = _chunks(raw, 2)
+    for i in (0, 1, 2, 3):
+        clean = cleaning.build_clean_ledger(parts[0] if i in (0, 3) else raw)
+        assert same(upkeep.update_history(scratch_dir, clean), subscription_periods(clean))
+    batches = spark.read.parquet(f"{scratch_dir}/customers").groupBy("batch").count().collect()
+    assert len(batches) == 3 and {r["count"] for r in batches if r.batch > -1} != {0}
 
 
 def test_future_dated_churn_closes_no_day(spark, scratch_dir, raw):

@@ -18,9 +18,6 @@ NAMES = sorted(
 ODD_NAMES = [
     "standardize_ledger",
     "quarantine_invalid_rows",
-    "number_lifecycles",
-    "customer_summary",
-    "events_with_prev_price",
     "customer_monthly_state",
     "activity_after_churn",
 ]
