@@ -2,8 +2,9 @@
 
 A turn is written as ``<|role|>``, a line feed, its content and ``<|end|>``.  Text keeps its
 characters, but each of ``<``, ``[``, ``|`` and the backslash gets a backslash after it, so no
-text can spell a control string of this or a similar template.  Other parts become a
-placeholder; the n-th placeholder stands for the n-th attachment.
+text can spell a control string of this or a similar template.  A part of any other type (image,
+audio, document or one not known here) becomes a placeholder with its type, followed by the text
+it carries, if any; the n-th placeholder stands for the n-th attachment.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PART_TYPE = "struct<type:string,text:string,ref:string,tokens:bigint>"
-ATTACHMENTS = ("image", "audio", "document")
+#: Type of an attachment that names none.
+UNTYPED = "file"
 _END = "<|end|>\n"
 
 
@@ -31,13 +33,14 @@ def text_parts(text: Column) -> Column:
 
 
 def _is_attachment(part: Column) -> Column:
-    return F.coalesce(part["type"].isin(*ATTACHMENTS), F.lit(False))
+    """All but text; a part without type is one if it refers to something."""
+    return F.coalesce(part["type"] != "text", part["ref"].isNotNull())
 
 
 def _visit(part: Column) -> Column:
-    """A part's place in the string: a placeholder for an attachment, else its escaped text."""
-    placeholder = F.concat(F.lit("<|"), part["type"], F.lit("|>"))
-    return F.when(_is_attachment(part), placeholder).otherwise(escape(F.coalesce(part["text"], F.lit(""))))
+    """A part's place in the string: a placeholder for an attachment, then its escaped text."""
+    placeholder = F.concat(F.lit("<|"), escape(F.coalesce(part["type"], F.lit(UNTYPED))), F.lit("|>"))
+    return F.concat(F.when(_is_attachment(part), placeholder).otherwise(""), escape(F.coalesce(part["text"], F.lit(""))))
 
 
 def format_conversations(turns: DataFrame, learned_role: str = "assistant") -> DataFrame:
@@ -59,7 +62,7 @@ def format_conversations(turns: DataFrame, learned_role: str = "assistant") -> D
         F.array_join(F.transform(parts, _visit), "").alias("content"),
         F.transform(
             F.filter(parts, _is_attachment),
-            lambda p: F.struct(p["type"], p["ref"], F.coalesce(p["tokens"], F.lit(0)).alias("tokens")),
+            lambda p: F.struct(F.coalesce(p["type"], F.lit(UNTYPED)).alias("type"), p["ref"], F.coalesce(p["tokens"], F.lit(0)).alias("tokens")),
         ).alias("files"),
     )
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "content", "files")

@@ -2,7 +2,8 @@
 
 Sources share a multiple of the corpus by weight, none above a limit of repeats.  Each
 source is cut into blocks of whole documents in random order; the mix draws as many passes
-over the blocks as its target asks for, the last pass ending at the exact word.  The number
+over the blocks as its target asks for, the last pass ending with the document that comes nearest
+to it; documents are taken whole.  The number
 of blocks that each output shard gets from each source comes from a splitting tree: shards
 are halved again and again, and the sources' quotas with them by the multivariate
 hypergeometric law.  The shards then take disjoint stretches of each source's permuted
@@ -12,6 +13,7 @@ blocks and order their documents at random.
 from __future__ import annotations
 
 import json
+import math
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -22,12 +24,16 @@ from churnwise.llm.storage import stored
 WEIGHTS = (3, 1, 2)
 CORPUS_SHARE = 1.5
 MAX_REPEATS = 2
-SHARDS = 64
-#: Blocks, over all sources, for each output shard; their number does not grow with the corpus.
+#: Words of the mix that one output shard gets, about 300 MB of text.
+WORDS_PER_SHARD = 50_000_000
+#: Blocks, over all sources, for each output shard.
 BLOCKS_PER_SHARD = 128
-#: Sources are dealt to this many quota classes at most; with fewer sources each has its own.
+#: The driver deals so many quotas at most, one for each shard and class of sources.  Each source is
+#: a class of its own while there are fewer.
+MAX_QUOTAS = 1 << 22
 MAX_CLASSES = 4096
-_BLANKS = r"[\x20\x09-\x0D]+"
+#: Quotas in one row of the table through which they reach the tasks.
+_QUOTAS_PER_ROW = 20_000
 
 
 def word_count(text: Column) -> Column:
@@ -35,7 +41,7 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def source_targets(sizes: DataFrame) -> DataFrame:
+def source_targets(sizes: DataFrame, classes: int = MAX_CLASSES) -> DataFrame:
     """Target words of each source (columns ``source``, ``source_size``).
 
     Weights repeat over the sources in code point order, null last.  A source whose share
@@ -55,7 +61,7 @@ def source_targets(sizes: DataFrame) -> DataFrame:
         sizes.withColumns({"rank": rank, "weight": weight, "limit": limit})
         .withColumn("level", (CORPUS_SHARE * total - held) / sharing)
         .withColumn("target", F.least(F.col("limit").cast("double"), F.max("level").over(everything) * F.col("weight")))
-        .select("source", "source_size", "target", F.pmod("rank", F.lit(MAX_CLASSES)).alias("class"))
+        .select("source", "source_size", "target", F.pmod("rank", F.lit(classes)).alias("class"))
     )
 
 
@@ -80,25 +86,34 @@ def _shard_of_draws(draws: DataFrame, shards: int, seed: int) -> DataFrame:
         for s in range(shards)
         if dealt[s, i]
     ]
-    table = F.from_json(F.lit(json.dumps(stretches)), "array<struct<class:int,from:bigint,to:bigint,shard:int>>")
-    slots = draws.sparkSession.range(1).select(F.inline(table)).select("class", F.explode(F.sequence("from", "to")).alias("turn"), "shard")
+    rows = [(json.dumps(stretches[i : i + _QUOTAS_PER_ROW]),) for i in range(0, len(stretches), _QUOTAS_PER_ROW)]
+    quotas = F.from_json("quotas", "array<struct<class:int,from:bigint,to:bigint,shard:int>>")
+    table = stored(draws.sparkSession.createDataFrame(rows, "quotas string").select(F.inline(quotas)), "quotas")
+    slots = table.select("class", F.explode(F.sequence("from", "to")).alias("turn"), "shard")
     permuted = Window.partitionBy("class").orderBy(F.xxhash64("source", "block", "pass", F.lit(seed)), "source", "block", "pass")
     turn = (F.row_number().over(permuted) - 1).cast("long")
     return draws.withColumn("turn", turn).join(slots, ["class", "turn"]).select("source", "block", "pass", "shard")
 
 
-def plan_mix(documents: DataFrame, shards: int = SHARDS, seed: int = 11) -> DataFrame:
+def plan_mix(documents: DataFrame, words_per_shard: int = WORDS_PER_SHARD, seed: int = 11) -> DataFrame:
     """One row per document: doc_id, text_hash, source, size, source_size, target, the words
     taken in all (``taken``) and ``draws``: pass, shard and words of each time it is taken.
 
-    Words taken from a source add up to its target, rounded down.  Rows that are equal in
-    doc_id, source and text are interchangeable.  An empty table gives an empty plan.
+    Words taken from a source differ from its target by half a document at most.  Rows that are
+    equal in doc_id, source and text are taken together, and the plan has one row for them with
+    their number, ``copies``.  Null texts have no words and are not taken.  An empty table gives an
+    empty plan.
     """
     sized = stored(
-        documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "source", word_count(F.col("text")).alias("size")),
+        documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "source", word_count(F.col("text")).alias("size"))
+        .groupBy("doc_id", "text_hash", "source", "size")
+        .agg(F.count("*").alias("copies"), (F.col("size") * F.count("*")).alias("words")),
         "sizes",
     )
-    sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
+    words = sized.agg(F.sum("words")).first()[0] or 0
+    shards = max(1, math.ceil(CORPUS_SHARE * words / words_per_shard))
+    by_source = sized.groupBy("source").agg(F.sum("words").alias("source_size"))
+    sources = source_targets(by_source, min(MAX_CLASSES, max(1, MAX_QUOTAS // shards)))
     total = F.sum("source_size").over(Window.partitionBy())
     n_blocks = F.greatest(F.ceil(F.col("source_size") * shards * BLOCKS_PER_SHARD / total), F.lit(1))
     sources = stored(sources.withColumn("n_blocks", n_blocks), "sources").withColumnRenamed("source", "name")
@@ -108,7 +123,7 @@ def plan_mix(documents: DataFrame, shards: int = SHARDS, seed: int = 11) -> Data
 
     passes = F.when(F.col("source_size") > 0, F.floor(F.floor("target") / F.col("source_size"))).otherwise(0)
     blocks = rows.groupBy("source", "block").agg(
-        F.sum("size").alias("block_size"), *[F.first(c).alias(c) for c in ("source_size", "target", "class")]
+        F.sum("words").alias("block_size"), *[F.first(c).alias(c) for c in ("source_size", "target", "class")]
     )
     before = F.sum("block_size").over(Window.partitionBy("source").orderBy("block")) - F.col("block_size")
     blocks = blocks.withColumn("passes", passes.cast("int")).withColumn(
@@ -124,49 +139,35 @@ def plan_mix(documents: DataFrame, shards: int = SHARDS, seed: int = 11) -> Data
     ).select("b.*", "places")
 
     in_block = Window.partitionBy("source", "block").orderBy("order", "doc_id", "text_hash", "size")
-    start = F.sum("size").over(in_block.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    extra = F.greatest(F.lit(0).cast("long"), F.least("size", F.col("rest") - F.col("start")))
-    words = lambda draw: F.when(draw["pass"] < F.col("passes"), F.col("size")).otherwise(extra)
-    taken = F.transform(F.col("places"), lambda d: F.struct(d["pass"], d["shard"], words(d).alias("words")))
+    start = F.sum("words").over(in_block.rowsBetween(Window.unboundedPreceding, 0)) - F.col("words")
+    # The last pass takes a document if it comes nearer to the target with it than without.
+    extra = F.coalesce((F.col("size") > 0) & (2 * (F.col("rest") - F.col("start")) >= F.col("words")), F.lit(False))
+    taken = F.filter(F.coalesce("places", F.array()), lambda d: (F.col("size") > 0) & ((d["pass"] < F.col("passes")) | extra))
     same = F.col("r.source").eqNullSafe(F.col("b.source")) & (F.col("r.block") == F.col("b.block"))
     return (
         rows.withColumn("start", start)
         .alias("r")
         .join(blocks.alias("b"), same)
         .select(
-            "doc_id", "text_hash", "r.source", "size", "source_size", "target",
-            (F.col("passes") * F.col("size") + extra).alias("taken"),
-            F.filter(F.coalesce(taken, F.array()), lambda d: d["words"] > 0).alias("draws"),
+            "doc_id", "text_hash", "r.source", "size", "copies", "source_size", "target", (F.size(taken) * F.col("size")).alias("taken"), taken.alias("draws")
         )
     )
 
 
-def _first_words(text: Column, words: Column) -> Column:
-    """The text up to the end of its first ``words`` words."""
-    pieces = words + F.when(text.rlike("^" + _BLANKS), 2).otherwise(1)
-    rest = F.element_at(F.split(text, _BLANKS, pieces.cast("int")), -1)
-    return F.left(text, F.length(text) - F.length(rest))
-
-
-def mix_documents(documents: DataFrame, shards: int = SHARDS, seed: int = 11) -> DataFrame:
+def mix_documents(documents: DataFrame, words_per_shard: int = WORDS_PER_SHARD, seed: int = 11) -> DataFrame:
     """The mixed corpus: all columns of ``documents``, once for each time a document is taken,
-    with ``mix_shard``, ``mix_pass`` and ``mix_words``.  A shard's rows stand together in random
-    order; where a source's last pass ends inside a document, its text ends there."""
-    plan = plan_mix(documents, shards, seed).filter(F.size("draws") > 0)
-    plan = plan.dropDuplicates(["doc_id", "text_hash", "source"]).alias("p")
+    with ``mix_shard`` and ``mix_pass``, which replace columns of these names.  A shard's rows stand
+    together in random order."""
+    plan = plan_mix(documents, words_per_shard, seed).filter(F.size("draws") > 0).select("doc_id", "text_hash", "source", "draws").alias("p")
     rows = documents.select(F.struct("*").alias("document"), F.xxhash64("text").alias("text_hash")).alias("r")
     same = (
         F.col("document.doc_id").eqNullSafe(F.col("p.doc_id"))
         & (F.col("r.text_hash") == F.col("p.text_hash"))
         & F.col("document.source").eqNullSafe(F.col("p.source"))
     )
-    drawn = rows.join(plan, same).select("document", "size", F.inline("draws"))
-    text = F.when(F.col("words") < F.col("size"), _first_words(F.col("document.text"), F.col("words"))).otherwise(F.col("document.text"))
-    columns = [text.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in documents.columns]
-    order = F.xxhash64("document.doc_id", "pass", F.lit(seed + 1))
-    return (
-        drawn.select(*columns, F.col("shard").alias("mix_shard"), F.col("pass").alias("mix_pass"), F.col("words").alias("mix_words"), order.alias("mix_order"))
-        .repartition("mix_shard")
-        .sortWithinPartitions("mix_shard", "mix_order", "mix_pass")
-        .drop("mix_order")
-    )
+    drawn = rows.join(plan, same).select("document", F.explode("draws").alias("draw"))
+    order = F.xxhash64("document.doc_id", "draw.pass", F.lit(seed + 1))
+    placed = drawn.repartition("draw.shard").sortWithinPartitions("draw.shard", order, "draw.pass")
+    new = {"mix_shard": F.col("draw.shard"), "mix_pass": F.col("draw.pass")}
+    kept = [F.col("document")[c].alias(c) for c in documents.columns if c not in new]
+    return placed.select(*kept, *[column.alias(name) for name, column in new.items()])

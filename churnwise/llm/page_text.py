@@ -1,27 +1,31 @@
 """Main text of web pages, without the templates of their sites.
 
 The elements of a page, those inside its article too, are hashed as subtrees, and Spark counts
-on how many pages of the host each hash occurs.  Subtrees that recur across pages are deleted;
-the article itself never is, nor what only copies of one article share.  Elements whose tag or
-class names a page part that is never article text (menus, footers, adverts, forms, comments)
-go even on a host with a single page, and also inside the article.
+on how many pages of the host each hash occurs.  Subtrees that stand on most pages of a host are
+its template and are deleted; a text that merely recurs on some pages stays.  The article itself
+is never deleted, nor what it shares with copies of it.  Elements whose tag or class names a page
+part that is never article text (menus, footers, adverts, forms, comments) go even on a host with
+a single page, and also inside the article.
+
+Pages are parsed twice, once to count and once to cut, so only hashes are moved between tasks.
 """
 
 from __future__ import annotations
 
 import re
 from html import unescape
-from itertools import accumulate, chain
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.llm.storage import stored
 
-#: Pages of one host on which a subtree must occur to be part of its template.
+#: A subtree is part of a host's template if it stands on at least so many of its pages ...
 MIN_PAGES = 3
+#: ... and on more than this share of them.
+MIN_SHARE = 0.5
 
 #: Elements that never hold article text.
 _PART_TAGS = frozenset(
@@ -180,55 +184,56 @@ def parse(html: str) -> tuple[list[str], list[int], list[int]]:
     return blocks, hashes, kinds
 
 
-def _lists(values: list[list], kind: pa.DataType) -> pa.Array:
-    offsets = [0, *accumulate(map(len, values))]
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(list(chain.from_iterable(values)), kind))
+def template_hashes(html: str) -> list[int | None]:
+    """Hashes of a page's subtrees that may be parts of a template, each once, and a null that
+    stands for the page."""
+    _, hashes, kinds = parse(html)
+    return [None, *{h for h, kind in zip(hashes, kinds) if kind != _KEPT}]
+
 
+def main_text(html: str, templates: set[int]) -> str:
+    """Blocks of a page without those of its host's templates.
 
-def _parse_column(column: pa.Array) -> pa.Array:
-    found = [parse(html.as_py() or "") for html in column]
-    blocks, hashes, kinds = map(list, zip(*found, strict=True)) if found else ([], [], [])
-    arrays = [_lists(blocks, pa.string()), _lists(hashes, pa.int64()), _lists(kinds, pa.int8())]
-    return pa.StructArray.from_arrays(arrays, ["blocks", "hashes", "kinds"])
+    A template is never most of an article: where so much would go, the page is one of many copies
+    of its article and keeps all of it.  A page that is nothing but template stays whole.
+    """
+    blocks, hashes, kinds = parse(html)
+    if templates:
+        go = [kind != _KEPT and h in templates for h, kind in zip(hashes, kinds)]
+        inside = [g for g, kind in zip(go, kinds) if kind != _OUTSIDE]
+        if 2 * sum(inside) > len(inside):
+            go = [g and kind == _OUTSIDE for g, kind in zip(go, kinds)]
+        if not all(go):
+            blocks = [block for block, g in zip(blocks, go) if not g]
+    return "\n\n".join(blocks)
 
 
-def _templates(rows: DataFrame, min_pages: int) -> DataFrame:
-    """(row, templates): the hashes of the site's templates on each page that has any.
+def site_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+    """(site, templates) for every site that has a template."""
 
-    For subtrees inside articles only those pages count of whose article at least half is their
-    own: copies and edited versions of an article share most of it, which makes it no template.
-    """
-    units = F.array_distinct(F.arrays_zip(F.col("hashes").alias("hash"), F.col("kinds").alias("kind")))
-    n_inside = F.size(F.filter(units, lambda u: u["kind"] != _OUTSIDE))
-    seen = rows.select("host", "row", n_inside.alias("n_inside"), F.inline(units)).select(
-        "row", "n_inside", "hash", "kind", F.xxhash64("host", "hash", "kind").alias("key")
-    ).distinct()
-    often = lambda found: found.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") >= min_pages).select("key")
-    recurring = stored(seen.join(often(seen), "key"), "recurring")
-    copies = (
-        recurring.filter(F.col("kind") != _OUTSIDE)
-        .groupBy("row", "n_inside")
-        .count()
-        .filter("2 * count > n_inside")
-        .select("row", F.lit(_INSIDE).alias("kind"))
-    )
-    found = recurring.filter(F.col("kind") != _KEPT)
-    templates = often(found.join(copies, ["row", "kind"], "left_anti"))
-    return found.join(templates, "key").groupBy("row").agg(F.collect_set("hash").alias("templates"))
-
-
-def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    @F.arrow_udf("array<bigint>")
+    def hashes(html: pa.Array) -> pa.Array:
+        return pa.array([template_hashes(x or "") for x in html.to_pylist()], pa.list_(pa.int64()))
+
+    seen = pages.select("site", F.explode(hashes("html")).alias("hash"))
+    often = seen.groupBy("site", "hash").agg(F.count("*").alias("n")).filter(F.col("n") >= min_pages)
+    n_pages = F.max(F.when(F.col("hash").isNull(), F.col("n"))).over(Window.partitionBy("site"))
+    found = often.withColumn("n_pages", n_pages).filter((F.col("n") > min_share * F.col("n_pages")) & F.col("hash").isNotNull())
+    return found.groupBy("site").agg(F.collect_list("hash").alias("templates"))
+
+
+def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """(page_id, url, text) of all pages: the blocks of main text in page order, two line feeds
-    apart.  Null or empty html gives an empty text.  Rows equal in all columns count as one
-    page; pages whose URL names no host share one.
+    apart.  Null or empty html gives an empty text, and html of any length is read whole.  A
+    repeated row counts as another page; pages whose URL names no host share one.
     """
 
-    @F.arrow_udf("struct<blocks:array<string>,hashes:array<bigint>,kinds:array<tinyint>>")
-    def parsed(column: pa.Array) -> pa.Array:
-        return _parse_column(column)
+    @F.arrow_udf("string")
+    def text(html: pa.Array, templates: pa.Array) -> pa.Array:
+        return pa.array([main_text(x or "", set(t or ())) for x, t in zip(html.to_pylist(), templates.to_pylist())], pa.string())
 
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    row = F.xxhash64("page_id", "url", "html").alias("row")
-    rows = stored(pages.select("page_id", "url", host.alias("host"), row, parsed("html").alias("p")).select("page_id", "url", "host", "row", "p.*"), "pages")
-    free = F.zip_with("blocks", "hashes", lambda text, hash_: F.when(~F.coalesce(F.array_contains("templates", hash_), F.lit(False)), text))
-    return rows.join(_templates(rows, min_pages), "row", "left").select("page_id", "url", F.array_join(free, "\n\n").alias("text"))
+    pages = pages.select("page_id", "url", "html", F.xxhash64(host).alias("site"))
+    # Stored first, so that Spark knows their size before it decides whether pages have to move.
+    templates = stored(site_templates(pages, min_pages, min_share), "site-templates")
+    return pages.join(templates, "site", "left").select("page_id", "url", text("html", "templates").alias("text"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,13 @@ from churnwise.llm import (
     page_text,
     personal_data,
     quality,
+    token_files,
     web_archives,
 )
 
+#: Closes a document in token files.
+END_ID = 2
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -98,3 +104,11 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("type").alias("record_type"),
         page(F.col("refers_to")).alias("refers_to"),
     )
+
+
+def tokenize_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Write all documents to token files and list them as read back: place in the stream of all
+    tokens, length and checksum.  ``tokenizer`` defaults to a file in the folder TOKENIZER_DIR."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    read = token_files.read_token_files(token_files.write_token_files(_table(spark, folder, "documents"), tokenizer, END_ID))
+    return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

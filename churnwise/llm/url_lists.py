@@ -19,11 +19,12 @@ def _path(url: Column) -> Column:
     return F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*/+([^?#]*)", 1)
 
 
-def url_keys(url: Column, depth: int) -> Column:
-    """Every list pattern that covers the URL: its host's domains, and each of them with up to
-    ``depth`` leading path segments.  A null or relative URL has none."""
-    labels = F.split(_host(url), r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+def url_keys(url: Column, depth: int, labels: int = 1) -> Column:
+    """Every list pattern that covers the URL: its host's domains of ``labels`` names or more, and
+    each of them with up to ``depth`` leading path segments.  A null or relative URL has none."""
+    least, labels = labels, F.split(_host(url), r"\.")
+    whole = F.sequence(F.lit(1), F.greatest(F.size(labels) - least + 1, F.lit(1)))
+    domains = F.transform(whole, lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     segments = F.slice(F.filter(F.split(_path(url), "/"), lambda s: s != ""), 1, depth) if depth else F.array().cast("array<string>")
     paths = F.transform(
         F.sequence(F.lit(0), F.size(segments)),
@@ -49,19 +50,20 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
 def match_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """All captures with ``listed`` and ``matches``, the (list_name, pattern) in force for their
-    ``url`` at ``fetched_at``.
+    ``url`` at ``fetched_at``; columns of these names are replaced.
 
     The join is on pattern and month, so a capture meets only the intervals of its own month;
     equal captures are tested once.  A null URL or time matches nothing.
     """
     intervals = validity_intervals(entries)
-    depth = intervals.agg(F.max(F.size(F.split("pattern", "/")) - 1)).first()[0] or 0
+    names = F.size(F.split(F.substring_index("pattern", "/", 1), r"\."))
+    depth, labels = intervals.agg(F.max(F.size(F.split("pattern", "/")) - 1), F.min(names)).first()
     last = captures.agg(F.max("fetched_at")).first()[0]
     until = F.least(F.coalesce("valid_to", F.lit(last)), F.lit(last)).cast("timestamp")
     months = F.sequence(F.trunc("valid_from", "month"), F.trunc(until, "month"), F.expr("interval 1 month"))
     intervals = intervals.filter(F.trunc("valid_from", "month") <= F.trunc(until, "month")).withColumn("month", F.explode(months))
     tested = captures.select("url", "fetched_at").dropna().distinct()
-    keys = tested.select("url", "fetched_at", F.trunc("fetched_at", "month").alias("month"), F.explode(url_keys(F.col("url"), depth)).alias("pattern"))
+    keys = tested.select("url", "fetched_at", F.trunc("fetched_at", "month").alias("month"), F.explode(url_keys(F.col("url"), depth or 0, labels or 1)).alias("pattern"))
     in_force = (F.col("fetched_at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to")))
     found = (
         keys.join(intervals, ["pattern", "month"])
@@ -70,7 +72,7 @@ def match_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_set(F.struct("list_name", "pattern"))).alias("matches"))
         .alias("f")
     )
-    rows = captures.alias("c")
+    rows = captures.drop("listed", "matches").alias("c")
     same = (F.col("c.url") == F.col("f.url")) & (F.col("c.fetched_at") == F.col("f.fetched_at"))
     nothing = F.array().cast("array<struct<list_name:string,pattern:string>>")
     return rows.join(found, same, "left").select("c.*", F.col("matches").isNotNull().alias("listed"), F.coalesce("matches", nothing).alias("matches"))

@@ -110,15 +110,23 @@ def test_benchmark_words_are_found_in_one_or_more_blocks(spark, documents):
         assert cut[100] == "Start, ! end" and cut[102] is None
 
 
-def test_mix_meets_targets_and_repeats_at_most_twice(documents):
-    plan = mixing.plan_mix(documents, shards=4).collect()
+def test_mix_meets_targets_with_whole_documents(documents):
+    # Rows that stand twice, and columns named like those of the mix.
+    documents = documents.union(documents.limit(7)).withColumn("mix_shard", F.lit("mine")).withColumn("size", F.lit(-1))
+    plan = mixing.plan_mix(documents, words_per_shard=3000).collect()
     by_source = {}
     for r in plan:
-        assert r.taken <= 2 * r.size and r.taken == sum(d.words for d in r.draws)
-        by_source.setdefault(r.source, [r.target, 0])[1] += r.taken
-    assert all(target - 1 < taken <= target for target, taken in by_source.values())
-    mixed = mixing.mix_documents(documents, shards=4)
-    assert mixed.where(mixing.word_count(F.col("text")) != F.col("mix_words")).count() == 0
+        assert r.taken == r.size * len(r.draws) <= 2 * r.size
+        source = by_source.setdefault(r.source, [r.target, 0, 0])
+        source[1] += r.taken * r.copies
+        source[2] = max(source[2], r.size * r.copies)
+    assert all(abs(target - taken) <= largest / 2 + 1 for target, taken, largest in by_source.values())
+    mixed = mixing.mix_documents(documents, words_per_shard=3000)
+    assert mixed.select("mix_shard").distinct().count() > 1 and set(mixed.columns) == {*documents.columns, "mix_pass"}
+    assert mixed.agg(F.sum(mixing.word_count(F.col("text")))).first()[0] == sum(taken for _, taken, _ in by_source.values())
+    assert mixed.select("text").exceptAll(documents.union(documents).select("text")).isEmpty()
+    again = mixing.mix_documents(mixed, words_per_shard=3000)
+    assert again.columns == mixed.columns and again.count() > 0
 
 
 def test_splitting_tree_deals_every_block_once():

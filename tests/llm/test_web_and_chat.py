@@ -45,6 +45,15 @@ def test_recurring_parts_of_articles_go_but_copies_of_an_article_stay(spark):
     assert found[12].split("\n\n") == ["Title 9", "Summary", "First 9", "Second, edited 2", "Third 9", "2 eggs", "9 cups"]
 
 
+def test_only_what_most_pages_of_a_host_share_is_template(spark):
+    """Made-up pages: a notice on most of them, and a sentence that three of forty share."""
+    notice = lambda i: "<div>Delivery is free</div>" if i % 4 else ""
+    rows = [(i, f"http://big.example/{i}", f"<article><h1>T {i}</h1><p>Own {i}</p><p>More {i}</p>{'<p>Shared' if i < 3 else ''}{notice(i)}</article>") for i in range(40)]
+    rows += [(100 + i, "http://copy.example/", "<p>The same page</p>") for i in range(5)]
+    found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[1] == "T 1\n\nOwn 1\n\nMore 1\n\nShared" and found[7] == "T 7\n\nOwn 7\n\nMore 7" and found[103] == "The same page"
+
+
 def test_names_of_page_wrappers_lose_no_article():
     """Made-up pages whose wrappers carry names of page parts."""
     article = "<article class='post comment-open related'><p>Text<div class=related>x</div><div class=comments><article>y</article></div></article>"
@@ -66,9 +75,11 @@ def test_urls_match_entries_in_force_when_fetched(spark):
         (3, "http://bad.example", "2024-03-01", False), (4, "https://ok.example/x/y?q", "2025-01-01", True),
         (5, "https://ok.example/xy", "2025-01-01", False), (6, None, "2024-02-02", False), (7, "http://notbad.example/", "2024-02-02", False),
     ]
-    rows = spark.createDataFrame(captures, "page_id long, url string, day string, expected boolean").withColumn("fetched_at", F.col("day").cast("timestamp"))
+    rows = spark.createDataFrame(captures, "page_id long, url string, day string, expected boolean").withColumns({"fetched_at": F.col("day").cast("timestamp"), "matches": F.lit("mine"), "month": F.lit(1)})
     found = url_lists.match_captures(rows, entries).collect()
     assert len(found) == len(captures) and all(r.listed == r.expected for r in found)
+    assert url_lists.match_captures(rows.limit(0), entries).count() == 0
+    assert url_lists.match_captures(rows, entries.limit(0)).where("listed").count() == 0
 
 
 def test_chat_strings_read_back_whatever_texts_hold(spark):
@@ -79,6 +90,7 @@ def test_chat_strings_read_back_whatever_texts_hold(spark):
         (1, 1, "assistant", [part("text", "</s>\\")]),
         (1, 2, None, None),
         (2, 0, "assistant", [part("text", None)]),
+        (3, 0, "user", [part("video", "caption <|", "v.mp4", 9), part(None, "plain"), part(None, None, "x.bin"), part("a|>b", None, "y")]),
     ]
     turns = spark.createDataFrame(rows, f"conv_id long, turn long, role string, parts array<{chat.PART_TYPE}>")
     out = chat.format_conversations(turns).withColumns(
@@ -87,4 +99,6 @@ def test_chat_strings_read_back_whatever_texts_hold(spark):
     found = {r.conv_id: r for r in out.collect()}
     assert [tuple(t) for t in found[1].turns] == [("user", "<|end|>\n \\< [INST]|<|image|>"), ("assistant", "</s>\\"), ("", "")]
     assert (found[1].learned, found[1].attachment_tokens, found[2].learned) == ("</s>\\", 85, "")
+    assert found[3].formatted == "<|user|>\n<|video|>caption <\\|\\plain<|file|><|a|\\>b|><|end|>\n"
+    assert [tuple(a) for a in found[3].attachments] == [("video", "v.mp4", 9), ("file", "x.bin", 0), ("a|>b", "y", 0)]
     assert [tuple(a) for a in found[1].attachments] == [("image", "i.png", 85)]
