@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -33,44 +35,80 @@ FILE_BYTES = 64 << 20
 CACHED_WORDS = 1_000_000
 #: Characters at which Python splits words but tokenizers do not.
 _NO_BLANKS = re.compile("[\x1c-\x1f]")
+_PUNCTUATION = ".,;:!?"
 _INDEX = "doc_id long, path string, start long, n_tokens long"
 
 
+class _Letters(dict):
+    """For ``str.translate``: how the tokenizer's steps before its model write each letter."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        letter = self.tokenizer.normalizer.normalize_str(chr(code))
+        if not letter.isalpha():
+            raise ValueError(f"{chr(code)!r} becomes more than letters")
+        self[code] = "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(letter))
+        return self[code]
+
+
 class WordEncoder:
-    """Ids of whole texts, by a tokenizer that never joins what white space separates.
+    """Ids of whole texts, by a tokenizer that joins neither what white space separates nor letters
+    with the punctuation after them.
 
-    Texts repeat their words, so each word goes through the tokenizer's own steps once.
+    Texts repeat their words, so ids are remembered per word.  New words of letters alone go
+    straight to the tokenizer's model, all others through the whole tokenizer.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-        self.words: dict[str, list[int]] = {}
-        self.pieces: dict[str, list[int]] = {}
-
-    def _piece(self, piece: str) -> list[int]:
-        if (ids := self.pieces.get(piece)) is None:
-            ids = self.pieces[piece] = [t.id for t in self.tokenizer.model.tokenize(piece)]
-        return ids
-
-    def _word(self, word: str) -> list[int]:
-        if any(s in word for s in self.special):
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
-        normal = self.tokenizer.normalizer.normalize_str(word)
-        return [i for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal) for i in self._piece(piece)]
-
-    def encode(self, text: str, end: int) -> np.ndarray:
-        """Ids of ``text``, then ``end``."""
-        if len(self.words) + len(self.pieces) > CACHED_WORDS:
-            self.words.clear()
-            self.pieces.clear()
+        self.dtype = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
+        self.letters = _Letters(self.tokenizer)
+        self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {"": b""}
+        for text in ("Word, été.", "don't STOP;"):
+            if self.encode(text) != self._whole(text):
+                raise ValueError(f"{path} joins words or punctuation")
+
+    def _bytes(self, ids: list[int]) -> bytes:
+        return array(self.dtype.char, ids).tobytes()
+
+    def _whole(self, text: str) -> bytes:
+        return self._bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _word(self, word: str) -> bytes:
+        letters = word.rstrip(_PUNCTUATION)
+        if letters.isalpha() and is_normalized("NFC", letters):
+            try:
+                piece, rest = letters.translate(self.letters), word[len(letters) :]
+            except ValueError:
+                return self._whole(word)
+            if (ids := self.pieces.get(piece)) is None:
+                ids = self.pieces[piece] = self._bytes([t.id for t in self.tokenizer.model.tokenize(piece)])
+            if rest not in self.pieces:
+                self.pieces[rest] = self._whole(rest)
+            return ids + self.pieces[rest]
+        return self._whole(word)
+
+    def encode(self, text: str) -> bytes:
+        """Ids of ``text`` as an array of ``dtype``."""
         if _NO_BLANKS.search(text):
-            return np.array([*self.tokenizer.encode(text, add_special_tokens=False).ids, end], self.dtype)
+            return self._whole(text)
+        for known in (self.words, self.pieces):
+            if len(known) > CACHED_WORDS:
+                known.clear()
+                known[""] = b""
         words = text.split()
         for word in set(words).difference(self.words):
             self.words[word] = self._word(word)
-        return np.fromiter(chain(chain.from_iterable(map(self.words.__getitem__, words)), (end,)), self.dtype)
+        return b"".join(map(self.words.__getitem__, words))
+
+
+@lru_cache(1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder that all tasks of a Python worker share, with the words it remembers."""
+    return WordEncoder(path)
 
 
 class _Writer:
@@ -120,8 +158,8 @@ def write_token_files(documents: DataFrame, tokenizer: str, end: int, length: in
     empty table gives no files; further columns are not read.  A task that is repeated writes a
     file of its own, and only files in the index count.
 
-    ``tokenizer`` is the file of a tokenizer that never joins what white space separates; every
-    executor must see it.
+    ``tokenizer`` is the file of a tokenizer that :class:`WordEncoder` can use; every executor must
+    see it.
     """
     folder = new_run_folder(documents.sparkSession, "token-files")
 
@@ -129,12 +167,13 @@ def write_token_files(documents: DataFrame, tokenizer: str, end: int, length: in
         encoder, writer = None, None
         for batch in batches:
             if writer is None:
-                encoder = WordEncoder(tokenizer)
+                encoder = word_encoder(tokenizer)
+                last = np.array([end], encoder.dtype).tobytes()
                 writer = _Writer(f"{folder}/{uuid.uuid4().hex}.arrow", encoder.dtype, length)
             sizes = []
             start = writer.n_tokens
             for text in batch.column("text"):
-                ids = encoder.encode(text.as_py() or "", end)
+                ids = np.frombuffer(encoder.encode(text.as_py() or "") + last, encoder.dtype)
                 writer.add(ids)
                 sizes.append(len(ids))
             ends = start + np.cumsum(sizes, dtype=np.int64)
