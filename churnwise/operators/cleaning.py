@@ -178,9 +178,10 @@ def drop_duplicate_churns(std: DataFrame) -> DataFrame:
     cause a drop.  Idempotent.
     """
     days = customer_days(std).where("drops_churn").select(*DAY_KEYS)
-    keyed = with_day_keys(std)
-    cond = [keyed[k] == days[k] for k in DAY_KEYS] + [_is("transaction_type", "CHURN")]
-    return keyed.join(days, on=cond, how="left_anti").select(*STD_COLUMNS)
+    is_churn = _is("transaction_type", "CHURN")
+    # Only CHURN rows can be dropped, so only they are moved to be joined.
+    churns = with_day_keys(std.where(is_churn)).join(days, DAY_KEYS, "left_anti")
+    return std.where(~is_churn).select(*STD_COLUMNS).unionByName(churns.select(*STD_COLUMNS))
 
 
 def number_lifecycles(ledger: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwise.functions.expressions import order_key
+from churnwise.functions.expressions import AS_OF_DEFAULT, order_key
 from churnwise.sources.tables import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
@@ -264,23 +264,51 @@ def customer_segments(summary: DataFrame, k: int = 4, seed: int = 7) -> DataFram
     return clustered.join(F.broadcast(ranked), "_cluster").select("cust_id", "segment", *SEGMENT_FEATURES)
 
 
-def segment_profiles(segments: DataFrame) -> DataFrame:
-    """Size and mean features of each segment."""
+def segment_profiles(summary: DataFrame) -> DataFrame:
+    """Size, mean tenure and price, and rates of plan changes and churn of each behaviour segment.
+
+    Means skip missing values; the clustering itself counts them as 0.
+    """
+    ensure_checkpoint_dir(summary.sparkSession)
+    summary = summary.checkpoint()  # read by every pass of the clustering
+    changed = F.greatest("ever_upgraded", "ever_reduced")
     return (
-        segments.groupBy("segment")
+        summary.join(customer_segments(summary).select("cust_id", "segment"), "cust_id")
+        .groupBy("segment")
         .agg(
             F.count(F.lit(1)).alias("customers"),
-            *[F.round(F.avg(c), 3).alias(f"avg_{c}") for c in SEGMENT_FEATURES],
+            F.avg("tenure_days").alias("avg_tenure_days"),
+            F.avg(F.col("current_price").cast("double")).alias("avg_price"),
+            F.avg(changed).alias("plan_change_rate"),
+            F.avg("is_churned").alias("churn_rate"),
         )
         .orderBy("segment")
     )
 
 
+def lifetime_value_forecast(clean: DataFrame, cutoff: _dt.date | str = AS_OF_DEFAULT, months: int = 12) -> DataFrame:
+    """Revenue to expect in the next ``months`` from every customer active at ``cutoff``.
+
+    The churn score is the chance of churning within a quarter, so a customer is still there after
+    m months with the chance (1 - score) ** (m / 3).  What their full price would bring beyond
+    that is at risk.  Rows dated after the cutoff, and undated ones, are not looked at.
+    """
+    known = clean.where(F.col("transaction_date") <= F.lit(cutoff).cast("date"))
+    scores = churn_propensity(known, cutoff).scores.select("cust_id", "churn_score")
+    prices = known.groupBy("cust_id").agg(F.max_by(F.struct("subscription_price"), order_key())["subscription_price"].alias("current_price"))
+    stays = 1 - F.col("churn_score")
+    expected = F.col("current_price").cast("double") * sum((F.pow(stays, F.lit(m / 3)) for m in range(1, months + 1)), F.lit(0.0))
+    return scores.join(prices, "cust_id").select(
+        "cust_id", "churn_score", "current_price", expected.alias("expected_revenue"), (months * F.col("current_price").cast("double") - expected).alias("value_at_risk")
+    )
+
+
 __all__ = [
     "PropensityResult",
     "churn_propensity",
     "customer_segments",
     "features_at",
+    "lifetime_value_forecast",
     "model_evaluation",
     "mrr_forecast",
     "segment_profiles",

@@ -56,7 +56,8 @@ def _clean_ledger_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary(spark: SparkSession, data_dir: str, as_of: _dt.date | str = AS_OF_DEFAULT) -> DataFrame:
-    return customers.customer_summary(clean_ledger(spark, data_dir), as_of)
+    """The customer summary.  It needs no lifecycle numbers, so the ledger is not joined for them."""
+    return customers.customer_summary(drop_duplicate_churns(spark, data_dir), as_of)
 
 
 # --------------------------------------------------------------------------- #
@@ -417,3 +418,13 @@ def churn_hazard_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 def survival_curve_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kaplan-Meier survival per acquisition channel."""
     return segments.survival_curve(summary(spark, data_dir), "referral_type")
+
+
+def customer_lifetime_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected revenue of the next twelve months and value at risk of every active customer."""
+    return models.lifetime_value_forecast(clean_ledger(spark, data_dir))
+
+
+def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the customers of each behaviour segment are like."""
+    return models.segment_profiles(summary(spark, data_dir))

@@ -17,7 +17,6 @@ from churnwise.operators import (
     lifecycle,
     monthly,
     quality,
-    reports,
     segments,
 )
 
@@ -48,12 +47,6 @@ REMAINING_REPEAT_CHURNERS_SQL = audits.REPEAT_CHURNERS_SQL.format(src="clean")
 RESUBSCRIBER_HISTORY_SQL = audits.RESUBSCRIBER_HISTORY_SQL
 
 
-CHANNEL_RETENTION_SQL = reports.CHANNEL_RETENTION_SQL
-CHURN_TIMING_BY_COUNTRY_SQL = reports.CHURN_TIMING_BY_COUNTRY_SQL
-TIER_TRANSITIONS_SQL = reports.TIER_TRANSITIONS_SQL
-UPGRADER_TENURE_SQL = reports.UPGRADER_TENURE_SQL
-COHORT_RETENTION_SQL = reports.COHORT_RETENTION_SQL
-COHORT_RETENTION_BY_YEAR_SQL = reports.COHORT_RETENTION_BY_YEAR_SQL
 
 KPI_OVERVIEW_SQL = dashboard.KPI_OVERVIEW_SQL
 COUNTRY_CHURN_SQL = dashboard.COUNTRY_CHURN_SQL

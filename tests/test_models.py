@@ -5,6 +5,7 @@ ROC AUC beats chance clearly."""
 from __future__ import annotations
 
 from churnwise.operators import cleaning, models
+from churnwise.operators.customers import customer_summary
 from churnwise.sources.ledger import read_ledger
 from tests.compare import run_reference
 
@@ -57,3 +58,20 @@ def test_forecast_starts_after_the_last_month_and_uses_all_months(spark):
     found = {(r.customer_country, str(r.month)): r for r in models.mrr_forecast(months).collect()}
     assert float(found["A", "2022-06-01"].forecast_mrr) == 600.0
     assert found["B", "2022-06-01"].history_months == 5 and len(found) == 12
+
+
+def test_lifetime_value_and_profiles_follow_their_rules(spark, data_root):
+    clean = cleaning.build_clean_ledger(read_ledger(spark, f"{data_root}/sf0.001"))
+    rows = models.lifetime_value_forecast(clean, "2022-06-30", months=3).collect()
+    assert {r.cust_id for r in rows} == {r.cust_id for r in models.churn_propensity(clean, "2022-06-30").scores.collect()}
+    for r in rows:
+        if r.current_price is None:
+            assert r.expected_revenue is None and r.value_at_risk is None
+        else:
+            expected = float(r.current_price) * sum((1 - r.churn_score) ** (m / 3) for m in (1, 2, 3))
+            assert abs(r.expected_revenue - expected) < 1e-6 and abs(r.expected_revenue + r.value_at_risk - 3 * float(r.current_price)) < 1e-6
+    summary = customer_summary(clean)
+    profiles = models.segment_profiles(summary).collect()
+    total = summary.selectExpr("count(*) n", "sum(is_churned) churned", "avg(tenure_days) tenure").first()
+    assert sum(p.customers for p in profiles) == total.n and 2 <= len(profiles) <= 10
+    assert round(sum(p.customers * p.churn_rate for p in profiles)) == total.churned

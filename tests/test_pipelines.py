@@ -244,6 +244,19 @@ def test_plan_history_rewrites_only_changed_customers(spark, raw, scratch_dir):
     assert len(batches) == 3 and {r["count"] for r in batches if r.batch > -1} != {0}
 
 
+def test_arrival_days_are_stored_once_complete(spark, raw, scratch_dir):
+    """Made-up arrivals: rows of three days, the last of them in two parts."""
+    day = lambda n, hour: raw.limit(4).withColumn("loaded_at", F.lit(f"2022-05-0{n}T{hour:02}:00:00Z").cast("timestamp"))
+    stored = []
+    for part in (day(1, 3).union(day(2, 4)), day(2, 9), day(3, 1)):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/landing")
+        rows = ledger_streams.read_stream(spark, f"{scratch_dir}/landing", RAW_SCHEMA, "part-*.parquet")
+        found = ledger_streams.monitor_arrivals(rows, f"{scratch_dir}/arrivals").collect()
+        complete = spark.read.parquet(f"{scratch_dir}/arrivals/days").collect()
+        stored.append((sorted(r.arrived_rows for r in found), len(complete)))
+    assert stored == [([4, 4], 1), ([4, 8], 1), ([4, 4, 8], 2)]
+
+
 def test_future_dated_churn_closes_no_day(spark, scratch_dir, raw):
     """Made-up cancellations, each landing two days after its day, one dated far ahead."""
     days = [f"2022-03-{day:02}" for day in range(1, 29)]
