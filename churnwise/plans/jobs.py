@@ -21,6 +21,7 @@ from churnwise.operators import (
     campaigns,
     channels,
     cleaning,
+    comparisons,
     customers,
     dashboard,
     hazards,
@@ -428,3 +429,23 @@ def customer_lifetime_value_forecast(spark: SparkSession, data_dir: str) -> Data
 def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the customers of each behaviour segment are like."""
     return models.segment_profiles(summary(spark, data_dir))
+
+
+# --------------------------------------------------------------------------- #
+# Comparisons over time
+# --------------------------------------------------------------------------- #
+
+
+def net_revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of a year ago that is still there, with and without upgrades."""
+    return comparisons.net_revenue_retention(customer_monthly_state(spark, data_dir))
+
+
+def price_rise_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sign-ups and churn before and after each list-price rise."""
+    return comparisons.price_rise_response(clean_ledger(spark, data_dir), read_plan_catalog(spark, data_dir))
+
+
+def cohort_mix_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether newer sign-up years retain better by their channels or by the mix of channels."""
+    return comparisons.cohort_mix_effect(summary(spark, data_dir), channel_name_map(spark, data_dir))
