@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.llm.storage import stored
+from churnwise.sources.tables import new_run_folder
 
 WEIGHTS = (3, 1, 2)
 CORPUS_SHARE = 1.5
@@ -32,8 +33,9 @@ BLOCKS_PER_SHARD = 128
 #: a class of its own while there are fewer.
 MAX_QUOTAS = 1 << 22
 MAX_CLASSES = 4096
-#: Quotas in one row of the table through which they reach the tasks.
-_QUOTAS_PER_ROW = 20_000
+#: Quotas written at once to the table through which they reach the tasks.
+_QUOTAS_PER_WRITE = 100_000
+_QUOTA = "class:int,from:bigint,to:bigint,shard:int"
 
 
 def word_count(text: Column) -> Column:
@@ -86,9 +88,12 @@ def _shard_of_draws(draws: DataFrame, shards: int, seed: int) -> DataFrame:
         for s in range(shards)
         if dealt[s, i]
     ]
-    rows = [(json.dumps(stretches[i : i + _QUOTAS_PER_ROW]),) for i in range(0, len(stretches), _QUOTAS_PER_ROW)]
-    quotas = F.from_json("quotas", "array<struct<class:int,from:bigint,to:bigint,shard:int>>")
-    table = stored(draws.sparkSession.createDataFrame(rows, "quotas string").select(F.inline(quotas)), "quotas")
+    # Written in parts, so that no plan holds all quotas; the first part is there even if it is empty.
+    spark, path = draws.sparkSession, new_run_folder(draws.sparkSession, "quotas")
+    for at in range(0, max(1, len(stretches)), _QUOTAS_PER_WRITE):
+        part = F.from_json(F.lit(json.dumps(stretches[at : at + _QUOTAS_PER_WRITE])), f"array<struct<{_QUOTA}>>")
+        spark.range(1).select(F.inline(part)).write.mode("append").parquet(path)
+    table = spark.read.schema(_QUOTA.replace(":", " ")).parquet(path)
     slots = table.select("class", F.explode(F.sequence("from", "to")).alias("turn"), "shard")
     permuted = Window.partitionBy("class").orderBy(F.xxhash64("source", "block", "pass", F.lit(seed)), "source", "block", "pass")
     turn = (F.row_number().over(permuted) - 1).cast("long")
