@@ -26,6 +26,23 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _URL = re.compile(r"(?:[^\s/?#@<>\"']*@)?[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+(?::[0-9]+)?(?:[/?#][^\s<>\"']*)?")
 _ACCOUNT = re.compile(r"[\"']?[ \t]{0,3}[=:#][ \t]{0,3}[\"']?([A-Za-z0-9_+/-]{6,})")
+#: A number that follows its cue without a sign between them, as in "account number 12345678".
+_NUMBER = re.compile(r"(?:[ \t]{1,3}(?:number|no\.?|nr\.?))?[ \t:#]{1,3}([0-9]{6,})(?![0-9A-Za-z])", re.I)
+_NUMBER_CUES = ("account", "iban", "passport", "ssn")
+#: An IBAN, in one piece or in groups; its check digits tell where it ends.
+_IBAN = re.compile(r"[ \t:=#]{1,4}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
+
+
+def _iban_end(text: str, start: int, end: int) -> int:
+    """End of the longest IBAN from ``start`` on that ends before a blank or at ``end``, else 0."""
+    while end > start:
+        code = text[start:end].replace(" ", "")
+        if len(code) < 15:
+            return 0
+        if int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1:
+            return end
+        end = text.rfind(" ", start, end)
+    return 0
 
 
 @lru_cache(maxsize=1)
@@ -94,8 +111,14 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
         elif anchor == "url":
             if at >= done["url"] and (m := _URL.match(text, last + 1)):
                 close("url", at, last + 1 + len(m[0].rstrip(".,;:!?)")), True)
-        elif last >= done["account"] and (m := _ACCOUNT.match(text, last + 1)):
-            close("account", m.start(1), m.end(1), any("0" <= c <= "9" for c in m[1]))
+        elif last >= done["account"]:
+            cue = text[at : last + 1].lower()
+            if cue == "iban" and (m := _IBAN.match(text, last + 1)) and (end := _iban_end(text, m.start(1), m.end(1))):
+                close("account", m.start(1), end, True)
+            elif m := _ACCOUNT.match(text, last + 1):
+                close("account", m.start(1), m.end(1), any("0" <= c <= "9" for c in m[1]))
+            elif cue in _NUMBER_CUES and (m := _NUMBER.match(text, last + 1)):
+                close("account", m.start(1), m.end(1), True)
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 

@@ -182,3 +182,13 @@ def test_personal_data_equals_patterns_on_random_text():
         expected = {(k, *m.span()) for k, p in patterns.items() for m in re.finditer(p, text) if valid[k](m[0])}
         assert {s for s in personal_data.find_spans(text) if s[0] in patterns} == expected
     assert ("card", 5, 24) in personal_data.find_spans("card 4111 1111 1111 1111")
+
+
+def test_accounts_are_found_in_the_forms_people_write():
+    """Made-up account numbers; the IBANs are the usual public examples."""
+    found = lambda text: [text[start:end] for kind, start, end in personal_data.find_spans(text) if kind == "account"]
+    assert found("IBAN: DE89 3704 0044 0532 0130 00 BIC X") == ["DE89 3704 0044 0532 0130 00"]
+    assert found("IBAN DE89370400440532013000, please") == ["DE89370400440532013000"]
+    assert found("iban GB82 WEST 1234 5698 7654 32") == ["GB82 WEST 1234 5698 7654 32"]
+    assert found("My account number 12345678 and Account: ab12cd34") == ["12345678", "ab12cd34"]
+    assert found("IBAN DE88 3704 0044 0532 0130 00. On account of 123456789 people, 98765432 accounts in 2021") == []
