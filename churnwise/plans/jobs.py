@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnwise.functions.expressions import AS_OF_DEFAULT
 from churnwise.operators import (
@@ -154,7 +155,10 @@ def customer_summary_first_churn(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def customer_snapshot_at(spark: SparkSession, data_dir: str, as_of: _dt.date | str = "2021-06-30") -> DataFrame:
-    return customers.customer_snapshot_at(clean_ledger(spark, data_dir), as_of)
+    """The customer summary as it stood on a past day.  Later rows change no cleaning rule for earlier
+    ones, so they are left out before the ledger is cleaned."""
+    known = standardized_ledger(spark, data_dir).where(F.col("transaction_date") <= F.lit(as_of).cast("date"))
+    return customers.customer_snapshot_at(cleaning.drop_duplicate_churns(known), as_of)
 
 
 # --------------------------------------------------------------------------- #

@@ -10,7 +10,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from churnwise.operators import audits, campaigns, channels, hazards
-from churnwise.operators.customers import SUMMARY_COLUMNS
+from churnwise.operators.customers import SUMMARY_COLUMNS, customer_snapshot_at
+from churnwise.plans import jobs
 
 LEDGER = "event_seq long, cust_id long, transaction_type string, transaction_date date, subscription_type string, subscription_price decimal(10,2), customer_country string, referral_type string"
 START = datetime.date(2021, 1, 1)
@@ -68,6 +69,13 @@ def test_no_ledger_join_on_the_customer_alone(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_snapshot_ignores_later_rows_before_and_after_cleaning(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    snapshot = jobs.customer_snapshot_at(spark, data_dir, "2021-06-30")
+    expected = customer_snapshot_at(jobs.clean_ledger(spark, data_dir), "2021-06-30")
+    assert sorted(map(str, snapshot.collect())) == sorted(map(str, expected.collect())) and not snapshot.isEmpty()
+
+
 def _brute_force(people, columns):
     """Newton steps over every churn's own risk set; people are (first levels, day of upgrade, last day, churned)."""
     def x(person, day):
