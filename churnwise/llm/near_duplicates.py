@@ -1,10 +1,14 @@
 """Near-duplicate documents: an n-gram Jaccard join over a MinHash LSH forest.
 
 Documents with the same set of word shingles form one text.  Every text gets a signature in
-each tree of the forest; texts that share a signature's prefix are candidates, with the
-prefix shortened until links at the threshold are found with the target recall.  Candidate
-sets are then compared exactly, in blocks, so that neither a task nor an intermediate table
-holds all pairs of a large group.
+each tree of the forest, a row of MinHash values written so that signatures sort like the paths
+of a prefix trie.  Texts that share a prefix in some tree are candidates.
+
+How long that prefix may be is measured: all texts are sorted by their signature in the first
+tree, which brings similar ones together, and the other trees show how many of these neighbours
+would have been found by each prefix length.  The prefix is shortened until the target recall is
+reached.  Candidate sets are then compared exactly, in blocks, so that neither a task nor an
+intermediate table holds all pairs of a large group.
 """
 
 from __future__ import annotations
@@ -23,22 +27,62 @@ from churnwise.llm.storage import stored
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 TREES = 16
-LONGEST_PREFIX = 8
+LONGEST_PREFIX = 6
 TARGET_RECALL = 0.999
+#: Recall is measured on neighbours whose similarity exceeds the threshold by less than this:
+#: they are the hardest to find.
+HARDEST = 0.05
+#: Pairs right at the threshold, with the recall that chance gives them, that count beside the
+#: measured ones.  They decide where few texts are similar.
+ASSUMED_PAIRS = 1000
 #: Texts, and shingles, that one side of a block comparison holds on average at most.
 BLOCK_TEXTS = 512
 BLOCK_SHINGLES = 1_000_000
 
 
-def prefix_length(threshold: float = THRESHOLD, trees: int = TREES, recall: float = TARGET_RECALL) -> int:
-    """Shorten the matched prefix until a pair at the threshold shares one in some tree with
-    probability ``recall``; pairs above the threshold are found more surely still."""
+def shared_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare each signature of a sorted run with the next one: how many of the hardest pairs
+    share a prefix of which ``length`` at most, in any tree but the one they are sorted by."""
+    last = np.empty((0, TREES, LONGEST_PREFIX), np.uint16)
+    for batch in batches:
+        signatures = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint16)
+        run = np.concatenate([last, signatures.reshape(-1, TREES, LONGEST_PREFIX)])
+        last = run[-1:]
+        equal = (run[1:] == run[:-1])[:, 1:]
+        similarity = equal.mean((1, 2))
+        hardest = equal[(similarity >= THRESHOLD) & (similarity < THRESHOLD + HARDEST)]
+        lengths, pairs = np.unique(np.logical_and.accumulate(hardest, 2).sum(2).max(1), return_counts=True)
+        yield pa.RecordBatch.from_pydict({"length": lengths.astype(np.int64), "pairs": pairs.astype(np.int64)})
+
+
+def prefix_length(shared: dict[int, int], recall: float = TARGET_RECALL) -> int:
+    """Shorten the matched prefix until the share of pairs found reaches ``recall``.
+
+    ``shared`` counts measured pairs by the longest prefix they have in common in some tree.
+    """
     length = LONGEST_PREFIX
-    while length > 1 and 1 - (1 - threshold**length) ** trees < recall:
+    while length > 1:
+        assumed = ASSUMED_PAIRS * (1 - (1 - THRESHOLD**length) ** (TREES - 1))
+        found = sum(pairs for longest, pairs in shared.items() if longest >= length)
+        if found + assumed >= recall * (sum(shared.values()) + ASSUMED_PAIRS):
+            break
         length -= 1
     return length
 
 
+def measure_prefix_length(sketches: DataFrame) -> int:
+    """The prefix length that the signatures of all texts call for.
+
+    Ranges of the sorted order are dealt to tasks; the row number keeps copies from sharing one range.
+    """
+    lead = F.substring("signature", 1, 2 * LONGEST_PREFIX)
+    order = [lead.alias("lead"), F.col("key.a").alias("tie"), F.monotonically_increasing_id().alias("row")]
+    rows = sketches.filter("key is not null").select(*order, "signature")
+    neighbours = rows.repartitionByRange("lead", "tie", "row").sortWithinPartitions("lead", "tie", "row").select("signature")
+    found = neighbours.mapInArrow(shared_prefixes, "length long, pairs long").groupBy("length").agg(F.sum("pairs"))
+    return prefix_length(dict(found.collect()))  # a row per length
+
+
 def shingle_sets(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per piece of the column: each text's number of distinct shingles, and these as sorted
     hashes text by text.  One to four words make a single shingle; no word makes none."""
@@ -60,33 +104,36 @@ def shingle_sets(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.bincount(owner[new], minlength=len(found.per_text)), shingles[new]
 
 
-def _forest_keys(shingles: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """Hash of each text's signature prefix in every tree."""
-    factors = words.mix(np.arange(1, TREES * length + 1, dtype=np.uint64)) | np.uint64(1)
-    keys = np.zeros((len(starts), TREES), np.uint64)
+def _signatures(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Each text's MinHash values, tree by tree, as 16-bit numbers whose bytes sort like them."""
+    factors = words.mix(np.arange(1, TREES * LONGEST_PREFIX + 1, dtype=np.uint64)) | np.uint64(1)
+    values = np.empty((len(starts), len(factors)), ">u2")
     for i, factor in enumerate(factors):
         low = np.minimum.reduceat((shingles ^ (factor >> np.uint64(7))) * factor, starts)
-        keys[:, i // length] = words.mix(keys[:, i // length] * np.uint64(31) + low)
-    return keys
+        values[:, i] = words.mix(low) >> np.uint64(48)
+    return values
 
 
-def sketch(column: pa.Array, length: int) -> pa.Array:
-    """Per text: a 128-bit key of its shingle set, the set's size and its key in every tree.
+def sketch(column: pa.Array) -> pa.Array:
+    """Per text: a 128-bit key of its shingle set, the set's size and its signature in all trees.
     A text without words has a null sketch."""
-    sizes, parts = [], []
+    sizes, keys, signatures = [], [], []
     for size, shingles in shingle_sets(column):
         sizes.append(size)
         if len(shingles):
             starts = (np.cumsum(size) - size)[size > 0]
-            sums = [np.add.reduceat(words.mix(shingles ^ np.uint64(salt)), starts) for salt in (1, 2)]
-            parts.append(np.column_stack([*sums, _forest_keys(shingles, starts, length)]))
+            keys.append(np.column_stack([np.add.reduceat(words.mix(shingles ^ np.uint64(salt)), starts) for salt in (1, 2)]))
+            signatures.append(_signatures(shingles, starts))
     size = np.concatenate(sizes) if sizes else np.empty(0, np.int64)
-    values = np.zeros((len(size), TREES + 2), np.int64)
-    if parts:
-        values[size > 0] = np.concatenate(parts).view(np.int64)
-    trees = pa.ListArray.from_arrays(np.arange(0, len(size) * TREES + 1, TREES, np.int32), values[:, 2:].ravel())
-    key = pa.StructArray.from_arrays([pa.array(values[:, 0]), pa.array(values[:, 1])], ["a", "b"])
-    return pa.StructArray.from_arrays([key, pa.array(size, pa.int64()), trees], ["key", "size", "trees"], mask=pa.array(size == 0))
+    key, signature = np.zeros((len(size), 2), np.int64), np.zeros((len(size), TREES * LONGEST_PREFIX), ">u2")
+    if keys:
+        key[size > 0] = np.concatenate(keys).view(np.int64)
+        signature[size > 0] = np.concatenate(signatures)
+    width = pa.binary(2 * TREES * LONGEST_PREFIX)
+    signature = pa.FixedSizeBinaryArray.from_buffers(width, len(size), [None, pa.py_buffer(signature.tobytes())])
+    key = pa.StructArray.from_arrays([pa.array(key[:, 0]), pa.array(key[:, 1])], ["a", "b"])
+    columns = [key, pa.array(size, pa.int64()), signature.cast(pa.binary())]
+    return pa.StructArray.from_arrays(columns, ["key", "size", "signature"], mask=pa.array(size == 0))
 
 
 def compare_block(group: pa.Table) -> pa.Table:
@@ -176,16 +223,18 @@ def _similar_texts(documents: DataFrame, texts: DataFrame) -> DataFrame:
 def _classes(documents: DataFrame) -> DataFrame:
     """Per document its ``place`` (doc_id and text hash, nulls last), the first place with the
     same shingles (``text``), the first place of its class (``class``) and ``n_links``."""
-    length = prefix_length()
 
-    @F.arrow_udf("struct<key:struct<a:bigint,b:bigint>,size:bigint,trees:array<bigint>>")
+    @F.arrow_udf("struct<key:struct<a:bigint,b:bigint>,size:bigint,signature:binary>")
     def sketched(column: pa.Array) -> pa.Array:
-        return sketch(column, length)
+        return sketch(column)
 
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", F.xxhash64("text").alias("text_hash"))
     rows = stored(documents.select(place.alias("place"), sketched("text").alias("s")).select("place", "s.*"), "sketches")
+    length = measure_prefix_length(rows)
+    prefixes = [F.substring("signature", 1 + 2 * LONGEST_PREFIX * tree, 2 * length) for tree in range(TREES)]
     texts = (
         rows.filter("key is not null")
+        .withColumn("trees", F.array(*[F.xxhash64(prefix) for prefix in prefixes]))
         .groupBy("key")
         .agg(F.min("place").alias("text"), F.max("size").alias("size"), F.min("trees").alias("trees"))
     )

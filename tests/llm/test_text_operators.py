@@ -50,9 +50,50 @@ def test_empty_tables_give_empty_results(documents):
     assert contamination.find_benchmark_words(nothing, nothing.select(F.col("doc_id").alias("item_id"), "text")).count() == 0
 
 
-def test_prefix_is_shortened_to_the_target_recall():
-    length = near_duplicates.prefix_length(0.8, 16, 0.999)
-    assert 1 - (1 - 0.8**length) ** 16 >= 0.999 > 1 - (1 - 0.8 ** (length + 1)) ** 16
+def test_prefix_is_shortened_to_the_measured_recall():
+    length = near_duplicates.prefix_length
+    # Without similar texts chance decides; measured pairs then shorten the prefix or let it grow.
+    assert length({}) == 4
+    assert length({6: 1_000_000}) == 6
+    assert length({6: 900_000, 5: 99_500, 3: 500}) == 5
+    assert length({6: 900_000, 3: 90_000, 2: 10_000}) == 2
+
+
+def test_neighbours_in_sorted_order_measure_shared_prefixes():
+    """Made-up signatures; the pair of interest spans two batches."""
+    one = np.arange(96, dtype=np.uint16).reshape(16, 6)
+    near = one.copy()
+    near[1:, 5] += 1000  # five of six values stay: a similarity of 0.83, prefixes of five
+    far = near + np.uint16(5000)
+    batches = [pa.RecordBatch.from_pydict({"signature": [x.tobytes() for x in part]}) for part in ([one, one], [near, far], [])]
+    found = [row for batch in near_duplicates.shared_prefixes(iter(batches)) for row in batch.to_pylist()]
+    assert found == [{"length": 5, "pairs": 1}]
+
+
+def test_near_duplicates_equal_comparing_all_pairs(spark):
+    """Made-up texts in groups, each text changed in some words, so that similarities spread around the threshold."""
+    rng = random.Random(6)
+    texts = []
+    for _ in range(60):
+        base = _text(rng, rng.choice([3, 30, 150, 300])).split(" ")
+        for _ in range(8):
+            text = list(base)
+            for _ in range(rng.choice([0, 1, 2, 3, 5])):
+                text[rng.randrange(len(text))] = f"new{rng.randrange(10**6)}"
+            texts.append(" ".join(text))
+    sets = [frozenset(tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))) for w in (t.split(" ") for t in texts)]
+    different = list(dict.fromkeys(sets))
+    links = dict.fromkeys(different, 0)
+    for i, a in enumerate(different):
+        for b in different[:i]:
+            if len(a & b) >= 0.8 * len(a | b):
+                links[a] += 1
+                links[b] += 1
+    found = near_duplicates.near_duplicates(spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], SCHEMA))
+    counted = {r.doc_id: r.n_links for r in found.collect()}
+    expected = {i: links[shingles] for i, shingles in enumerate(sets)}
+    assert sum(expected.values()) > 500 and all(counted[i] <= n for i, n in expected.items())
+    assert sum(counted.values()) >= 0.995 * sum(expected.values())
 
 
 def _near(a: list[str], b: list[str]) -> bool:
