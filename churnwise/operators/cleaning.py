@@ -44,13 +44,13 @@ def valid_dates(raw: DataFrame) -> DataFrame:
     return raw.where(~is_bad_date("transaction_date"))
 
 
-def standardize(raw: DataFrame) -> DataFrame:
+def standardize(raw: DataFrame, *load_columns: str) -> DataFrame:
     """Upper-case the type, parse the date and title-case the channel.
 
     Rows with an unparseable date are left out (see
     :func:`quarantine_invalid_rows`).  Nothing is trimmed, so ``' churn'``
     becomes ``' CHURN'``; every other column passes unchanged and the load
-    columns are dropped.  A pure projection: no shuffle.
+    columns are dropped but for those named.  A pure projection: no shuffle.
     """
     return valid_dates(raw).select(
         "event_seq",
@@ -63,6 +63,7 @@ def standardize(raw: DataFrame) -> DataFrame:
         "age_group",
         "customer_country",
         title_case("referral_type").alias("referral_type"),
+        *load_columns,
     )
 
 

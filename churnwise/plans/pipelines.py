@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.functions.expressions import month_of
-from churnwise.operators import audits, cleaning, customers, dashboard, fixes, quality, reports, revenue
+from churnwise.operators import anonymity, audits, channels, cleaning, closing, customers, dashboard, fixes, quality, reports, revenue
 from churnwise.plans import upkeep
 from churnwise.sources.ledger import (
     CATALOG_TABLE,
@@ -136,6 +136,36 @@ def publish_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(summary, "customer_summary", job_folder(spark, "published", data_dir))
 
 
+def publish_anonymous_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Publish customer rows in which every combination of identifying values stands on ``k``
+    customers.  The stored rows are checked first; an earlier version stays if they fail."""
+    folder = job_folder(spark, "anonymous_customers", data_dir)
+    clean = store_clean_ledger(read_ledger(spark, data_dir), folder)
+    found = anonymity.anonymous_customers(customers.customer_summary(clean), channels.channel_name_map(clean), k)
+    checked = replace_table(found, f"{folder}/checked")
+    smallest = anonymity.smallest_group(checked)
+    if smallest is not None and smallest < k:
+        raise ValueError(f"a combination stands on {smallest} customers, fewer than {k}; nothing is published")
+    return publish_table(checked, "anonymous_customers", folder)
+
+
+def close_revenue_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post each month's change of the revenue movement once, for finance.
+
+    Months that are closed already stay as they were posted, so run it when the last month of the
+    ledger has ended.
+    """
+    path = f"{job_folder(spark, 'revenue_closes', data_dir)}/postings"
+    postings = closing.revenue_postings(read_ledger(spark, data_dir))
+    stored = spark.read.schema(postings.schema)
+    if _done(spark, path):
+        closed = [row.close_month for row in stored.parquet(path).select("close_month").distinct().collect()]
+        postings = postings.where(~F.col("close_month").isin(closed))
+    writer = postings.repartition("close_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("close_month").parquet(path)
+    return stored.parquet(path).select(*postings.columns)
+
+
 def dashboard_reports(clean: DataFrame, summary: DataFrame) -> dict[str, DataFrame]:
     """The summary and the six dashboard reports, by published name."""
     return {
@@ -309,6 +339,8 @@ __all__ = [
     "audit_clean_ledger",
     "audit_raw_ledger",
     "build_clean_ledger",
+    "close_revenue_months",
+    "publish_anonymous_customers",
     "publish_customer_summary",
     "publish_dashboard_reports",
     "quarantine_invalid_rows",
