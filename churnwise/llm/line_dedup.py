@@ -8,16 +8,25 @@ and equal keys are joined.  Words are what single blanks separate.
 
 Lines one word apart agree in their first or in their last half, so only lines that share
 such an end with another line emit their variants; that loses no pair.
+
+In a chain of lines, each near the next only, whether a line stays hangs on all lines before it.
+A chain is followed over :data:`ORDERED_ROUNDS` rounds, two lines each.  What is left of a longer
+one is settled in a random order, in rounds that grow with the logarithm of its length: there too
+a line goes only if a near line stays, but that line may come later.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm.storage import stored
 
 MIN_WORDS = 10
+#: Rounds in which the earliest of near lines stays, before chance decides.
+ORDERED_ROUNDS = 8
 _MASK = (1 << 62) - 1
 
 
@@ -97,11 +106,15 @@ def _later_than_kept(members: DataFrame) -> DataFrame:
     other: those that share a group with an earlier line that stays.
 
     In each round the lines that come first in all their groups stay, and the rest of these
-    groups goes; what is left is judged again without them.
+    groups goes; what is left is judged again without them.  After :data:`ORDERED_ROUNDS` rounds
+    a new random order in each round tells which line comes first.
     """
     dropped = members.select("place").limit(0)
-    while not members.isEmpty():
-        first = members.groupBy("group").agg(F.min("place").alias("first"))
+    for number in count():
+        if members.isEmpty():
+            return dropped
+        chance = F.min_by("place", F.xxhash64("place", F.lit(number)))
+        first = members.groupBy("group").agg((F.min("place") if number < ORDERED_ROUNDS else chance).alias("first"))
         leads = F.col("place") == F.col("first")
         judged = stored(members.join(first, "group").withColumn("leads", leads), "judged-lines")
         kept = judged.groupBy("place").agg(F.bool_and("leads").alias("stays")).filter("stays").select(F.col("place").alias("first"))
@@ -109,7 +122,6 @@ def _later_than_kept(members: DataFrame) -> DataFrame:
         dropped = dropped.union(gone)
         settled = kept.select(F.col("first").alias("place")).union(gone)
         members = stored(members.join(settled, "place", "left_anti"), "open-lines")
-    return dropped
 
 
 def _near_lines(documents: DataFrame, distinct: DataFrame) -> DataFrame:

@@ -135,6 +135,58 @@ def test_lines_stay_unless_a_line_that_stays_is_near(spark):
     assert {r.document.doc_id for r in found.collect() if r.n_dropped} == {3}
 
 
+def test_long_chains_of_near_lines_are_settled_in_few_rounds(spark, monkeypatch):
+    """Made-up lines; each has one word other than the line before it."""
+    monkeypatch.setattr(line_dedup, "ORDERED_ROUNDS", 1)
+    rounds, stored = [], line_dedup.stored
+    monkeypatch.setattr(line_dedup, "stored", lambda df, purpose: rounds.append(purpose) or stored(df, purpose))
+    line, lines = [f"w{i}" for i in range(12)], []
+    for i in range(80):
+        line = [*line[: i % 12], f"new{i}", *line[i % 12 + 1 :]]
+        lines.append(line)
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame([(i, " ".join(x), None, None) for i, x in enumerate(lines)], SCHEMA))
+    gone = {r.document.doc_id for r in found.collect() if r.n_dropped}
+    stay = [x for i, x in enumerate(lines) if i not in gone]
+    assert lines[0] in stay and not any(_near(a, b) for a, b in zip(stay, stay[1:]))
+    assert all(any(_near(lines[i], x) for x in stay) for i in gone)
+    assert rounds.count("judged-lines") < 12
+
+
+def _split_words(text: str) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+
+
+def _benchmark_words(text: str, items: dict[str, str]) -> tuple[set[int], set[str]]:
+    """Plain search for every window of every item."""
+    words, hits, found = _split_words(text), set(), set()
+    for item, own in ((item, _split_words(own)) for item, own in items.items()):
+        n = min(len(own), contamination.WINDOW_WORDS)
+        windows = {tuple(own[i : i + n]) for i in range(len(own) - n + 1)} if own else set()
+        for i in range(len(words) - n + 1):
+            if tuple(words[i : i + n]) in windows:
+                hits.update(range(i, i + n))
+                found.add(item)
+    return hits, found
+
+
+@pytest.mark.parametrize("equal_hashes", [False, True])
+def test_benchmark_search_equals_plain_search(monkeypatch, equal_hashes):
+    """Made-up texts of few words, so that windows recur; also where all windows share one hash."""
+    if equal_hashes:
+        plain = contamination.words.hash_windows
+        monkeypatch.setattr(contamination.words, "hash_windows", lambda *a: (plain(*a)[0], plain(*a)[1] * np.uint64(0)))
+    rng = random.Random(8)
+    some = lambda n: "".join(rng.choice(["a", "B", "É", "ß1"]) + rng.choice([" ", ", ", "\n"]) for _ in range(n))
+    long = [some(14) for _ in range(5)]
+    items = {str(i): text for i, text in enumerate([*long, long[0], some(7), some(3) + "rare", "", "--"])}
+    pieces = [" ".join(_split_words(text)) for text in items.values()]
+    index = contamination.WindowIndex(pa.array(pieces), list(items))
+    texts = [some(rng.randrange(40)) + rng.choice([*items.values()]) + some(5) for _ in range(60)] + ["", None, long[1][:9]]
+    for text, row in zip(texts, contamination.scan(pa.array(texts), index).to_pylist(), strict=True):
+        hits, found = _benchmark_words(text or "", items)
+        assert (set(row["hits"]), row["items"]) == (hits, sorted(found))
+
+
 def test_benchmark_words_are_found_in_one_or_more_blocks(spark, documents):
     rng = random.Random(3)
     passage = _text(rng, 14)
