@@ -183,5 +183,11 @@ def test_history_steps_reuse_the_clean_ledger_partitioning(spark, raw):
             return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
         assert exchanges(True) < exchanges(False)
+        # One scan for all columns of the movement, one for the days on which churns are dropped.
+        # Adaptive plans show reused shuffles only once they run.
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        kept = cleaning.build_clean_ledger(raw, keep_day_keys=True)
+        assert _scans(revenue.net_revenue_by_country(kept)) == 2
     finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
