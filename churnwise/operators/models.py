@@ -243,11 +243,14 @@ SEGMENT_FEATURES = ["tenure_days", "current_price", "ever_upgraded", "ever_reduc
 def customer_segments(summary: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Behaviour segments from k-means on standardized tenure, price,
     plan-change flags and churn.  Segments are numbered by mean tenure,
-    shortest first, so numbers are stable across runs."""
+    shortest first, so numbers are stable across runs.
+
+    The features are checkpointed, since every pass of the clustering reads them."""
+    ensure_checkpoint_dir(summary.sparkSession)
     data = summary.select(
         "cust_id",
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in SEGMENT_FEATURES],
-    )
+    ).checkpoint()
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="_raw"),
@@ -270,7 +273,7 @@ def segment_profiles(summary: DataFrame) -> DataFrame:
     Means skip missing values; the clustering itself counts them as 0.
     """
     ensure_checkpoint_dir(summary.sparkSession)
-    summary = summary.checkpoint()  # read by every pass of the clustering
+    summary = summary.checkpoint()  # read by the clustering and by the profiles
     changed = F.greatest("ever_upgraded", "ever_reduced")
     return (
         summary.join(customer_segments(summary).select("cust_id", "segment"), "cust_id")
