@@ -226,6 +226,27 @@ def _copy_tables(spark, data_dir, folder):
         spark.read.parquet(f"{data_dir}/{name}.parquet").limit(300).write.parquet(f"{folder}/{name}.parquet")
 
 
+@pytest.fixture(scope="module")
+def part_files(spark, data_dir, tmp_path_factory):
+    """Tables stored as folders of part files."""
+    folder = str(tmp_path_factory.mktemp("part-files"))
+    for name in ("sub_txn", "ledger_fixes"):
+        spark.read.parquet(f"{data_dir}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+STREAMED = [
+    "incremental_ingest",
+    "stream_apply_ledger_fixes",
+]
+
+
+@pytest.mark.parametrize("name", STREAMED)
+def test_streams_read_tables_of_part_files(spark, data_dir, part_files, name):
+    job = getattr(ledger_streams, name)
+    assert same(job(spark, part_files), job(spark, data_dir))
+
+
 def test_refresh_resumes_and_follows_its_input(spark, data_dir, scratch_dir):
     _copy_tables(spark, data_dir, scratch_dir)
     first = {r.step: r.status for r in pipelines.refresh_dashboard(spark, scratch_dir).collect()}
