@@ -238,6 +238,7 @@ def part_files(spark, data_dir, tmp_path_factory):
 STREAMED = [
     "incremental_ingest",
     "stream_apply_ledger_fixes",
+    "stream_clean_ledger",
 ]
 
 
