@@ -239,6 +239,7 @@ STREAMED = [
     "incremental_ingest",
     "stream_apply_ledger_fixes",
     "stream_clean_ledger",
+    "stream_daily_churn_counts",
 ]
 
 
