@@ -240,6 +240,7 @@ STREAMED = [
     "stream_apply_ledger_fixes",
     "stream_clean_ledger",
     "stream_daily_churn_counts",
+    "stream_late_arrival_monitor",
 ]
 
 
