@@ -241,6 +241,7 @@ STREAMED = [
     "stream_clean_ledger",
     "stream_daily_churn_counts",
     "stream_late_arrival_monitor",
+    "stream_customer_summary",
 ]
 
 
