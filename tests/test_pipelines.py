@@ -242,6 +242,7 @@ STREAMED = [
     "stream_daily_churn_counts",
     "stream_late_arrival_monitor",
     "stream_customer_summary",
+    "stream_net_revenue",
 ]
 
 
