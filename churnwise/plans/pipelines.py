@@ -292,9 +292,11 @@ def audit_raw_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run and store the three clean-ledger checks; one row per check."""
-    clean = cleaning.build_clean_ledger(read_ledger(spark, data_dir))
-    return _store_audits(spark, clean_audits(clean), job_folder(spark, "audits_clean", data_dir))
+    """Run and store the three clean-ledger checks; one row per check.  The clean ledger is stored
+    first, since every check reads it, some of them more than once."""
+    folder = job_folder(spark, "audits_clean", data_dir)
+    clean = replace_table(cleaning.build_clean_ledger(read_ledger(spark, data_dir)), f"{folder}/clean_ledger")
+    return _store_audits(spark, clean_audits(clean), folder)
 
 
 # --------------------------------------------------------------------------- #

@@ -78,6 +78,12 @@ def test_partitioned_ledger_rebuilds_only_chosen_months(spark, data_dir, scratch
     assert months[datetime.date(2021, 4, 1)] > 1
 
 
+def test_clean_audits_read_one_stored_ledger(spark, data_dir, batch_clean):
+    paths = {r.audit: r.path for r in pipelines.audit_clean_ledger(spark, data_dir).collect()}
+    folder = paths["resubscriber_history"].rpartition("/")[0]
+    assert len(paths) == 3 and same(spark.read.parquet(f"{folder}/clean_ledger"), batch_clean)
+
+
 def _current(spark, folder, table="clean_ledger"):
     return upkeep.current(spark, folder, table)
 
