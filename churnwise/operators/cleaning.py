@@ -122,8 +122,6 @@ def customer_days(std: DataFrame) -> DataFrame:
     which is what makes a running ``max`` over days enough.
     """
     daily = with_day_keys(std).groupBy(*DAY_KEYS).agg(
-        F.first("cust_id").alias("cust_id"),
-        F.first("transaction_date").alias("transaction_date"),
         F.coalesce(F.bool_or(_is("transaction_type", "CHURN")), F.lit(False)).alias("has_churn"),
         F.coalesce(
             F.bool_or(F.col("transaction_type").isNotNull() & ~_is("transaction_type", "CHURN")),
@@ -136,8 +134,8 @@ def customer_days(std: DataFrame) -> DataFrame:
         .orderBy(F.col("_day_null"), F.col("_day_k"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    last_churn = F.max(F.when(F.col("has_churn"), F.col("transaction_date"))).over(before)
-    last_activity = F.max(F.when(F.col("has_activity"), F.col("transaction_date"))).over(before)
+    last_churn = F.max(F.when(F.col("has_churn") & ~F.col("_day_null"), F.col("_day_k"))).over(before)
+    last_activity = F.max(F.when(F.col("has_activity") & ~F.col("_day_null"), F.col("_day_k"))).over(before)
     dated = ~F.col("_cust_null") & ~F.col("_day_null")
     return daily.select(
         *DAY_KEYS,

@@ -427,7 +427,7 @@ def survival_curve_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_lifetime_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected revenue of the next twelve months and value at risk of every active customer."""
-    return models.lifetime_value_forecast(clean_ledger(spark, data_dir))
+    return models.lifetime_value_forecast(drop_duplicate_churns(spark, data_dir))
 
 
 def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from churnwise.operators import audits, campaigns, channels, hazards
+from churnwise.operators import audits, campaigns, channels, hazards, models
 from churnwise.operators.customers import SUMMARY_COLUMNS, customer_snapshot_at
 from churnwise.plans import jobs
 
@@ -124,3 +125,19 @@ def test_hazard_ratios_equal_a_fit_over_every_risk_set(spark):
     assert set(found) >= {("customer_country", "Sweden"), ("referral_type", "b"), ("initial_tier", "OTHER"), ("upgraded", "yes")}
     for (ratio, error), expected, expected_error in zip(found.values(), ratios, errors):
         assert math.isclose(ratio, expected, rel_tol=1e-6) and math.isclose(error, expected_error, rel_tol=1e-6)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "customer_lifetime_value_forecast",
+    ],
+)
+def test_no_row_is_joined_for_unused_lifecycle_numbers(spark, data_root, monkeypatch, name):
+    """Only churns are matched with their customer's days.  Of the models, just the ledger they get is looked at."""
+    for module, model in [(models, "lifetime_value_forecast"), (hazards, "churn_hazard_ratios"), (models, "churn_propensity"), (models, "upgrade_propensity")]:
+        monkeypatch.setattr(module, model, lambda *frames: frames[-1])
+    monkeypatch.setattr(models, "model_evaluation", lambda found: found["churn_propensity"].unionByName(found["upgrade_propensity"]))
+    plan = getattr(jobs, name)(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "_day_k" in line]
+    assert joins and all("LeftAnti" in line for line in joins)
