@@ -416,7 +416,7 @@ def channel_name_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_hazard_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """How market, channel, first tier, sign-up year and upgrading change the risk of churn."""
-    clean = clean_ledger(spark, data_dir)
+    clean = drop_duplicate_churns(spark, data_dir)
     return hazards.churn_hazard_ratios(customers.customer_summary(clean), clean)
 
 

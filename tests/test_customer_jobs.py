@@ -131,6 +131,7 @@ def test_hazard_ratios_equal_a_fit_over_every_risk_set(spark):
     "name",
     [
         "customer_lifetime_value_forecast",
+        "churn_hazard_ratios",
     ],
 )
 def test_no_row_is_joined_for_unused_lifecycle_numbers(spark, data_root, monkeypatch, name):
