@@ -228,7 +228,7 @@ def tier_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_monthly_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly.customer_monthly_state(clean_ledger(spark, data_dir))
+    return monthly.customer_monthly_state(drop_duplicate_churns(spark, data_dir))
 
 
 def lifetime_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
