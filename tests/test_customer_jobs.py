@@ -133,6 +133,7 @@ def test_hazard_ratios_equal_a_fit_over_every_risk_set(spark):
         "customer_lifetime_value_forecast",
         "churn_hazard_ratios",
         "net_revenue_retention",
+        "monthly_churn_rate",
     ],
 )
 def test_no_row_is_joined_for_unused_lifecycle_numbers(spark, data_root, monkeypatch, name):
