@@ -134,6 +134,7 @@ def test_hazard_ratios_equal_a_fit_over_every_risk_set(spark):
         "churn_hazard_ratios",
         "net_revenue_retention",
         "monthly_churn_rate",
+        "channel_lifetime_value",
     ],
 )
 def test_no_row_is_joined_for_unused_lifecycle_numbers(spark, data_root, monkeypatch, name):
