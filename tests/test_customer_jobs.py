@@ -135,6 +135,7 @@ def test_hazard_ratios_equal_a_fit_over_every_risk_set(spark):
         "net_revenue_retention",
         "monthly_churn_rate",
         "channel_lifetime_value",
+        "cohort_mrr_matrix",
     ],
 )
 def test_no_row_is_joined_for_unused_lifecycle_numbers(spark, data_root, monkeypatch, name):
