@@ -126,7 +126,7 @@ def remaining_repeat_churners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resubscriber_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.resubscriber_history(clean_ledger(spark, data_dir))
+    return audits.resubscriber_history(_clean_ledger_keyed(spark, data_dir))
 
 
 def events_before_signup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,3 +146,13 @@ def test_no_row_is_joined_for_unused_lifecycle_numbers(spark, data_root, monkeyp
     plan = getattr(jobs, name)(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join" in line and "_day_k" in line]
     assert joins and all("LeftAnti" in line for line in joins)
+
+
+def test_resubscriber_history_reuses_the_partitioning_by_day(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    shuffles = lambda rows: rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(_cust_k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert shuffles(jobs.resubscriber_history(spark, folder)) < shuffles(audits.resubscriber_history(jobs.clean_ledger(spark, folder)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
