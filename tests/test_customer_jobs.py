@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from churnwise.operators import audits, campaigns, channels, hazards, models
+from churnwise.operators import audits, campaigns, channels, hazards, models, quality
 from churnwise.operators.customers import SUMMARY_COLUMNS, customer_snapshot_at
 from churnwise.plans import jobs
 
@@ -157,3 +157,13 @@ def test_resubscriber_history_reuses_the_partitioning_by_day(spark, data_root):
         assert shuffles(jobs.resubscriber_history(spark, folder)) < shuffles(audits.resubscriber_history(jobs.clean_ledger(spark, folder)))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_repeated_events_are_grouped_in_more_tasks_on_a_larger_ledger(spark, monkeypatch):
+    rows = [(i, "a") for i in range(400)] + [(7, "a"), (7, "b"), (8, "a"), (9, None)]
+    ledger = spark.createDataFrame(rows, "event_seq long, source_file string")
+    monkeypatch.setattr(quality, "EVENTS_PER_TASK", 10)
+    found = quality.exact_duplicate_rows(ledger)
+    assert "hashpartitioning(event_seq#" in (plan := found._jdf.queryExecution().executedPlan().toString())
+    assert ", 41)" in plan
+    assert sorted(map(tuple, found.collect())) == [(7, 3, 2), (8, 2, 1), (9, 2, 1)]
