@@ -21,17 +21,38 @@ from churnwise.functions.expressions import mean_round, month_of, pct
 
 MONTHS_THROUGH_DEFAULT = _dt.date(2022, 12, 31)
 MONEY = "decimal(20,2)"
+#: What a month-end state can carry of its customer's past: their first month, and whether and in
+#: which country they were subscribed at the end of the month before.
+PAST = ["_first_month", "_open_active", "_open_country"]
 
 
 def _is(value: str) -> Column:
     return F.col("transaction_type").eqNullSafe(F.lit(value))
 
 
-def customer_monthly_state(clean: DataFrame, through: _dt.date | str = MONTHS_THROUGH_DEFAULT) -> DataFrame:
+def with_past(state: DataFrame) -> DataFrame:
+    """Add the columns :data:`PAST` to month-end states.
+
+    States built with ``keep_past`` have them already and are returned as they are; finding
+    them afterwards sorts one row per customer and month.
+    """
+    if all(c in state.columns for c in PAST):
+        return state
+    months = Window.partitionBy("cust_id").orderBy("month")
+    past = [F.min("month").over(months), F.lag("is_active").over(months), F.lag("customer_country").over(months)]
+    return state.withColumns(dict(zip(PAST, past)))
+
+
+def customer_monthly_state(
+    clean: DataFrame, through: _dt.date | str = MONTHS_THROUGH_DEFAULT, keep_past: bool = False
+) -> DataFrame:
     """One row per customer and month from the month of their earliest dated
     row through the month of ``through``: the latest row dated on or before
     the month's last day decides ``is_active`` (0 after a CHURN), tier, price
-    and country.  Undated rows and rows after ``through`` are ignored."""
+    and country.  Undated rows and rows after ``through`` are ignored.
+
+    With ``keep_past`` the columns :data:`PAST` are added, found while a customer still has one
+    row per month with events."""
     end = F.lit(through).cast("date")
     dated = clean.where(
         F.col("cust_id").isNotNull() & F.col("transaction_date").isNotNull() & (F.col("transaction_date") <= end)
@@ -47,15 +68,30 @@ def customer_monthly_state(clean: DataFrame, through: _dt.date | str = MONTHS_TH
             F.struct("transaction_date", "event_seq"),
         ).alias("_s")
     )
-    next_month = F.lead("month").over(Window.partitionBy("cust_id").orderBy("month"))
-    spans = monthly.withColumn("_until", F.coalesce(F.add_months(next_month, -1), month_of(end)))
-    return spans.select(
+    months = Window.partitionBy("cust_id").orderBy("month")
+    spans = monthly.select("cust_id", "month", "_s.*").select(
+        "*",
+        F.col("month").alias("_since"),
+        F.coalesce(F.add_months(F.lead("month").over(months), -1), month_of(end)).alias("_until"),
+        F.min("month").over(months).alias("_first_month"),
+        F.lag("is_active").over(months).alias("_active_before"),
+        F.lag("customer_country").over(months).alias("_country_before"),
+    )
+    state = spans.withColumn("month", F.explode(F.sequence("_since", "_until", F.expr("INTERVAL 1 MONTH"))))
+    changed = F.col("month") == F.col("_since")
+    past = [
+        "_first_month",
+        F.when(changed, F.col("_active_before")).otherwise(F.col("is_active")).alias("_open_active"),
+        F.when(changed, F.col("_country_before")).otherwise(F.col("customer_country")).alias("_open_country"),
+    ]
+    return state.select(
         "cust_id",
-        F.explode(F.sequence(F.col("month"), F.col("_until"), F.expr("INTERVAL 1 MONTH"))).alias("month"),
-        "_s.is_active",
-        "_s.subscription_type",
-        "_s.subscription_price",
-        "_s.customer_country",
+        "month",
+        "is_active",
+        "subscription_type",
+        "subscription_price",
+        "customer_country",
+        *(past if keep_past else []),
     )
 
 
@@ -93,8 +129,7 @@ def cohort_mrr_matrix(state: DataFrame) -> DataFrame:
     """MRR and subscribers of each monthly sign-up cohort by months since
     sign-up.  Every customer has a row for each month from their first, so
     the group size is the cohort size."""
-    cohort = F.min("month").over(Window.partitionBy("cust_id"))
-    aged = state.withColumn("cohort_month", cohort).withColumn(
+    aged = with_past(state).withColumnRenamed("_first_month", "cohort_month").withColumn(
         "months_since", F.months_between("month", "cohort_month").cast("int")
     )
     active = F.col("is_active") == 1
@@ -113,13 +148,7 @@ def monthly_churn_rate(state: DataFrame) -> DataFrame:
     """Share of each country's subscribers at the end of one month who are
     cancelled at the end of the next.  The opening state is the customer's
     row for the month before; they count under its country."""
-    w = Window.partitionBy("cust_id").orderBy("month")
-    opened = state.select(
-        "month",
-        "is_active",
-        F.lag("is_active").over(w).alias("_open_active"),
-        F.lag("customer_country").over(w).alias("_open_country"),
-    ).where(F.col("_open_active") == 1)
+    opened = with_past(state).where(F.col("_open_active") == 1)
     opening = F.count(F.lit(1))
     churned = F.count_if(F.col("is_active") == 0)
     return (

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from churnwise.operators import audits, campaigns, channels, hazards, models, quality
+from churnwise.operators import audits, campaigns, channels, hazards, models, monthly, quality
 from churnwise.operators.customers import SUMMARY_COLUMNS, customer_snapshot_at
 from churnwise.plans import jobs
 
@@ -159,6 +159,17 @@ def test_resubscriber_history_reuses_the_partitioning_by_day(spark, data_root):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.mark.parametrize("name", ["monthly_churn_rate"])
+def test_views_looking_back_sort_no_row_per_month(spark, data_root, name):
+    """A customer's past is found before their history is spread over all months."""
+    folder = f"{data_root}/sf0.001"
+    found = getattr(jobs, name)(spark, folder)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan[: plan.index("Generate explode")]
+    afterwards = getattr(monthly, name)(jobs.customer_monthly_state(spark, folder))
+    assert found.collect() == afterwards.collect()
+
+
 def test_repeated_events_are_grouped_in_more_tasks_on_a_larger_ledger(spark, monkeypatch):
     rows = [(i, "a") for i in range(400)] + [(7, "a"), (7, "b"), (8, "a"), (9, None)]
     ledger = spark.createDataFrame(rows, "event_seq long, source_file string")
