@@ -159,7 +159,7 @@ def test_resubscriber_history_reuses_the_partitioning_by_day(spark, data_root):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-@pytest.mark.parametrize("name", ["monthly_churn_rate"])
+@pytest.mark.parametrize("name", ["monthly_churn_rate", "cohort_mrr_matrix"])
 def test_views_looking_back_sort_no_row_per_month(spark, data_root, name):
     """A customer's past is found before their history is spread over all months."""
     folder = f"{data_root}/sf0.001"
