@@ -178,3 +178,13 @@ def test_repeated_events_are_grouped_in_more_tasks_on_a_larger_ledger(spark, mon
     assert "hashpartitioning(event_seq#" in (plan := found._jdf.queryExecution().executedPlan().toString())
     assert ", 41)" in plan
     assert sorted(map(tuple, found.collect())) == [(7, 3, 2), (8, 2, 1), (9, 2, 1)]
+
+
+def test_the_ledger_is_not_sorted_to_find_repeat_churners(spark, data_root):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jobs.repeat_churner_history(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joins = [line for line in plan.splitlines() if "Join [_cust_k" in line and "_day_k" in line]
+    assert joins and all("ShuffledHashJoin" in line for line in joins)
