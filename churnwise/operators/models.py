@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.expressions import AS_OF_DEFAULT, order_key
-from churnwise.sources.tables import ensure_checkpoint_dir
+from churnwise.sources.tables import ensure_checkpoint_dir, new_run_folder
 
 log = logging.getLogger(__name__)
 
@@ -238,6 +238,8 @@ def mrr_forecast(active_by_month: DataFrame, horizon_months: int = 6) -> DataFra
 
 
 SEGMENT_FEATURES = ["tenure_days", "current_price", "ever_upgraded", "ever_reduced", "is_churned"]
+#: Customers in one file of stored features.  A task takes several small files, some 30 at most.
+FEATURES_PER_FILE = 50_000
 
 
 def customer_segments(summary: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
@@ -245,12 +247,15 @@ def customer_segments(summary: DataFrame, k: int = 4, seed: int = 7) -> DataFram
     plan-change flags and churn.  Segments are numbered by mean tenure,
     shortest first, so numbers are stable across runs.
 
-    The features are checkpointed, since every pass of the clustering reads them."""
-    ensure_checkpoint_dir(summary.sparkSession)
+    The features are stored first, since every pass of the clustering reads them, in files of a
+    bounded number of customers: more customers make more files and tasks, not larger ones."""
     data = summary.select(
         "cust_id",
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in SEGMENT_FEATURES],
-    ).checkpoint()
+    )
+    path = new_run_folder(summary.sparkSession, "segment-features")
+    data.write.option("maxRecordsPerFile", FEATURES_PER_FILE).parquet(path)
+    data = summary.sparkSession.read.schema(data.schema).parquet(path)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="_raw"),

@@ -188,3 +188,9 @@ def test_the_ledger_is_not_sorted_to_find_repeat_churners(spark, data_root):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     joins = [line for line in plan.splitlines() if "Join [_cust_k" in line and "_day_k" in line]
     assert joins and all("ShuffledHashJoin" in line for line in joins)
+
+
+def test_more_customers_make_more_files_of_segment_features(spark, data_root, monkeypatch):
+    monkeypatch.setattr(models, "FEATURES_PER_FILE", 100)
+    summary = jobs.summary(spark, f"{data_root}/sf0.001")
+    assert len(models.customer_segments(summary).inputFiles()) >= summary.count() / 100 > 2
