@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from churnwise.operators import audits, campaigns, channels, hazards, models, monthly, quality
+from churnwise.operators import audits, campaigns, channels, hazards, models, monthly, quality, revenue
 from churnwise.operators.customers import SUMMARY_COLUMNS, customer_snapshot_at
 from churnwise.plans import jobs
 
@@ -194,3 +194,14 @@ def test_more_customers_make_more_files_of_segment_features(spark, data_root, mo
     monkeypatch.setattr(models, "FEATURES_PER_FILE", 100)
     summary = jobs.summary(spark, f"{data_root}/sf0.001")
     assert len(models.customer_segments(summary).inputFiles()) >= summary.count() / 100 > 2
+
+
+def test_stored_ledger_is_moved_once_for_previous_prices(spark, data_root, scratch_dir):
+    jobs.clean_ledger(spark, f"{data_root}/sf0.001").write.parquet(f"{scratch_dir}/clean")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        movement = revenue.net_revenue_by_country(spark.read.parquet(f"{scratch_dir}/clean"))
+        movement.collect()
+        assert "ReusedExchange" in movement._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
