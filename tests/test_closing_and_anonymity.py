@@ -66,3 +66,9 @@ def test_published_customers_keep_the_rule_and_the_churn_rate(spark, data_root):
     assert published.columns == anonymity.PUBLISHED and anonymity.smallest_group(published) >= 10
     rate = [df.agg(F.count("*"), F.sum("is_churned")).first() for df in (published, summary)]
     assert rate[0] == rate[1]
+
+
+def test_histories_are_summed_once_for_both_of_their_closes(spark, data_root):
+    """A history counts from its close to the customer's next; one sum of its events serves both."""
+    plan = closing.revenue_postings(read_ledger(spark, f"{data_root}/sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" not in plan
