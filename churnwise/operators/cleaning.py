@@ -168,6 +168,24 @@ def _number_within_days(df: DataFrame) -> DataFrame:
     return df.withColumn("lifecycle_num", (F.col("initials_before") + within).cast("int"))
 
 
+def _repeat_churner_days(std: DataFrame) -> DataFrame:
+    """The days with churns and with other activity of customers who have churns on several days.
+
+    Days are gathered by customer in one move, each a date; all other customers, most of them, go
+    no further.  A customer has as many dates at most as the ledger has days."""
+    is_churn, day = _is("transaction_type", "CHURN"), F.col("transaction_date")
+    known = std.where(F.col("cust_id").isNotNull() & day.isNotNull() & F.col("transaction_type").isNotNull())
+    found = known.groupBy("cust_id").agg(
+        F.collect_set(F.when(is_churn, day)).alias("_churns"), F.collect_set(F.when(~is_churn, day)).alias("_others")
+    )
+
+    def typed(days: str, kind: str) -> Column:
+        return F.transform(days, lambda d: F.struct(d.alias("transaction_date"), F.lit(kind).alias("transaction_type")))
+
+    both = F.concat(typed("_churns", "CHURN"), typed("_others", "OTHER"))
+    return found.where(F.size("_churns") > 1).select("cust_id", F.inline(both))
+
+
 def drop_duplicate_churns(std: DataFrame) -> DataFrame:
     """Remove a CHURN that follows an earlier CHURN of the same customer with
     no other activity strictly between them.
@@ -176,7 +194,7 @@ def drop_duplicate_churns(std: DataFrame) -> DataFrame:
     each other; rows with a NULL customer or date are never dropped and never
     cause a drop.  Idempotent.
     """
-    days = customer_days(std).where("drops_churn").select(*DAY_KEYS)
+    days = customer_days(_repeat_churner_days(std)).where("drops_churn").select(*DAY_KEYS)
     is_churn = _is("transaction_type", "CHURN")
     # Only CHURN rows can be dropped, so only they are moved to be joined.
     churns = with_day_keys(std.where(is_churn)).join(days, DAY_KEYS, "left_anti")

@@ -13,6 +13,7 @@ month, so a hot account costs no more than any other.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from churnwise.functions.expressions import mean_round, month_of, pct
 
 MONTHS_THROUGH_DEFAULT = _dt.date(2022, 12, 31)
 MONEY = "decimal(20,2)"
+#: What stands at a month's end.
+STATE = ["is_active", "subscription_type", "subscription_price", "customer_country"]
 #: What a month-end state can carry of its customer's past: their first month, and whether and in
 #: which country they were subscribed at the end of the month before.
 PAST = ["_first_month", "_open_active", "_open_country"]
@@ -44,7 +47,10 @@ def with_past(state: DataFrame) -> DataFrame:
 
 
 def customer_monthly_state(
-    clean: DataFrame, through: _dt.date | str = MONTHS_THROUGH_DEFAULT, keep_past: bool = False
+    clean: DataFrame,
+    through: _dt.date | str = MONTHS_THROUGH_DEFAULT,
+    keep_past: bool = False,
+    columns: Sequence[str] = STATE,
 ) -> DataFrame:
     """One row per customer and month from the month of their earliest dated
     row through the month of ``through``: the latest row dated on or before
@@ -52,7 +58,8 @@ def customer_monthly_state(
     and country.  Undated rows and rows after ``through`` are ignored.
 
     With ``keep_past`` the columns :data:`PAST` are added, found while a customer still has one
-    row per month with events."""
+    row per month with events.  Only the named ``columns`` of the state are moved and returned;
+    the past country needs ``customer_country`` among them."""
     end = F.lit(through).cast("date")
     dated = clean.where(
         F.col("cust_id").isNotNull() & F.col("transaction_date").isNotNull() & (F.col("transaction_date") <= end)
@@ -60,39 +67,30 @@ def customer_monthly_state(
     monthly = dated.groupBy("cust_id", month_of("transaction_date").alias("month")).agg(
         F.max_by(
             F.struct(
-                (~_is("CHURN")).cast("int").alias("is_active"),
-                "subscription_type",
-                "subscription_price",
-                "customer_country",
+                (~_is("CHURN")).cast("int").alias("is_active"), *[c for c in STATE[1:] if c in columns]
             ),
             F.struct("transaction_date", "event_seq"),
         ).alias("_s")
     )
     months = Window.partitionBy("cust_id").orderBy("month")
+    has_country = "customer_country" in columns
     spans = monthly.select("cust_id", "month", "_s.*").select(
         "*",
         F.col("month").alias("_since"),
         F.coalesce(F.add_months(F.lead("month").over(months), -1), month_of(end)).alias("_until"),
         F.min("month").over(months).alias("_first_month"),
         F.lag("is_active").over(months).alias("_active_before"),
-        F.lag("customer_country").over(months).alias("_country_before"),
+        *([F.lag("customer_country").over(months).alias("_country_before")] if has_country else []),
     )
     state = spans.withColumn("month", F.explode(F.sequence("_since", "_until", F.expr("INTERVAL 1 MONTH"))))
     changed = F.col("month") == F.col("_since")
     past = [
         "_first_month",
         F.when(changed, F.col("_active_before")).otherwise(F.col("is_active")).alias("_open_active"),
-        F.when(changed, F.col("_country_before")).otherwise(F.col("customer_country")).alias("_open_country"),
     ]
-    return state.select(
-        "cust_id",
-        "month",
-        "is_active",
-        "subscription_type",
-        "subscription_price",
-        "customer_country",
-        *(past if keep_past else []),
-    )
+    if has_country:
+        past.append(F.when(changed, F.col("_country_before")).otherwise(F.col("customer_country")).alias("_open_country"))
+    return state.select("cust_id", "month", *[c for c in STATE if c in columns], *(past if keep_past else []))
 
 
 def lifetime_revenue(state: DataFrame) -> DataFrame:
@@ -129,7 +127,8 @@ def cohort_mrr_matrix(state: DataFrame) -> DataFrame:
     """MRR and subscribers of each monthly sign-up cohort by months since
     sign-up.  Every customer has a row for each month from their first, so
     the group size is the cohort size."""
-    aged = with_past(state).withColumnRenamed("_first_month", "cohort_month").withColumn(
+    past = state if "_first_month" in state.columns else with_past(state)
+    aged = past.withColumnRenamed("_first_month", "cohort_month").withColumn(
         "months_since", F.months_between("month", "cohort_month").cast("int")
     )
     active = F.col("is_active") == 1

@@ -231,9 +231,9 @@ def customer_monthly_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.customer_monthly_state(drop_duplicate_churns(spark, data_dir))
 
 
-def _monthly_state_with_past(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The month-end states with what the views looking back need of each customer's past."""
-    return monthly.customer_monthly_state(drop_duplicate_churns(spark, data_dir), keep_past=True)
+def _monthly_state_with_past(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The named columns of the month-end states, with what the views looking back need of each customer's past."""
+    return monthly.customer_monthly_state(drop_duplicate_churns(spark, data_dir), keep_past=True, columns=columns)
 
 
 def lifetime_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,11 +248,11 @@ def channel_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_mrr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly.cohort_mrr_matrix(_monthly_state_with_past(spark, data_dir))
+    return monthly.cohort_mrr_matrix(_monthly_state_with_past(spark, data_dir, "is_active", "subscription_price"))
 
 
 def monthly_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly.monthly_churn_rate(_monthly_state_with_past(spark, data_dir))
+    return monthly.monthly_churn_rate(_monthly_state_with_past(spark, data_dir, "is_active", "customer_country"))
 
 
 def active_subscribers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

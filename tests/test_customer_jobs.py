@@ -196,6 +196,13 @@ def test_more_customers_make_more_files_of_segment_features(spark, data_root, mo
     assert len(models.customer_segments(summary).inputFiles()) >= summary.count() / 100 > 2
 
 
+def test_month_end_views_move_only_what_they_read(spark, data_root):
+    """Country and tier play no part in the cohorts' revenue, so no grouping carries them."""
+    plan = jobs.cohort_mrr_matrix(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    groupings = [line for line in plan.splitlines() if "Aggregate" in line]
+    assert groupings and not [line for line in groupings if "customer_country" in line or "subscription_type" in line]
+
+
 def test_stored_ledger_is_moved_once_for_previous_prices(spark, data_root, scratch_dir):
     jobs.clean_ledger(spark, f"{data_root}/sf0.001").write.parquet(f"{scratch_dir}/clean")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
