@@ -17,6 +17,9 @@ from churnwise.sources.tables import new_run_folder
 
 STAGING_TABLE = "staging.subscriptions"
 
+#: Bytes from which a file is worth checking for whether several tasks can share it.
+LARGE_FILE = 128 * 1024 * 1024
+
 #: Written forms of the types other than text.
 _FORMS = {
     "bigint": r"-?[0-9]{1,19}",
@@ -38,19 +41,38 @@ def _typed(field: T.StructField) -> Column:
     return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(message).cast(kind))).alias(field.name)
 
 
-def read_csv_exports(spark: SparkSession, folder: str, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
+def _one_record_a_line(spark: SparkSession, folder: str) -> bool:
+    """Whether every line of the files is one whole record, so that they can be cut at any line.
+
+    Quotes must be paired within the line and stand at the ends of a value only.  Lines that end
+    in a carriage return, or hold one, do not count as whole.
+    """
+    line = F.col("value")
+    paired = (F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))) % 2 == 0
+    bare = F.regexp_replace(line, '"[^"]*"', '"')  # a quoted value is now quotes only
+    whole = paired & ~bare.rlike('[^",]"|"[^",]') & line.contains(",") & ~line.contains("\r")
+    return spark.read.text(folder, lineSep="\n").where(~whole).isEmpty()
+
+
+def read_csv_exports(
+    spark: SparkSession, folder: str, schema: T.StructType = RAW_SCHEMA, large_file: int = LARGE_FILE
+) -> DataFrame:
     """All records of the CSV files in ``folder``, typed by ``schema``.
 
     Reading fails on a file whose header lacks, adds, renames or moves a column, and on a record
     or value that does not fit.  Values may hold line breaks, so one task reads one whole file.
+    If a file has more than ``large_file`` bytes, all lines are looked at first, and when none
+    breaks a record, several tasks share each large file.
     """
-    files = spark.read.format("binaryFile").load(folder).select("path")
-    if files.count() < len(files.inputFiles()):  # Spark reads no files without content
+    files = spark.read.format("binaryFile").load(folder).select("path", "length")
+    n_files, largest = files.agg(F.count("*"), F.max("length")).first()
+    if n_files < len(files.inputFiles()):  # Spark reads no files without content
         raise SchemaMismatchError(f"{folder} holds an empty file, which has no header")
+    whole_files = (largest or 0) <= large_file or not _one_record_a_line(spark, folder)
     text = T.StructType([T.StructField(name, T.StringType()) for name in schema.fieldNames()])
     records = (
         spark.read.schema(text)
-        .options(header=True, enforceSchema=False, mode="FAILFAST", multiLine=True, quote='"', escape='"', encoding="UTF-8")
+        .options(header=True, enforceSchema=False, mode="FAILFAST", multiLine=whole_files, quote='"', escape='"', encoding="UTF-8")
         .csv(folder)
         .select("*", F.col("_metadata.file_path").alias("_file"))
     )

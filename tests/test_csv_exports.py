@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from churnwise.sources.csv_exports import read_csv_exports, stage_csv_exports
+from churnwise.sources.csv_exports import _one_record_a_line, read_csv_exports, stage_csv_exports
 from churnwise.sources.ledger import RAW_SCHEMA
 
 NAMES = RAW_SCHEMA.fieldNames()
@@ -37,6 +37,28 @@ def test_values_come_back_exactly(spark, scratch_dir):
     assert {r.loaded_at.timestamp() for r in found if r.event_seq < 7} == {exact}
 
 
+@pytest.mark.parametrize("text, shared", [('say ""hi"", x', True), ("", True), *[(t, "\n" not in t) for t in TEXTS]])
+def test_tasks_share_a_large_file_unless_a_value_breaks_a_line(spark, scratch_dir, text, shared):
+    _write(scratch_dir, "a.csv", [_row(i, text if i % 50 == 7 else f"{i}, x") for i in range(2000)])
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "20000")
+    try:
+        found = read_csv_exports(spark, scratch_dir, large_file=50_000)
+        assert (found.rdd.getNumPartitions() > 5) == shared
+        rows = found.select("event_seq", "referral_type").collect()
+    finally:
+        spark.conf.set(name, before)
+    assert sorted(map(tuple, rows)) == [(i, (text or None) if i % 50 == 7 else f"{i}, x") for i in range(2000)]
+
+
+@pytest.mark.parametrize("line", ['x"y,"a', '"a" b,c', "   ", "a,b\rc", '"a', 'a,"'])
+def test_a_large_file_with_an_unclear_line_is_read_whole(spark, scratch_dir, line):
+    with open(f"{scratch_dir}/a.csv", "w", newline="") as file:
+        file.write(f'h,"i"\n1,"2 ""3"""\n{line}\n')
+    assert not _one_record_a_line(spark, scratch_dir)
+
+
 @pytest.mark.parametrize(
     "header, row",
     [
